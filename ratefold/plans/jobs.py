@@ -16,8 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratefold.operators import analytics, governance, landing, monitoring, quality, rates
-from ratefold.plans import csv_track, parameters
+from ratefold.operators import analytics, documents, governance, landing, monitoring, quality, rates
+from ratefold.plans import csv_track, document_track, parameters
 from ratefold.plans.csv_track import CsvTrack
 from ratefold.plans.warehouse import Warehouse, files_read_for_lookup
 from ratefold.session import shared_dir
@@ -397,3 +397,119 @@ def delete_file_rows(spark: SparkSession, base_dir: str, data_file: str | None =
     wh.write("task_ranges", tables.task_ranges(spark, base_dir))
     wh.replace_with("task_ranges", lambda df: monitoring.without_file(df, data_file))
     return wh.replace_with("task_runs", lambda df: monitoring.without_file(df, data_file))
+
+
+# -- document track ------------------------------------------------------------
+
+def _parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return document_track.document_parts(tables.payer_files(spark, base_dir))
+
+
+def ingest_payer_files(spark: SparkSession, base_dir: str, segments_per_task: int = 500,
+                       chunk_size: int = 1000) -> DataFrame:
+    """Ingest every payer document and report success or error per file."""
+    store = document_track.DocumentStore(run_warehouse(spark))
+    return store.ingest(tables.payer_files(spark, base_dir), segments_per_task, chunk_size,
+                        now=DEFAULT_NOW)
+
+
+def extract_file_header(spark: SparkSession, base_dir: str) -> DataFrame:
+    return documents.extract_file_header(_parts(spark, base_dir))
+
+
+def extract_segment_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return documents.extract_segment_headers(_parts(spark, base_dir))
+
+
+def extract_provider_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    return documents.extract_provider_references(_parts(spark, base_dir))
+
+
+def chunk_segments(spark: SparkSession, base_dir: str, chunk_size: int = 1000) -> DataFrame:
+    """Chunks of every segment array, written partitioned by file and segment type."""
+    wh = run_warehouse(spark)
+    chunks = documents.chunk_segments(_parts(spark, base_dir), chunk_size)
+    out = wh.write(document_track.DocumentStore.CHUNKS, chunks,
+                   partition_by=("data_file", "segment_type"))
+    return out.select(*chunks.columns)
+
+
+def bucket_segments(spark: SparkSession, base_dir: str, segments_per_task: int = 500) -> DataFrame:
+    files = _parts(spark, base_dir).where((F.col("part") == "file") & F.col("problem").isNull())
+    return documents.bucket_segments(files, segments_per_task)
+
+
+def basename_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return documents.basename_collisions(tables.payer_files(spark, base_dir))
+
+
+def invalid_payer_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every upload that cannot be ingested, with the first failing reason."""
+    parts = document_track.document_parts(tables.payer_files(spark, base_dir), latest_only=False)
+    return documents.invalid_uploads(parts)
+
+
+def arrangement_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return documents.arrangement_headers(documents.extract_segment_headers(_parts(spark, base_dir)))
+
+
+def _rate_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    parts = _parts(spark, base_dir)
+    return documents.rate_segments(documents.chunk_segments(parts, 1000),
+                                   documents.extract_file_header(parts))
+
+
+def rate_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _rate_segments(spark, base_dir).drop("records")
+
+
+def rate_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    recs = documents.rate_records(_rate_segments(spark, base_dir))
+    return recs.select(F.col("data_file"), "segment_idx", "chunk_no", "negotiated_rates_record_index",
+                       "billing_code", "price_count", "group_count", "reference_count")
+
+
+def _negotiated_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return documents.negotiated_prices(documents.rate_records(_rate_segments(spark, base_dir)))
+
+
+def negotiated_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _negotiated_prices(spark, base_dir).select(
+        "data_file", "segment_idx", "chunk_no", "negotiated_rates_record_index",
+        "negotiated_prices_record_index", "billing_code", "billing_class", "expiration_date",
+        "negotiated_rate", "negotiated_type", "service_code")
+
+
+def build_prices_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    wh = run_warehouse(spark)
+    return wh.write("prices", documents.build_prices_table(_negotiated_prices(spark, base_dir)))
+
+
+def build_prices_flat(spark: SparkSession, base_dir: str) -> DataFrame:
+    wh = run_warehouse(spark)
+    prices = documents.build_prices_table(_negotiated_prices(spark, base_dir))
+    return wh.write("prices_flat", documents.build_prices_flat(prices))
+
+
+def _busiest_document_code(prices: DataFrame) -> str:
+    row = (prices.where(F.col("billing_code").isNotNull()).groupBy("billing_code")
+           .agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.col("n").desc(), "billing_code").select("billing_code").first())
+    return row[0] if row else ""
+
+
+def avg_rate_by_file(spark: SparkSession, base_dir: str, code: str | None = None) -> DataFrame:
+    prices = _negotiated_prices(spark, base_dir)
+    code = code if code is not None else _busiest_document_code(prices)
+    return documents.avg_rate_by_file(prices, code)
+
+
+def lookup_prices_by_code_and_npi(spark: SparkSession, base_dir: str, code: str | None = None,
+                                  npi: str | None = None) -> DataFrame:
+    flat = documents.build_prices_flat(documents.build_prices_table(_negotiated_prices(spark, base_dir)))
+    code = code if code is not None else _busiest_document_code(flat)
+    if npi is None:
+        row = (flat.where(F.col("billing_code") == F.lit(code)).where(F.col("npi").isNotNull())
+               .select(F.min("npi")).first())
+        npi = row[0] if row and row[0] is not None else ""
+    return documents.lookup_prices_by_code_and_npi(flat, code, npi)

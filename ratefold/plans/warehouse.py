@@ -65,6 +65,20 @@ class Warehouse:
         self._point(name, location, df, partition_by)
         return self.table(name)
 
+    def stage(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> dict:
+        """Write the next version of ``name`` without publishing it yet."""
+        location = self._new_location(name)
+        writer = df.write.mode("errorifexists").format("parquet")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(location)
+        return {"name": name, "location": location, "df": df, "partition_by": tuple(partition_by)}
+
+    def publish(self, staged: Sequence[dict]) -> None:
+        """Point each table at its staged version, after all were written."""
+        for item in staged:
+            self._point(item["name"], item["location"], item["df"], item["partition_by"])
+
     def _point(self, name: str, location: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         qualified = self.qualified(name)
         if self.exists(name):
