@@ -282,3 +282,79 @@ def ingest_status(parts: DataFrame, collisions: DataFrame) -> DataFrame:
 def invalid_uploads(parts: DataFrame) -> DataFrame:
     return (parts.where((F.col("part") == "file") & F.col("problem").isNotNull())
             .select("data_file", "received_at", F.col("problem").alias("reason")))
+
+
+def scan_payer_files(parts: DataFrame) -> DataFrame:
+    """One row per document that parses: its name, payer labels, update date
+    and number of segments."""
+    header = F.parse_json(F.col("text"))
+    return good_files(parts).select(
+        "data_file",
+        _field(header, "$.reporting_entity_name").alias("reporting_entity_name"),
+        _field(header, "$.reporting_entity_type").alias("reporting_entity_type"),
+        _field(header, "$.last_updated_on").alias("last_updated_on"),
+        F.coalesce(F.col("n_segments"), F.lit(0)).cast("bigint").alias("segments"))
+
+
+def _json_text_array(values: Column) -> Column:
+    """An array of text as the JSON array text of a landing export."""
+    return F.when(values.isNotNull(), F.to_json(values))
+
+
+def _inline_group_id(group_no: Column) -> Column:
+    return F.concat_ws(":", cleansed_basename(F.col("data_file")), F.col("seq_no").cast("string"),
+                       F.col("record_no").cast("string"), group_no.cast("string"))
+
+
+def documents_to_landing(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two CSV-style landing tables from payer documents.
+
+    Rate rows: one per negotiated price, with the file header's payer labels,
+    the segment's code fields, the price's fields as text and the record's
+    provider references as a JSON array.  Inline provider groups get an id of
+    their own ('<cleansed basename>:<segment>:<record>:<group>') so both kinds
+    of record resolve through the provider landing table.  Provider rows: one
+    per provider group of every top-level reference and inline group, with
+    its NPIs as a JSON array."""
+    header = F.parse_json(F.col("text"))
+    files = good_files(parts).select(
+        "data_file", _field(header, "$.reporting_entity_type").alias("reporting_entity_type"),
+        _field(header, "$.reporting_entity_name").alias("reporting_entity_name"))
+    seg = segment_fields(parts).select("data_file", "seq_no", "negotiation_arrangement",
+                                       "billing_code", "billing_code_type", "name", "description")
+    rec = F.parse_json(F.col("text"))
+    records = (parts.where((F.col("part") == "item") & (F.col("array_name") == "negotiated_rates"))
+               .select("data_file", "seq_no", F.col("item_no").alias("record_no"),
+                       F.try_variant_get(rec, "$.negotiated_prices", "array<variant>").alias("_prices"),
+                       F.try_variant_get(rec, "$.provider_groups", "array<variant>").alias("_groups"),
+                       F.try_variant_get(rec, "$.provider_references", "array<string>").alias("_refs")))
+    records = records.withColumn("_ids", F.when(
+        F.col("_groups").isNotNull(),
+        F.transform(F.col("_groups"), lambda g, i: _inline_group_id(i))).otherwise(F.col("_refs")))
+    prices = records.select("*", F.posexplode("_prices").alias("price_no", "_p"))
+    p = F.col("_p")
+    rates = (prices.join(seg, ["data_file", "seq_no"]).join(files, "data_file").select(
+        F.col("data_file").alias("source_file"), "seq_no", "record_no", "price_no",
+        "reporting_entity_type", "reporting_entity_name", "name", "description",
+        _field(p, "$.negotiated_type").alias("negotiated_type"),
+        _field(p, "$.negotiated_rate").alias("negotiated_rate"),
+        "negotiation_arrangement", "billing_code", "billing_code_type",
+        _field(p, "$.billing_class").alias("billing_class"),
+        _json_text_array(_field(p, "$.service_code", "array<string>")).alias("service_code"),
+        _field(p, "$.expiration_date").alias("expiration_date"),
+        _json_text_array(F.col("_ids")).alias("provider_references")))
+    inline = (records.where(F.col("_groups").isNotNull())
+              .select("data_file", "seq_no", "record_no",
+                      F.posexplode("_groups").alias("group_no", "_g"))
+              .select("data_file", _inline_group_id(F.col("group_no")).alias("provider_group_id"), "_g"))
+    ref = F.parse_json(F.col("text"))
+    top = (parts.where(F.col("part") == "provider_reference")
+           .select("data_file", _field(ref, "$.provider_group_id").alias("provider_group_id"),
+                   F.explode(F.try_variant_get(ref, "$.provider_groups", "array<variant>")).alias("_g")))
+    g = F.col("_g")
+    providers = top.unionByName(inline).select(
+        F.col("data_file").alias("source_file"), "provider_group_id",
+        _field(g, "$.tin.type").alias("tin_type"),
+        _json_text_array(_field(g, "$.npi", "array<string>")).alias("npi"),
+        _field(g, "$.tin.value").alias("tin_value"))
+    return rates, providers

@@ -88,7 +88,17 @@ class DocumentStore:
         if self.wh.exists(self.STATUS):
             known = known.unionByName(self.wh.table(self.STATUS).select("data_file")).distinct()
         collisions = docs.basename_collisions(known)
-        status = docs.ingest_status(parts, collisions).checkpoint(eager=True)
+        # Names that share a basename are all errors, including names ingested
+        # earlier that only now meet a twin; their outputs go too.
+        clashing = collisions.select(F.explode("files").alias("data_file"))
+        affected = batch.unionByName(clashing).distinct()
+        status = docs.ingest_status(parts, collisions)
+        earlier = (affected.join(status.select("data_file"), "data_file", "left_anti")
+                   .select("data_file", F.lit("error").alias("status"),
+                           *[F.lit(None).cast("bigint").alias(c) for c in
+                             ("segments", "rate_records", "prices", "provider_references")]))
+        status = status.unionByName(earlier).checkpoint(eager=True)
+        batch = affected.checkpoint(eager=True)
         ok = status.where(F.col("status") == "success").select("data_file")
         good = parts.join(ok, "data_file", "left_semi")
         files = good.where(F.col("part") == "file")

@@ -16,7 +16,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratefold.operators import analytics, documents, governance, landing, monitoring, quality, rates
+from ratefold.operators import (
+    analytics,
+    documents,
+    governance,
+    landing,
+    monitoring,
+    networks,
+    quality,
+    rates,
+)
 from ratefold.plans import csv_track, document_track, parameters
 from ratefold.plans.csv_track import CsvTrack
 from ratefold.plans.warehouse import Warehouse, files_read_for_lookup
@@ -513,3 +522,20 @@ def lookup_prices_by_code_and_npi(spark: SparkSession, base_dir: str, code: str
                .select(F.min("npi")).first())
         npi = row[0] if row and row[0] is not None else ""
     return documents.lookup_prices_by_code_and_npi(flat, code, npi)
+
+
+def documents_to_landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rate landing rows built from the payer documents (one per price)."""
+    rates_landing, _ = documents.documents_to_landing(_parts(spark, base_dir))
+    return rates_landing
+
+
+def documents_to_provider_landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Provider landing rows built from the payer documents (one per group)."""
+    _, providers_landing = documents.documents_to_landing(_parts(spark, base_dir))
+    return providers_landing
+
+
+def provider_networks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return networks.provider_networks(
+        csv_track.providers_from_lines(tables.group_lines(spark, base_dir)))
