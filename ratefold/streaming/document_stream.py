@@ -4,10 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ratefold.plans.document_track import DocumentStore
 
+# Columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 
 def start_payer_file_stream(spark: SparkSession, stage: str, store: DocumentStore,
                             checkpoint_dir: str, files_per_batch: int = 1,
@@ -21,7 +30,7 @@ def start_payer_file_stream(spark: SparkSession, stage: str, store: DocumentStor
     replaces every output of the files in a batch, so a batch replayed after
     a stop at any point, even between writing chunks and bookkeeping, leaves
     the same tables as one run."""
-    uploads = (spark.readStream.format("binaryFile")
+    uploads = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
                .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json*")
                .option("maxFilesPerTrigger", str(files_per_batch)).load(stage)
                .select(F.element_at(F.split(F.col("path"), "/"), -1).alias("data_file"),
