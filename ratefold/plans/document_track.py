@@ -118,8 +118,9 @@ class DocumentStore:
         staged = []
         for name, (new_rows, partition_by) in fresh.items():
             if self.wh.exists(name):
-                kept = self.wh.table(name).join(batch, "data_file", "left_anti")
-                new_rows = kept.unionByName(new_rows.select(*kept.columns))
+                current = self.wh.table(name)
+                kept = current.join(batch, "data_file", "left_anti").select(*current.columns)
+                new_rows = kept.unionByName(new_rows.select(*current.columns))
             staged.append(self.wh.stage(name, new_rows, partition_by))
         self.wh.publish(staged)
         return self.wh.table(self.STATUS).join(batch, "data_file", "left_semi")

@@ -120,16 +120,28 @@ class Warehouse:
                 rows_per_file: int = 1_000_000) -> DataFrame:
         """Rewrite ``name`` ordered by ``keys`` so files hold disjoint key ranges.
 
-        Rows are range-partitioned on ``keys`` plus ``split_keys`` and sorted
-        within each file, so a key holding many rows spreads over adjacent
-        files instead of one oversized task; every other key lies in one file.
-        The file count follows the row count."""
-        df = self.table(name)
-        rows = df.count()
-        n = max(1, math.ceil(rows / rows_per_file))
-        order = [*keys, *split_keys]
-        clustered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-        return self.write(name, clustered, max_records_per_file=rows_per_file)
+        Rows are counted per key first.  A key with more rows than one file
+        holds gets a sub-key (a hash of the row, over as many values as files
+        it needs), every other key the sub-key 0; range partitioning on
+        (keys, sub-key) then never cuts an ordinary key across files, while a
+        hot key spreads over adjacent files instead of one oversized task.
+        Files are sorted by ``keys`` then ``split_keys``; their number
+        follows the row count."""
+        df = self.table(name).alias("t")
+        columns = df.columns
+        counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+                  .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_rows"))
+        total = counts.agg(F.sum("_rows")).first()[0] or 0
+        n = max(1, math.ceil(total / rows_per_file))
+        match = [F.col(f"t.{k}").eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+        pieces = F.ceil(F.col("_rows") / F.lit(rows_per_file))
+        sub = F.when(F.col("_rows") > rows_per_file,
+                     F.pmod(F.xxhash64(*[F.col(f"t.{c}") for c in columns]), pieces)).otherwise(F.lit(0))
+        tagged = df.join(counts, match, "inner").select(*[F.col(f"t.{c}") for c in columns],
+                                                        sub.alias("_sub"))
+        clustered = (tagged.repartitionByRange(n, *keys, "_sub")
+                     .sortWithinPartitions(*keys, *split_keys).drop("_sub"))
+        return self.write(name, clustered)
 
 
 def files_read_for_lookup(df: DataFrame, column: str, value: str) -> DataFrame:
