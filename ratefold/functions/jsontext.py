@@ -15,6 +15,28 @@ from pyspark.sql import functions as F
 # One JSON token of a flat array: a quoted string (with escapes) or a bare scalar.
 _TOKEN = r'"(?:[^"\\]|\\.)*"|[^\s,\[\]]+'
 
+# A JSON number, and a string without escapes: the common element forms.
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_PLAIN_STRING = r'"[^"\\]*"'
+PLAIN_TOKEN = f"{_PLAIN_STRING}|{_NUMBER}"
+PLAIN_SCALAR = rf"^(?:{PLAIN_TOKEN})$"
+_MARK = "\u0001"
+
+
+def _plain_array_tokens(t: Column) -> tuple[Column, Column]:
+    """Whether ``t`` is a flat array of plain scalars, and its tokens.
+
+    Checked without a repeating regex group (the JVM engine recurses once per
+    repetition, too deep for arrays of thousands of ids): the tokens are cut
+    out, and what remains must be brackets, commas and blanks shaped exactly
+    like '[' token (',' token)* ']'."""
+    tokens = F.regexp_extract_all(t, F.lit(PLAIN_TOKEN), 0)
+    rest = F.regexp_replace(t, PLAIN_TOKEN, "")
+    skeleton = F.regexp_replace(F.regexp_replace(t, PLAIN_TOKEN, _MARK), r"\s", "")
+    shaped = F.concat(F.lit("["), F.repeat(F.lit(_MARK + ","), F.size(tokens) - 1), F.lit(_MARK + "]"))
+    ok = rest.rlike(r"^\[[\s,]*\]$") & ((skeleton == "[]") | (skeleton == shaped))
+    return ok, tokens
+
 
 def json_value(text: Column) -> Column:
     """Parse trimmed JSON text into a variant; NULL when it is not JSON."""
@@ -23,8 +45,11 @@ def json_value(text: Column) -> Column:
 
 def is_json_array_or_scalar(text: Column) -> Column:
     """True when the trimmed text is a JSON array or a JSON scalar (not an object)."""
-    v = json_value(text)
-    return v.isNotNull() & ~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    t = F.trim(text)
+    v = F.try_parse_json(t)
+    parsed = v.isNotNull() & ~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    plain, _ = _plain_array_tokens(t)
+    return F.when(plain | t.rlike(PLAIN_SCALAR), F.lit(True)).otherwise(parsed)
 
 
 def _unquote(token: Column) -> Column:
@@ -43,6 +68,13 @@ def json_elements_as_text(text: Column) -> Column:
     objects as elements come out as JSON text.
     """
     t = F.trim(text)
+    plain, tokens_plain = _plain_array_tokens(t)
+    plain_array = F.transform(
+        tokens_plain,
+        lambda x: F.when(x.startswith('"'), F.substring(x, F.lit(2), F.length(x) - 2))
+        .otherwise(x))
+    plain_scalar = F.array(F.when(t.startswith('"'), F.substring(t, F.lit(2), F.length(t) - 2))
+                           .otherwise(t))
     v = F.try_parse_json(t)
     kind = F.schema_of_variant(v)
     parsed = F.try_variant_get(v, "$", "array<variant>")
@@ -55,7 +87,9 @@ def json_elements_as_text(text: Column) -> Column:
         .otherwise(F.try_variant_get(e, "$", "string")))
     as_array = F.when(flat & (F.size(tokens) == F.size(parsed)), from_tokens).otherwise(from_variant)
     scalar = F.array(_unquote(t))
-    return (F.when(v.isNull(), F.lit(None).cast("array<string>"))
+    return (F.when(plain, plain_array)
+            .when(t.rlike(PLAIN_SCALAR), plain_scalar)
+            .when(v.isNull(), F.lit(None).cast("array<string>"))
             .when(kind.startswith("ARRAY"), as_array)
             .when(kind.startswith("OBJECT"), F.lit(None).cast("array<string>"))
             .otherwise(scalar))

@@ -30,12 +30,13 @@ def typed_date(text: Column) -> Column:
     return F.to_date(_present_trimmed(text), "yyyy-MM-dd")
 
 
-def build_rates(typable_landing: DataFrame) -> DataFrame:
+def build_rates(typable_landing: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The rates table: one row per price and provider group id.
 
     ``typable_landing`` is the labelled landing table restricted to lines that
     pass the quarantine checks.  Each element of ``provider_references``
     becomes one row with its canonical group id; NULL, '' and [] give none.
+    ``carry`` names extra landing columns to keep at the end.
     """
     exploded = typable_landing.select(
         "*", F.explode(json_elements_as_text(F.col("provider_references"))).alias("_gid"))
@@ -47,6 +48,7 @@ def build_rates(typable_landing: DataFrame) -> DataFrame:
         "service_code",
         typed_date(F.col("expiration_date")).alias("expiration_date"),
         canonical_id(F.col("_gid")).alias("provider_group_id"),
+        *carry,
     )
 
 

@@ -28,7 +28,10 @@ def providers_from_lines(group_lines: DataFrame) -> DataFrame:
 
 
 def parsed_rates_from_lines(rate_lines: DataFrame) -> DataFrame:
-    return rates.parse_service_codes(rates_from_lines(rate_lines))
+    """Rates with their parsed service codes.  The codes are parsed once per
+    landing line, before the line is unnested into one row per group id."""
+    typable = landing.typable_rows(labelled_landing(rate_lines))
+    return rates.build_rates(rates.parse_service_codes(typable), carry=("service_code_array",))
 
 
 def expanded_from_lines(rate_lines: DataFrame) -> DataFrame:

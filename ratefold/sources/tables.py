@@ -34,12 +34,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     return reader.parquet(table_path(base_dir, name))
 
 
+def spread_lines(df: DataFrame) -> DataFrame:
+    """Spread export lines over the session's cores when the scan yields
+    fewer partitions than that (one large Parquet row group is read by one
+    task).  A wide scan, as from many files on a cluster, is left alone, so
+    no shuffle is added where the scan is already parallel.  The hash on
+    (source_file, line_no) is deterministic, so a retried task reproduces
+    its partition."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, "source_file", "line_no")
+
+
 def rate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "rate_lines")
+    return spread_lines(read_table(spark, base_dir, "rate_lines"))
 
 
 def group_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "group_lines")
+    return spread_lines(read_table(spark, base_dir, "group_lines"))
 
 
 def payer_files(spark: SparkSession, base_dir: str) -> DataFrame:
