@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratefold.functions import first_path_segment, is_json_array_or_scalar
+from ratefold.functions import first_path_segment, is_json_array_or_scalar, json_elements_as_text
 from ratefold.schemas import RATE_LANDING_COLUMNS
 
 # Payer type stamped on landing rows.
@@ -144,37 +144,66 @@ def date_fails(text: Column) -> Column:
     return _present(text) & ~valid
 
 
-def json_list_fails(text: Column) -> Column:
-    return _present(text) & ~is_json_array_or_scalar(text)
+def json_list_fails(text: Column, parsed: Column | None = None) -> Column:
+    """Present text that is not a JSON array or scalar.  ``parsed`` may be the
+    already parsed element list of the same text (NULL exactly when the text
+    is blank or not such JSON), which saves parsing it again."""
+    if parsed is None:
+        return _present(text) & ~is_json_array_or_scalar(text)
+    return _present(text) & parsed.isNull()
+
+
+# Parsed element lists carried next to the landing text columns.
+PARSED_REFERENCES = "_references"
+PARSED_SERVICE_CODES = "_service_codes"
+REASON = "_reason"
+
+
+def with_parsed_lists(landing: DataFrame) -> DataFrame:
+    """Add the group-id and service-code lists parsed from their JSON text,
+    once per line, for the checks and the unnest to share."""
+    if PARSED_REFERENCES in landing.columns:
+        return landing
+    return landing.withColumns({
+        PARSED_REFERENCES: json_elements_as_text(F.col("provider_references")),
+        PARSED_SERVICE_CODES: json_elements_as_text(F.col("service_code")),
+    })
 
 
 def rejection_reason(df: DataFrame) -> Column:
     """First column that cannot be typed, in check order, else NULL."""
+    refs = F.col(PARSED_REFERENCES) if PARSED_REFERENCES in df.columns else None
+    svc = F.col(PARSED_SERVICE_CODES) if PARSED_SERVICE_CODES in df.columns else None
     return (F.when(rate_fails(F.col("negotiated_rate")), F.lit("negotiated_rate"))
             .when(date_fails(F.col("expiration_date")), F.lit("expiration_date"))
-            .when(json_list_fails(F.col("provider_references")), F.lit("provider_references"))
-            .when(json_list_fails(F.col("service_code")), F.lit("service_code")))
+            .when(json_list_fails(F.col("provider_references"), refs), F.lit("provider_references"))
+            .when(json_list_fails(F.col("service_code"), svc), F.lit("service_code")))
 
 
 def with_rejection_reason(landing: DataFrame) -> DataFrame:
-    return landing.withColumn("_reason", rejection_reason(landing))
+    """Landing rows with their parsed lists and the first failing column."""
+    parsed = with_parsed_lists(landing)
+    if REASON in parsed.columns:
+        return parsed
+    return parsed.withColumn(REASON, rejection_reason(parsed))
 
 
 def reject_unparseable_rates(landing: DataFrame) -> DataFrame:
     """Lines whose rate, date or JSON lists cannot be typed, with the first
     failing column and its raw text.  NULL and '' never fail."""
-    tagged = with_rejection_reason(landing).where(F.col("_reason").isNotNull())
-    raw = (F.when(F.col("_reason") == "negotiated_rate", F.col("negotiated_rate"))
-           .when(F.col("_reason") == "expiration_date", F.col("expiration_date"))
-           .when(F.col("_reason") == "provider_references", F.col("provider_references"))
+    tagged = with_rejection_reason(landing).where(F.col(REASON).isNotNull())
+    raw = (F.when(F.col(REASON) == "negotiated_rate", F.col("negotiated_rate"))
+           .when(F.col(REASON) == "expiration_date", F.col("expiration_date"))
+           .when(F.col(REASON) == "provider_references", F.col("provider_references"))
            .otherwise(F.col("service_code")))
-    return tagged.select("source_file", "line_no", F.col("_reason").alias("reason"),
+    return tagged.select("source_file", "line_no", F.col(REASON).alias("reason"),
                          raw.alias("raw_value"))
 
 
 def typable_rows(landing: DataFrame) -> DataFrame:
-    """Landing rows that pass every check of ``reject_unparseable_rates``."""
-    return with_rejection_reason(landing).where(F.col("_reason").isNull()).drop("_reason")
+    """Landing rows that pass every check of ``reject_unparseable_rates``,
+    with their parsed lists."""
+    return with_rejection_reason(landing).where(F.col(REASON).isNull()).drop(REASON)
 
 
 def find_missing_values(landing: DataFrame, columns=RATE_LANDING_COLUMNS) -> DataFrame:

@@ -7,6 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratefold.functions import canonical_id, json_elements_as_text
+from ratefold.operators.landing import (
+    PARSED_REFERENCES,
+    PARSED_SERVICE_CODES,
+    REASON,
+    with_rejection_reason,
+)
 from ratefold.schemas import (
     FLATTENED_RATES_COLUMNS,
     PROVIDERS_COLUMNS,
@@ -30,16 +36,22 @@ def typed_date(text: Column) -> Column:
     return F.to_date(_present_trimmed(text), "yyyy-MM-dd")
 
 
-def build_rates(typable_landing: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def build_rates(landing_rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The rates table: one row per price and provider group id.
 
-    ``typable_landing`` is the labelled landing table restricted to lines that
-    pass the quarantine checks.  Each element of ``provider_references``
-    becomes one row with its canonical group id; NULL, '' and [] give none.
-    ``carry`` names extra landing columns to keep at the end.
+    ``landing_rows`` is the labelled rate landing table.  Lines that fail a
+    quarantine check contribute no row; each element of a passing line's
+    ``provider_references`` becomes one row with its canonical group id, and
+    NULL, '' and [] give none.  The lists are parsed once per line and the
+    failing lines are dropped inside the unnest, so no check is evaluated
+    twice.  ``carry`` names extra columns to keep at the end
+    (``service_code_array`` is the parsed service-code list).
     """
-    exploded = typable_landing.select(
-        "*", F.explode(json_elements_as_text(F.col("provider_references"))).alias("_gid"))
+    tagged = with_rejection_reason(landing_rows)
+    ids = F.when(F.col(REASON).isNull(), F.col(PARSED_REFERENCES))
+    exploded = tagged.select("*", F.explode(ids).alias("_gid"))
+    extra = [F.col(PARSED_SERVICE_CODES).alias(c) if c == "service_code_array" else F.col(c)
+             for c in carry]
     return exploded.select(
         "reporting_entity_type", "reporting_entity_name", "name", "description",
         "negotiated_type",
@@ -48,7 +60,7 @@ def build_rates(typable_landing: DataFrame, carry: tuple[str, ...] = ()) -> Data
         "service_code",
         typed_date(F.col("expiration_date")).alias("expiration_date"),
         canonical_id(F.col("_gid")).alias("provider_group_id"),
-        *carry,
+        *extra,
     )
 
 

@@ -20,7 +20,7 @@ def labelled_landing(rate_lines: DataFrame) -> DataFrame:
 
 
 def rates_from_lines(rate_lines: DataFrame) -> DataFrame:
-    return rates.build_rates(landing.typable_rows(labelled_landing(rate_lines)))
+    return rates.build_rates(labelled_landing(rate_lines))
 
 
 def providers_from_lines(group_lines: DataFrame) -> DataFrame:
@@ -30,8 +30,7 @@ def providers_from_lines(group_lines: DataFrame) -> DataFrame:
 def parsed_rates_from_lines(rate_lines: DataFrame) -> DataFrame:
     """Rates with their parsed service codes.  The codes are parsed once per
     landing line, before the line is unnested into one row per group id."""
-    typable = landing.typable_rows(labelled_landing(rate_lines))
-    return rates.build_rates(rates.parse_service_codes(typable), carry=("service_code_array",))
+    return rates.build_rates(labelled_landing(rate_lines), carry=("service_code_array",))
 
 
 def expanded_from_lines(rate_lines: DataFrame) -> DataFrame:
@@ -67,7 +66,7 @@ class CsvTrack:
 
     def build_rates(self) -> DataFrame:
         raw = self.wh.table(self.RAW_RATES)
-        return self.wh.write(self.RATES, rates.build_rates(landing.typable_rows(raw)))
+        return self.wh.write(self.RATES, rates.build_rates(raw))
 
     def build_providers(self) -> DataFrame:
         return self.wh.write(self.PROVIDERS, rates.build_providers(self.wh.table(self.RAW_PROVIDERS)))
