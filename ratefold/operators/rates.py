@@ -27,13 +27,17 @@ def _present_trimmed(text: Column) -> Column:
 
 
 def typed_rate(text: Column) -> Column:
-    """Rate text as decimal(10,2), rounded half up; NULL or '' give NULL."""
-    return _present_trimmed(text).cast("decimal(10,2)")
+    """Rate text as decimal(10,2), rounded half up; NULL or '' give NULL.
+
+    Every line is checked by the quarantine before its row is kept, so the
+    lenient cast changes nothing for kept rows; it only keeps a reordered
+    plan from failing on a line that the quarantine drops."""
+    return _present_trimmed(text).try_cast("decimal(10,2)")
 
 
 def typed_date(text: Column) -> Column:
-    """yyyy-mm-dd text as a date; NULL or '' give NULL."""
-    return F.to_date(_present_trimmed(text), "yyyy-MM-dd")
+    """yyyy-mm-dd text as a date; NULL or '' give NULL (checked as for rates)."""
+    return F.try_to_date(_present_trimmed(text), "yyyy-MM-dd")
 
 
 def build_rates(landing_rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
