@@ -394,18 +394,24 @@ def task_failure_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def delete_file_rows(spark: SparkSession, base_dir: str, data_file: str | None = None) -> DataFrame:
-    """Delete one file's rows from the task bookkeeping; returns task_runs
-    after the delete.  Defaults to the file with the most status rows."""
+    """Delete one file's rows from every ingest table before a re-ingest.
+
+    The ingest tables are built from the payer documents, the bookkeeping
+    tables hold the given task status and range rows; the file (by default
+    the one with the most status rows) is then removed from all of them,
+    each table rewritten as a new version.  Returns task_runs after the
+    delete."""
     runs = tables.task_runs(spark, base_dir)
     if data_file is None:
         row = (runs.groupBy("data_file").agg(F.count(F.lit(1)).alias("n"))
                .orderBy(F.col("n").desc(), F.col("data_file").asc_nulls_last()).first())
         data_file = row[0] if row else ""
-    wh = run_warehouse(spark)
-    wh.write("task_runs", runs)
-    wh.write("task_ranges", tables.task_ranges(spark, base_dir))
-    wh.replace_with("task_ranges", lambda df: monitoring.without_file(df, data_file))
-    return wh.replace_with("task_runs", lambda df: monitoring.without_file(df, data_file))
+    store = document_track.DocumentStore(run_warehouse(spark))
+    store.ingest(tables.payer_files(spark, base_dir), now=DEFAULT_NOW)
+    store.wh.write(store.TASK_RUNS, runs)
+    store.wh.write(store.TASK_RANGES, tables.task_ranges(spark, base_dir))
+    store.delete_file(data_file)
+    return store.wh.table(store.TASK_RUNS)
 
 
 # -- document track ------------------------------------------------------------
@@ -463,9 +469,14 @@ def arrangement_headers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _rate_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rate chunks staged as a table partitioned by file and segment type,
+    read back through the catalog's declared schema, joined to headers."""
     parts = _parts(spark, base_dir)
-    return documents.rate_segments(documents.chunk_segments(parts, 1000),
-                                   documents.extract_file_header(parts))
+    wh = run_warehouse(spark)
+    wh.write(document_track.DocumentStore.CHUNKS, documents.chunk_segments(parts, 1000),
+             partition_by=("data_file", "segment_type"))
+    staged = wh.table(document_track.DocumentStore.CHUNKS)
+    return documents.rate_segments(staged, documents.extract_file_header(parts))
 
 
 def rate_segments(spark: SparkSession, base_dir: str) -> DataFrame:

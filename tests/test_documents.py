@@ -167,3 +167,15 @@ def test_ingest_is_repeatable_and_latest_upload_wins(spark, tmp_path):
     chunk_text = " ".join(r["records"] for r in wh.table(DocumentStore.CHUNKS).collect())
     assert "55.5" in chunk_text and "50.5" not in chunk_text
     assert wh.table(DocumentStore.TASK_RANGES).count() == 2
+
+
+def test_views_are_queryable_by_name(spark, tmp_path):
+    from ratefold.plans.views import register_views
+
+    store = DocumentStore(Warehouse(spark, root=str(tmp_path / "wh"), database="views_test"))
+    store.ingest(uploads(spark, [("v.json", T0, DOC.encode())]), now=T0)
+    register_views(spark, store, T0)
+    got = spark.sql("SELECT billing_code, count(*) AS n FROM negotiated_prices GROUP BY billing_code")
+    assert rows(got) == [("00100", 3), ("L0001", 1)]
+    assert spark.sql("SELECT * FROM arrangement_headers").count() == 3
+    assert spark.sql("SELECT * FROM completed_segment_counts").count() == 1
