@@ -186,28 +186,27 @@ def npi_price_profile(rates: DataFrame, providers: DataFrame) -> DataFrame:
     """Per NPI over the full rates-to-providers join: distinct codes, pairs and
     mean rate.
 
-    The join is never multiplied out.  Rates are summed per group id, provider
-    rows counted per (group, NPI); pairs and rate sums follow by
-    multiplication.  Distinct codes come from distinct (group, code) pairs
-    joined to distinct (group, NPI) pairs."""
-    per_group = (rates.groupBy("provider_group_id")
-                 .agg(F.count(F.lit(1)).alias("r_rows"),
-                      F.count("negotiated_rate").alias("r_priced"),
-                      F.sum("negotiated_rate").alias("r_sum")))
+    The join is never multiplied out row by row.  Rates are reduced to one
+    row per (group id, code) with their count, priced count and exact sum;
+    provider rows to one row per (group id, NPI) with their count.  One join
+    of the two reductions and one aggregate per NPI then give pairs and rate
+    sums by multiplication; a first aggregate per (NPI, code) folds the codes
+    met through several groups, a second one per NPI counts them."""
+    per_code = (rates.groupBy("provider_group_id", "billing_code")
+                .agg(F.count(F.lit(1)).alias("r_rows"),
+                     F.count("negotiated_rate").alias("r_priced"),
+                     F.sum("negotiated_rate").alias("r_sum")))
     members = providers.groupBy("provider_group_id", "npi").agg(F.count(F.lit(1)).alias("m"))
-    weighted = (members.join(per_group, "provider_group_id", "inner")
-                .groupBy("npi")
-                .agg(F.sum(F.col("m") * F.col("r_rows")).alias("pairs"),
-                     F.sum(F.col("m") * F.col("r_priced")).alias("priced"),
-                     F.sum(F.col("r_sum") * F.col("m")).alias("rate_sum")))
-    code_groups = rates.select("provider_group_id", "billing_code").distinct()
-    npi_groups = members.select("provider_group_id", "npi")
-    codes = (npi_groups.join(code_groups, "provider_group_id", "inner")
-             .groupBy("npi").agg(F.count_distinct("billing_code").alias("codes")))
-    out = weighted.join(codes, "npi", "left")
+    per_npi_code = (members.join(per_code, "provider_group_id", "inner")
+                    .groupBy("npi", "billing_code")
+                    .agg(F.sum(F.col("m") * F.col("r_rows")).alias("pairs"),
+                         F.sum(F.col("m") * F.col("r_priced")).alias("priced"),
+                         F.sum(F.col("r_sum") * F.col("m")).alias("rate_sum")))
+    out = (per_npi_code.groupBy("npi")
+           .agg(F.count("billing_code").alias("codes"), F.sum("pairs").alias("pairs"),
+                F.sum("priced").alias("priced"), F.sum("rate_sum").alias("rate_sum")))
     return out.select(
-        "npi", F.coalesce(F.col("codes"), F.lit(0)).cast("bigint").alias("codes"),
-        F.col("pairs").cast("bigint").alias("pairs"),
+        "npi", F.col("codes").cast("bigint").alias("codes"), F.col("pairs").cast("bigint").alias("pairs"),
         F.try_divide(F.col("rate_sum").cast("double"),
                      F.nullif(F.col("priced"), F.lit(0)).cast("double")).alias("avg_rate"))
 

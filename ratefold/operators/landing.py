@@ -191,13 +191,18 @@ def with_rejection_reason(landing: DataFrame) -> DataFrame:
 def reject_unparseable_rates(landing: DataFrame) -> DataFrame:
     """Lines whose rate, date or JSON lists cannot be typed, with the first
     failing column and its raw text.  NULL and '' never fail."""
-    tagged = with_rejection_reason(landing).where(F.col(REASON).isNotNull())
+    tagged = with_rejection_reason(landing)
     raw = (F.when(F.col(REASON) == "negotiated_rate", F.col("negotiated_rate"))
            .when(F.col(REASON) == "expiration_date", F.col("expiration_date"))
            .when(F.col(REASON) == "provider_references", F.col("provider_references"))
            .otherwise(F.col("service_code")))
-    return tagged.select("source_file", "line_no", F.col(REASON).alias("reason"),
-                         raw.alias("raw_value"))
+    # Failing lines are emitted by a generator rather than kept by a filter:
+    # the optimizer pushes filters towards the scan, which would run the
+    # checks before the lines are spread over tasks.
+    failed = F.when(F.col(REASON).isNotNull(), F.array(F.struct(
+        F.col("source_file"), F.col("line_no"), F.col(REASON).alias("reason"),
+        raw.alias("raw_value"))))
+    return tagged.select(F.inline(failed))
 
 
 def typable_rows(landing: DataFrame) -> DataFrame:

@@ -122,23 +122,27 @@ class Warehouse:
 
         Rows are counted per key first.  A key with more rows than one file
         holds gets a sub-key (a hash of the row, over as many values as files
-        it needs), every other key the sub-key 0; range partitioning on
+        it needs), every other key the sub-key 0; such keys are fewer than the
+        files written, so their table is small and broadcast; range partitioning on
         (keys, sub-key) then never cuts an ordinary key across files, while a
         hot key spreads over adjacent files instead of one oversized task.
         Files are sorted by ``keys`` then ``split_keys``; their number
-        follows the row count."""
-        df = self.table(name).alias("t")
-        columns = df.columns
-        counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-                  .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_rows"))
+        follows the row count, with at least one per core."""
+        df = self.table(name)
+        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
         total = counts.agg(F.sum("_rows")).first()[0] or 0
-        n = max(1, math.ceil(total / rows_per_file))
-        match = [F.col(f"t.{k}").eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
-        pieces = F.ceil(F.col("_rows") / F.lit(rows_per_file))
-        sub = F.when(F.col("_rows") > rows_per_file,
-                     F.pmod(F.xxhash64(*[F.col(f"t.{c}") for c in columns]), pieces)).otherwise(F.lit(0))
-        tagged = df.join(counts, match, "inner").select(*[F.col(f"t.{c}") for c in columns],
-                                                        sub.alias("_sub"))
+        # At least one file per core, so the rewrite runs on every core.
+        n = max(self.spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_file))
+        # Keys larger than a file: fewer than n of them exist, so this table
+        # is bounded by the number of files written and is broadcast.
+        hot = (counts.where(F.col("_rows") > rows_per_file)
+               .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                       F.ceil(F.col("_rows") / F.lit(rows_per_file)).alias("_pieces")))
+        match = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+        columns = df.columns
+        sub = F.when(F.col("_pieces").isNotNull(),
+                     F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.col("_pieces"))).otherwise(0)
+        tagged = df.join(F.broadcast(hot), match, "left").select(*columns, sub.alias("_sub"))
         clustered = (tagged.repartitionByRange(n, *keys, "_sub")
                      .sortWithinPartitions(*keys, *split_keys).drop("_sub"))
         return self.write(name, clustered)
