@@ -9,6 +9,7 @@ the scan of the landing files.  ``CsvTrack`` persists the same tables in a
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from ratefold.operators import landing, rates
@@ -57,16 +58,21 @@ class CsvTrack:
         self.wh = warehouse
 
     def load(self, rate_lines: DataFrame, group_lines: DataFrame) -> DataFrame:
-        """Write both landing tables and the quarantine; return rows loaded
-        per payer prefix and file."""
+        """Write both landing tables; return rows loaded per payer prefix and file."""
         raw = self.wh.write(self.RAW_RATES, labelled_landing(rate_lines))
         self.wh.write(self.RAW_PROVIDERS, landing.landing_providers(group_lines))
-        self.wh.write(self.QUARANTINE, landing.reject_unparseable_rates(raw))
         return landing.load_report(raw)
 
-    def build_rates(self) -> DataFrame:
-        raw = self.wh.table(self.RAW_RATES)
-        return self.wh.write(self.RATES, rates.build_rates(raw))
+    def build_rates(self, landing_rows: DataFrame | None = None) -> DataFrame:
+        """Write the quarantine and the rates table from one pass over the
+        checked landing rows (parsed once, kept for both writes)."""
+        source = self.wh.table(self.RAW_RATES) if landing_rows is None else landing_rows
+        checked = landing.with_rejection_reason(source).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.wh.write(self.QUARANTINE, landing.reject_unparseable_rates(checked))
+            return self.wh.write(self.RATES, rates.build_rates(checked))
+        finally:
+            checked.unpersist()
 
     def build_providers(self) -> DataFrame:
         return self.wh.write(self.PROVIDERS, rates.build_providers(self.wh.table(self.RAW_PROVIDERS)))

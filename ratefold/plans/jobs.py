@@ -99,10 +99,9 @@ def duplicate_rate_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- typed tables ------------------------------------------------------------
 
 def build_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    rate_lines, group_lines = _lines(spark, base_dir)
+    """Write the quarantine and the rates table from the labelled landing rows."""
     track = CsvTrack(run_warehouse(spark))
-    track.load(rate_lines, group_lines)
-    return track.build_rates()
+    return track.build_rates(csv_track.labelled_landing(tables.rate_lines(spark, base_dir)))
 
 
 def build_providers(spark: SparkSession, base_dir: str) -> DataFrame:
