@@ -86,6 +86,20 @@ def extract_segment_headers(parts: DataFrame) -> DataFrame:
         F.col("n_covered").alias("covered_services_count"))
 
 
+# The provider_group_id member of a reference object and its value as written.
+_GROUP_ID_MEMBER = r'"provider_group_id"\s*:\s*("(?:[^"\\]|\\.)*"|[-+.0-9eE]+)'
+
+
+def raw_group_id(text: Column, parsed: Column) -> Column:
+    """A reference's group id as written in the file: a number keeps its
+    digits (121.10 stays 121.10), a string loses its quotes.  Falls back to
+    the parsed value when the member is not found as plain text."""
+    token = F.regexp_extract(text, _GROUP_ID_MEMBER, 1)
+    return (F.when(token == "", _field(parsed, "$.provider_group_id"))
+            .when(token.startswith('"'), F.try_variant_get(F.try_parse_json(token), "$", "string"))
+            .otherwise(token))
+
+
 def extract_provider_references(parts: DataFrame) -> DataFrame:
     """One numbered row per top-level provider reference: canonical group id,
     number of groups and the reference's JSON text."""
@@ -93,7 +107,7 @@ def extract_provider_references(parts: DataFrame) -> DataFrame:
     groups = F.try_variant_get(v, "$.provider_groups", "array<variant>")
     return parts.where(F.col("part") == "provider_reference").select(
         "seq_no", "data_file",
-        canonical_id(_field(v, "$.provider_group_id")).alias("segment_id"),
+        canonical_id(raw_group_id(F.col("text"), v)).alias("segment_id"),
         F.coalesce(F.array_size(groups), F.lit(0)).cast("bigint").alias("group_count"),
         F.col("text").alias("provider_reference"))
 
@@ -280,8 +294,11 @@ def ingest_status(parts: DataFrame, collisions: DataFrame) -> DataFrame:
 
 
 def invalid_uploads(parts: DataFrame) -> DataFrame:
-    return (parts.where((F.col("part") == "file") & F.col("problem").isNotNull())
-            .select("data_file", "received_at", F.col("problem").alias("reason")))
+    """Uploads that fail validation: not readable, not one JSON value, not an
+    object, or an object without an ``in_network`` array."""
+    reason = F.coalesce(F.col("problem"), F.col("note"))
+    return (parts.where((F.col("part") == "file") & reason.isNotNull())
+            .select("data_file", "received_at", reason.alias("reason")))
 
 
 def scan_payer_files(parts: DataFrame) -> DataFrame:

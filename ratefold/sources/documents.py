@@ -46,6 +46,7 @@ PARTS_SCHEMA = T.StructType([
     T.StructField("data_file", T.StringType()),
     T.StructField("received_at", T.TimestampType()),
     T.StructField("problem", T.StringType()),
+    T.StructField("note", T.StringType()),
     T.StructField("part", T.StringType()),
     T.StructField("seq_no", T.LongType()),
     T.StructField("array_name", T.StringType()),
@@ -61,7 +62,7 @@ PARTS_SCHEMA = T.StructType([
 _FIELDS = PARTS_SCHEMA.fieldNames()
 _ARROW_SCHEMA = pa.schema([
     ("data_file", pa.string()), ("received_at", pa.timestamp("us", tz="UTC")),
-    ("problem", pa.string()), ("part", pa.string()), ("seq_no", pa.int64()),
+    ("problem", pa.string()), ("note", pa.string()), ("part", pa.string()), ("seq_no", pa.int64()),
     ("array_name", pa.string()), ("item_no", pa.int64()), ("text", pa.large_string()),
     ("n_segments", pa.int64()), ("n_references", pa.int64()), ("n_rates", pa.int64()),
     ("n_bundled", pa.int64()), ("n_covered", pa.int64()), ("n_prices", pa.int64()),
@@ -161,7 +162,9 @@ def decode_upload(name: str, content: bytes) -> str:
 def split_document(text: str) -> tuple[dict, list[dict]]:
     """Split one document; returns the file row's fields and the part rows.
 
-    Raises ``DocumentError`` with the first failing reason."""
+    Raises ``DocumentError`` when the upload is not one JSON object; an
+    object without an ``in_network`` array is split (it has no segments) and
+    its file row carries the note ``missing_in_network``."""
     raw = json.JSONDecoder().raw_decode
     start = _skip(text, 0)
     if not text.startswith("{", start):
@@ -232,10 +235,9 @@ def split_document(text: str) -> tuple[dict, list[dict]]:
         raise DocumentError(INVALID_JSON) from err
     if _skip(text, end) != len(text):
         raise DocumentError(INVALID_JSON)
-    if not state["has_in_network"]:
-        raise DocumentError(MISSING_IN_NETWORK)
     file_row = {"part": "file", "text": _object_text(header),
-                "n_segments": state["segments"], "n_references": state["references"]}
+                "n_segments": state["segments"], "n_references": state["references"],
+                "note": None if state["has_in_network"] else MISSING_IN_NETWORK}
     return file_row, parts
 
 

@@ -179,3 +179,14 @@ def test_views_are_queryable_by_name(spark, tmp_path):
     assert rows(got) == [("00100", 3), ("L0001", 1)]
     assert spark.sql("SELECT * FROM arrangement_headers").count() == 3
     assert spark.sql("SELECT * FROM completed_segment_counts").count() == 1
+
+
+def test_object_without_segments_is_ingested_with_zero_counts(spark, tmp_path):
+    store = DocumentStore(Warehouse(spark, root=str(tmp_path / "wh"), database="noin_test"))
+    empty = b'{"reporting_entity_name": "PAYER_B", "provider_references": [{"provider_group_id": 12.50}]}'
+    status = rows(store.ingest(uploads(spark, [("e.json", T0, empty)]), now=T0))
+    assert status == [("e.json", "success", 0, 0, 0, 1)]
+    refs = rows(store.wh.table(DocumentStore.PROVIDER_REFERENCES).select("segment_id", "group_count"))
+    assert refs == [("12.5", 0)]
+    parts = document_track.document_parts(uploads(spark, [("e.json", T0, empty)]), latest_only=False)
+    assert rows(docs.invalid_uploads(parts).select("reason")) == [("missing_in_network",)]
