@@ -78,9 +78,10 @@ class CsvTrack:
         return self.wh.write(self.PROVIDERS, rates.build_providers(self.wh.table(self.RAW_PROVIDERS)))
 
     def parse_service_codes(self) -> DataFrame:
-        """Clone rates, then add the parsed array to the clone only."""
-        self.wh.clone(self.RATES, self.RATES_PARSED)
-        return self.wh.replace_with(self.RATES_PARSED, rates.parse_service_codes)
+        """Clone rates with the parsed service-code array added to the clone
+        only; the clone is written once, already carrying the new column, and
+        the source table is not touched."""
+        return self.wh.write(self.RATES_PARSED, rates.parse_service_codes(self.wh.table(self.RATES)))
 
     def expand_service_codes(self) -> DataFrame:
         parsed = self.wh.table(self.RATES_PARSED)

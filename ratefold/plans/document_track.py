@@ -4,8 +4,10 @@ segment, provider-reference, chunk, task-range and status tables.
 ``DocumentStore.ingest`` is repeatable: every table first loses all rows of
 the files in the batch, then gains the rows of their latest uploads, so
 ingesting again (or after more files arrive) leaves each file's outputs as
-one ingest of its latest upload would.  All new table versions are written
-before any is published.
+one ingest of its latest upload would.  Every table is partitioned by file:
+the new rows of a batch are written to fresh version folders and only then
+are the batch files' partitions repointed, so the rest of a table is never
+rewritten and readers never see a file half replaced.
 """
 
 from __future__ import annotations
@@ -21,8 +23,7 @@ from ratefold.plans.warehouse import Warehouse
 from ratefold.schemas import TASK_RANGES_SCHEMA, TASK_RUNS_SCHEMA
 from ratefold.sources.documents import split_documents
 
-STATUS_SCHEMA = "data_file string, status string, segments bigint, rate_records bigint, " \
-                "prices bigint, provider_references bigint"
+STATUS_COLUMNS = ["data_file", "status", "segments", "rate_records", "prices", "provider_references"]
 
 
 def document_parts(payer_files: DataFrame, latest_only: bool = True) -> DataFrame:
@@ -69,14 +70,33 @@ class DocumentStore:
     TASK_RUNS = "task_runs"
     STATUS = "ingest_status"
 
+    # Every ingest table is partitioned by file, so a re-ingest or a delete
+    # swaps or drops that file's partitions and leaves the rest untouched.
+    PARTITIONS = {
+        FILE_HEADER: ("data_file",),
+        SEGMENT_HEADER: ("data_file",),
+        PROVIDER_REFERENCES: ("data_file",),
+        CHUNKS: ("data_file", "segment_type"),
+        TASK_RANGES: ("data_file",),
+        TASK_RUNS: ("data_file",),
+        STATUS: ("data_file",),
+    }
+    COLUMNS = {
+        FILE_HEADER: ["data_file", "data_file_basename", "cleansed_data_file_basename", "header"],
+        SEGMENT_HEADER: ["data_file", "segment_id", "negotiated_rates_info", "negotiated_rates_count",
+                         "bundled_codes_count", "covered_services_count"],
+        PROVIDER_REFERENCES: ["seq_no", "data_file", "segment_id", "group_count", "provider_reference"],
+        CHUNKS: ["data_file", "seq_no", "chunk_no", "segment_type", "negotiation_arrangement",
+                 "billing_code", "billing_code_type_and_version", "name", "description", "chunk_len",
+                 "records"],
+        TASK_RANGES: TASK_RANGES_SCHEMA.fieldNames(),
+        TASK_RUNS: TASK_RUNS_SCHEMA.fieldNames(),
+        STATUS: STATUS_COLUMNS,
+    }
+
     def __init__(self, warehouse: Warehouse):
         self.wh = warehouse
 
-    def _existing(self, name: str, empty_schema) -> DataFrame:
-        if self.wh.exists(name):
-            return self.wh.table(name)
-        return self.wh.spark.createDataFrame([], empty_schema)
-
     def ingest(self, payer_files: DataFrame, segments_per_task: int = 500, chunk_size: int = 1000,
                now: dt.datetime | None = None) -> DataFrame:
         """Ingest every name in ``payer_files`` from its latest upload and
@@ -106,34 +126,36 @@ class DocumentStore:
             "inserted_at", F.lit(now).cast("timestamp"))
 
         fresh = {
-            self.FILE_HEADER: (docs.extract_file_header(good), ()),
-            self.SEGMENT_HEADER: (docs.extract_segment_headers(good), ()),
-            self.PROVIDER_REFERENCES: (docs.extract_provider_references(good), ()),
-            self.CHUNKS: (docs.chunk_segments(good, chunk_size), ("data_file", "segment_type")),
-            self.TASK_RANGES: (ranges.select(*TASK_RANGES_SCHEMA.fieldNames()), ()),
-            self.TASK_RUNS: (task_status_rows(ranges, files, now)
-                             .select(*TASK_RUNS_SCHEMA.fieldNames()), ()),
-            self.STATUS: (status, ()),
+            self.FILE_HEADER: docs.extract_file_header(good),
+            self.SEGMENT_HEADER: docs.extract_segment_headers(good),
+            self.PROVIDER_REFERENCES: docs.extract_provider_references(good),
+            self.CHUNKS: docs.chunk_segments(good, chunk_size),
+            self.TASK_RANGES: ranges.select(*TASK_RANGES_SCHEMA.fieldNames()),
+            self.TASK_RUNS: task_status_rows(ranges, files, now).select(*TASK_RUNS_SCHEMA.fieldNames()),
+            self.STATUS: status,
         }
+        # The names whose outputs this batch replaces: bounded by the files in
+        # the batch and the names that share a basename with them.
+        cleared = [r["data_file"] for r in batch.collect()]
         staged = []
-        for name, (new_rows, partition_by) in fresh.items():
+        for name, new_rows in fresh.items():
+            partition_by = self.PARTITIONS[name]
             if self.wh.exists(name):
-                current = self.wh.table(name)
-                kept = current.join(batch, "data_file", "left_anti").select(*current.columns)
-                new_rows = kept.unionByName(new_rows.select(*current.columns))
-            staged.append(self.wh.stage(name, new_rows, partition_by))
+                staged.append(self.wh.stage_partitions(name, new_rows, partition_by, cleared))
+            else:
+                staged.append(self.wh.stage(name, new_rows, partition_by))
         self.wh.publish(staged)
-        return self.wh.table(self.STATUS).join(batch, "data_file", "left_semi")
+        out = self.wh.table(self.STATUS).join(batch, "data_file", "left_semi")
+        return out.select(*STATUS_COLUMNS)
+
+    def table(self, name: str) -> DataFrame:
+        """An ingest table with its columns in their documented order."""
+        df = self.wh.table(name)
+        return df.select(*self.COLUMNS[name]) if name in self.COLUMNS else df
 
     def delete_file(self, data_file: str) -> None:
-        """Remove one file's rows from every ingest table (before a re-ingest)."""
-        staged = []
-        for name in (self.FILE_HEADER, self.SEGMENT_HEADER, self.PROVIDER_REFERENCES, self.CHUNKS,
-                     self.TASK_RANGES, self.TASK_RUNS, self.STATUS):
-            if not self.wh.exists(name):
-                continue
-            parts = ("data_file", "segment_type") if name == self.CHUNKS else ()
-            current = self.wh.table(name)
-            kept = current.where(~F.col("data_file").eqNullSafe(F.lit(data_file)))
-            staged.append(self.wh.stage(name, kept.select(*current.columns), parts))
-        self.wh.publish(staged)
+        """Remove one file's rows from every ingest table (before a re-ingest):
+        its partitions are dropped, nothing else is rewritten."""
+        for name in self.PARTITIONS:
+            if self.wh.exists(name):
+                self.wh.drop_partitions(name, {"data_file": data_file})

@@ -407,10 +407,11 @@ def delete_file_rows(spark: SparkSession, base_dir: str, data_file: str | None =
         data_file = row[0] if row else ""
     store = document_track.DocumentStore(run_warehouse(spark))
     store.ingest(tables.payer_files(spark, base_dir), now=DEFAULT_NOW)
-    store.wh.write(store.TASK_RUNS, runs)
-    store.wh.write(store.TASK_RANGES, tables.task_ranges(spark, base_dir))
+    store.wh.write(store.TASK_RUNS, runs, partition_by=store.PARTITIONS[store.TASK_RUNS])
+    store.wh.write(store.TASK_RANGES, tables.task_ranges(spark, base_dir),
+                   partition_by=store.PARTITIONS[store.TASK_RANGES])
     store.delete_file(data_file)
-    return store.wh.table(store.TASK_RUNS)
+    return store.table(store.TASK_RUNS)
 
 
 # -- document track ------------------------------------------------------------

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 import math
 import time
+from urllib.parse import unquote
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,15 +76,21 @@ class Warehouse:
         return {"name": name, "location": location, "df": df, "partition_by": tuple(partition_by)}
 
     def publish(self, staged: Sequence[dict]) -> None:
-        """Point each table at its staged version, after all were written."""
+        """Point each table (or its replaced partitions) at its staged
+        version, after all were written."""
         for item in staged:
-            self._point(item["name"], item["location"], item["df"], item["partition_by"])
+            if "dirs" in item and self.exists(item["name"]):
+                self._swap_partitions(item)
+            else:
+                self._point(item["name"], item["location"], item["df"], item["partition_by"])
 
     def _point(self, name: str, location: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         qualified = self.qualified(name)
         if self.exists(name):
             current = self.table(name)
-            if current.schema == self._table_schema(df, partition_by):
+            # A partitioned table keeps each partition's own location, so a
+            # whole-table write re-creates the entry instead of moving its root.
+            if not partition_by and current.schema == self._table_schema(df, partition_by):
                 self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
                 if partition_by:
                     self.spark.catalog.recoverPartitions(f"{self.database}.{name}")
@@ -106,6 +113,76 @@ class Warehouse:
         from pyspark.sql.types import StructType
         return StructType(data + parts)
 
+    # -- partition-level replacement -----------------------------------------
+    @staticmethod
+    def _literal(value) -> str:
+        return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    def _spec(self, spec: dict) -> str:
+        return ", ".join(f"`{k}` = {self._literal(v)}" for k, v in spec.items())
+
+    def partitions(self, name: str, prefix: dict | None = None) -> list[dict]:
+        """Partition specs of ``name``, optionally only those under ``prefix``."""
+        where = f" PARTITION ({self._spec(prefix)})" if prefix else ""
+        found = []
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}{where}").collect():
+            found.append(dict(tuple(unquote(x) for x in part.split("=", 1))
+                              for part in row[0].split("/")))
+        return found
+
+    def stage_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str],
+                         cleared: Sequence[str]) -> dict:
+        """Write the new partitions of ``name`` to a fresh version folder.
+
+        ``cleared`` lists values of the first partition column (for example
+        file names) whose partitions the new rows replace; the swap happens in
+        ``publish``.  Only the rows of those values are written, never the
+        rest of the table."""
+        location = self._new_location(name)
+        df.write.mode("errorifexists").format("parquet").partitionBy(*partition_by).save(location)
+        written = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                   .option("pathGlobFilter", "*.parquet").load(location)
+                   .select(F.regexp_extract(F.col("path"), r"^(.*)/[^/]+$", 1).alias("dir"))
+                   .distinct().collect())
+        dirs = []
+        for row in written:
+            tail = row["dir"].split("/")[-len(partition_by):]
+            spec = dict(tuple(unquote(x) for x in part.split("=", 1)) for part in tail)
+            dirs.append((spec, row["dir"]))
+        return {"name": name, "location": location, "df": df, "partition_by": tuple(partition_by),
+                "cleared": list(cleared), "dirs": dirs}
+
+    def _swap_partitions(self, item: dict) -> None:
+        name, first = item["name"], item["partition_by"][0]
+        qualified = self.qualified(name)
+        new_specs = {tuple(spec[k] for k in item["partition_by"]): (spec, path)
+                     for spec, path in item["dirs"]}
+        for value in item["cleared"]:
+            for old in self.partitions(name, {first: value}):
+                key = tuple(old[k] for k in item["partition_by"])
+                if key not in new_specs:
+                    self.spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS PARTITION ({self._spec(old)})")
+        existing = set()
+        for value in {spec[first] for spec, _ in item["dirs"]}:
+            existing.update(tuple(p[k] for k in item["partition_by"])
+                            for p in self.partitions(name, {first: value}))
+        for key, (spec, path) in new_specs.items():
+            if key in existing:
+                self.spark.sql(f"ALTER TABLE {qualified} PARTITION ({self._spec(spec)}) "
+                               f"SET LOCATION {self._literal(path)}")
+            else:
+                self.spark.sql(f"ALTER TABLE {qualified} ADD PARTITION ({self._spec(spec)}) "
+                               f"LOCATION {self._literal(path)}")
+        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+
+    def drop_partitions(self, name: str, prefix: dict) -> None:
+        """Remove every partition under ``prefix`` (the files stay on disk in
+        their version folder; readers no longer see them)."""
+        for spec in self.partitions(name, prefix):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION "
+                           f"({self._spec(spec)})")
+        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+
     # -- whole-table operations ---------------------------------------------
     def clone(self, source: str, target: str) -> DataFrame:
         """An independent copy of ``source`` under ``target``: later writes to

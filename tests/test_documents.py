@@ -190,3 +190,23 @@ def test_object_without_segments_is_ingested_with_zero_counts(spark, tmp_path):
     assert refs == [("12.5", 0)]
     parts = document_track.document_parts(uploads(spark, [("e.json", T0, empty)]), latest_only=False)
     assert rows(docs.invalid_uploads(parts).select("reason")) == [("missing_in_network",)]
+
+
+def test_reingest_swaps_only_that_files_partitions(spark, tmp_path):
+    wh = Warehouse(spark, root=str(tmp_path / "wh"), database="swap_test")
+    store = DocumentStore(wh)
+    store.ingest(uploads(spark, [("a.json", T0, DOC.encode()), ("b.json", T0, DOC.encode())]), now=T0)
+
+    def paths(name):
+        df = wh.table(name).select("data_file", F.col("_metadata.file_path").alias("p"))
+        return {f: sorted(r["p"] for r in df.where(F.col("data_file") == f).collect())
+                for f in ("a.json", "b.json")}
+
+    before = paths(DocumentStore.CHUNKS)
+    store.ingest(uploads(spark, [("a.json", T0 + dt.timedelta(days=1), DOC.encode())]), now=T0)
+    after = paths(DocumentStore.CHUNKS)
+    assert after["b.json"] == before["b.json"]
+    assert set(after["a.json"]).isdisjoint(before["a.json"]) and after["a.json"]
+    store.delete_file("a.json")
+    assert wh.table(DocumentStore.CHUNKS).where(F.col("data_file") == "a.json").count() == 0
+    assert wh.table(DocumentStore.CHUNKS).where(F.col("data_file") == "b.json").count() == 3
