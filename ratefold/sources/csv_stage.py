@@ -9,12 +9,19 @@ quarantine column, or fail the read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import sys
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratefold.schemas import PROVIDER_LANDING_SCHEMA, RATE_LANDING_SCHEMA
 
+# The record numbering runs in Python workers; ship this module's code with
+# the task so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CORRUPT = "_corrupt_record"
 # A null marker no export contains, so only a bare empty field reads as NULL.
 _NULL_MARKER = "\u0000"
@@ -45,29 +52,74 @@ def relative_path(file_path: Column, stage: str) -> Column:
     return F.substring(file_path, F.instr(file_path, root) + len(root), 1 << 30)
 
 
+def _numbered_batches(columns: list[str]):
+    """Arrow function numbering records within each file, in read order.
+
+    A record equal in every column to the record before it in the same file
+    is the same line read again and keeps its number.  State (the last file,
+    its last record and number) is carried across batches of a partition."""
+
+    def number(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        last_file, last_row, counter = None, None, 0
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            files = batch.column("_file")
+            values = [batch.column(c) for c in columns]
+            same = np.zeros(n, dtype=bool)
+            if n > 1:
+                eq = np.ones(n - 1, dtype=bool)
+                for col in values + [files]:
+                    a, b = col.slice(1), col.slice(0, n - 1)
+                    both_null = pc.and_(pc.is_null(a), pc.is_null(b))
+                    equal = pc.fill_null(pc.equal(a, b), False)
+                    eq &= pc.or_(both_null, equal).to_numpy(zero_copy_only=False)
+                same[1:] = eq
+            first = tuple(v[0].as_py() for v in values)
+            file_list = files.to_pylist()
+            same[0] = file_list[0] == last_file and first == last_row
+            new_file = np.ones(n, dtype=bool)
+            if n > 1:
+                new_file[1:] = pc.fill_null(pc.not_equal(files.slice(1), files.slice(0, n - 1)),
+                                            True).to_numpy(zero_copy_only=False)
+            new_file[0] = file_list[0] != last_file
+            # Running count of new lines, restarted at every file start; rows
+            # before the first start continue the previous batch's file.
+            running = np.cumsum((~same).astype(np.int64))
+            start = np.maximum.accumulate(np.where(new_file, np.arange(n), -1))
+            before_start = running[np.clip(start - 1, 0, n - 1)]
+            base = np.where(start > 0, before_start, 0)
+            line_no = np.where(start >= 0, running - base, running + counter)
+            counter = int(line_no[-1])
+            last_file = file_list[-1]
+            last_row = tuple(v[n - 1].as_py() for v in values)
+            yield batch.append_column("line_no", pa.array(line_no, type=pa.int64()))
+
+    return number
+
+
 def read_landing_csv(spark: SparkSession, stage: str, schema: T.StructType = RATE_LANDING_SCHEMA,
                      pattern: str = RATE_FILES, failfast: bool = False) -> DataFrame:
     """Every record of the matching CSV files under ``stage``, numbered.
 
     Returns ``source_file`` (relative to the stage), ``line_no`` and the
     declared columns, plus ``_corrupt_record`` (NULL for good lines) unless
-    ``failfast``.  A file is read by one task in order (multi-line records
-    make it unsplittable), so record order is the file order.  The export
-    carries no line numbers: records are numbered 1, 2, ... and a record
-    identical to the one before it counts as the same line read again, as
-    when a file is appended twice."""
+    ``failfast``.  Multi-line records make a file unsplittable, so each file
+    is read by one task, whole and in order; records are numbered as they
+    stream through that task, with no shuffle or sort.  The export carries no
+    line numbers: records are numbered 1, 2, ... and a record identical to
+    the one before it counts as the same line read again, as when a file is
+    appended twice."""
     raw = (_reader(spark, schema, failfast).csv(f"{stage.rstrip('/')}/{pattern}")
-           .withColumn("_file", F.col("_metadata.file_path"))
-           .withColumn("_pos", F.monotonically_increasing_id()))
-    order = Window.partitionBy("_file").orderBy("_pos")
-    compared = [c for c in schema.fieldNames()] + ([] if failfast else [CORRUPT])
-    same = F.lit(True)
-    for c in compared:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(order))
-    first = F.row_number().over(order) == 1
-    step = F.when(first | ~same, F.lit(1)).otherwise(F.lit(0))
-    numbered = raw.withColumn("line_no", F.sum(step).over(order.rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)).cast("bigint"))
+           .withColumn("_file", F.col("_metadata.file_path")))
+    compared = list(schema.fieldNames()) + ([] if failfast else [CORRUPT])
+    out_schema = T.StructType(list(raw.schema.fields) + [T.StructField("line_no", T.LongType())])
+    numbered = raw.mapInArrow(_numbered_batches(compared), out_schema)
     cols = ["source_file", "line_no", *schema.fieldNames()] + ([] if failfast else [CORRUPT])
     return numbered.withColumn("source_file", relative_path(F.col("_file"), stage)).select(*cols)
 

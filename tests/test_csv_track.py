@@ -133,3 +133,38 @@ def test_labels_by_prefix_whatever_the_order(spark):
         ("orchard_mutual/rates/b.csv", 1, "HEALTH_INSURANCE_PAYER", " "),
         ("orchard_mutual/rates/b.csv", 2, None, "ORCHARD_MUTUAL"),
         ("other/rates/c.csv", 1, "", "")]
+
+
+def test_record_numbering_is_independent_of_batch_cuts():
+    import random
+
+    import pyarrow as pa
+
+    from ratefold.sources.csv_stage import _numbered_batches
+
+    rnd = random.Random(1)
+    lines = []
+    for f in ["a", "b", "c"]:
+        for _ in range(rnd.randint(1, 40)):
+            v = rnd.choice(["x", "y", None, "z"])
+            lines.append((f, v))
+            if rnd.random() < 0.3:
+                lines.append((f, v))
+
+    expected, prev, n = [], None, 0
+    for row in lines:
+        if prev is None or row[0] != prev[0]:
+            n = 0
+        if row != prev:
+            n += 1
+        expected.append(n)
+        prev = row
+
+    for _ in range(100):
+        cuts = sorted(rnd.sample(range(1, len(lines)), rnd.randint(0, 6)))
+        pieces = [lines[i:j] for i, j in zip([0] + cuts, cuts + [len(lines)])]
+        batches = [pa.RecordBatch.from_arrays(
+            [pa.array([r[0] for r in p], pa.string()), pa.array([r[1] for r in p], pa.string())],
+            names=["_file", "v"]) for p in pieces]
+        got = [x for b in _numbered_batches(["v"])(iter(batches)) for x in b.column("line_no").to_pylist()]
+        assert got == expected
