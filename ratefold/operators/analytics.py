@@ -128,17 +128,14 @@ def current_rates(rates: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def rate_distribution_by_code(rates: DataFrame) -> DataFrame:
-    """Exact spread per billing code and payer: count, min, max, mean and median."""
+    """Exact spread per billing code and payer: count, min, max, mean and
+    median, all from one count of rows per (code, payer, rate)."""
     keys = ["billing_code", "reporting_entity_name"]
-    basic = (rates.where(F.col("negotiated_rate").isNotNull()).groupBy(*keys)
-             .agg(F.count("negotiated_rate").alias("rate_count"),
-                  F.min("negotiated_rate").alias("min_rate"),
-                  F.max("negotiated_rate").alias("max_rate"),
-                  exact_mean(F.col("negotiated_rate")).alias("mean_rate")))
-    median = exact_quantiles(rates, keys, "negotiated_rate", {"median_rate": 0.5})
-    return (basic.join(median.drop("n"), [basic[k].eqNullSafe(median[k]) for k in keys])
-            .select(*[basic[k] for k in keys], "rate_count", "min_rate", "max_rate", "mean_rate",
-                    "median_rate"))
+    q = exact_quantiles(rates, keys, "negotiated_rate", {"median_rate": 0.5}, with_summary=True)
+    return q.select(
+        *keys, F.col("n").cast("bigint").alias("rate_count"),
+        F.col("min").alias("min_rate"), F.col("max").alias("max_rate"),
+        (F.col("sum").cast("double") / F.col("n").cast("double")).alias("mean_rate"), "median_rate")
 
 
 def approx_rate_percentiles_by_code(rates: DataFrame, relative_rank_error: float = 0.001) -> DataFrame:

@@ -19,13 +19,14 @@ def _covers(k):
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: dict[str, float]) -> DataFrame:
+                    probs: dict[str, float], with_summary: bool = False) -> DataFrame:
     """Quantiles by linear interpolation between closest ranks.
 
     For each group with n non-NULL values, quantile p is read at 0-based
     position p*(n-1) of the ascending order, interpolating between the two
     neighbouring values.  Returns the group columns, ``n`` and one double
-    column per entry of ``probs``.
+    column per entry of ``probs``; with ``with_summary`` also ``min``,
+    ``max`` and the exact ``sum``, from the same counted values.
     """
     groups = list(group_cols)
     counted = (df.where(F.col(value_col).isNotNull())
@@ -38,6 +39,9 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
               .withColumn("_start", F.col("_end") - F.col("_c")))
     value = F.col(value_col).cast("double")
     aggs = [F.first("_n").alias("n")]
+    if with_summary:
+        aggs += [F.min(value_col).alias("min"), F.max(value_col).alias("max"),
+                 F.sum(F.col(value_col) * F.col("_c")).alias("sum")]
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("_n") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
@@ -48,4 +52,5 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     for name in probs:
         lo_v, hi_v, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
         out = out.withColumn(name, lo_v + frac * (hi_v - lo_v))
-    return out.select(*groups, "n", *probs.keys())
+    summary = ["min", "max", "sum"] if with_summary else []
+    return out.select(*groups, "n", *summary, *probs.keys())
