@@ -2,7 +2,12 @@
 
 from ratefold.functions.decimals import exact_mean, text_as_decimal
 from ratefold.functions.ids import canonical_id
-from ratefold.functions.jsontext import is_json_array_or_scalar, json_elements_as_text, json_value
+from ratefold.functions.jsontext import (
+    is_json_array_or_scalar,
+    json_elements_as_text,
+    json_value,
+    parse_whole_json,
+)
 from ratefold.functions.text import (
     basename_before_first_dot,
     cleansed_basename,
@@ -23,6 +28,7 @@ __all__ = [
     "json_elements_as_text",
     "json_value",
     "minutes_between",
+    "parse_whole_json",
     "split_part",
     "text_as_decimal",
 ]

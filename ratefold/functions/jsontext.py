@@ -43,10 +43,25 @@ def json_value(text: Column) -> Column:
     return F.try_parse_json(F.trim(text))
 
 
+def parse_whole_json(t: Column) -> Column:
+    """Variant of the trimmed text, NULL unless the text is one JSON value.
+
+    The variant parser stops after the first value and ignores what follows
+    (it reads '[1]x' as [1]); the text must also end where a value of the
+    parsed kind ends."""
+    v = F.try_parse_json(t)
+    kind = F.schema_of_variant(v)
+    closes = (F.when(kind.startswith("ARRAY"), t.endswith("]"))
+              .when(kind.startswith("OBJECT"), t.endswith("}"))
+              .when(kind == "STRING", t.endswith('"'))
+              .otherwise(t.rlike(r"[0-9a-z]$")))
+    return F.when(closes, v)
+
+
 def is_json_array_or_scalar(text: Column) -> Column:
     """True when the trimmed text is a JSON array or a JSON scalar (not an object)."""
     t = F.trim(text)
-    v = F.try_parse_json(t)
+    v = parse_whole_json(t)
     parsed = v.isNotNull() & ~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     plain, _ = _plain_array_tokens(t)
     return F.when(plain | t.rlike(PLAIN_SCALAR), F.lit(True)).otherwise(parsed)
@@ -75,7 +90,7 @@ def json_elements_as_text(text: Column) -> Column:
         .otherwise(x))
     plain_scalar = F.array(F.when(t.startswith('"'), F.substring(t, F.lit(2), F.length(t) - 2))
                            .otherwise(t))
-    v = F.try_parse_json(t)
+    v = parse_whole_json(t)
     kind = F.schema_of_variant(v)
     parsed = F.try_variant_get(v, "$", "array<variant>")
     tokens = F.regexp_extract_all(t, F.lit(_TOKEN), 0)

@@ -12,12 +12,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratefold.functions import minutes_between
+from ratefold.functions import minutes_between, parse_whole_json
 
 
 def status_object(status: Column) -> Column:
-    """The status parsed as a variant when it is a JSON object, else NULL."""
-    v = F.try_parse_json(status)
+    """The status parsed as a variant when it is one JSON object, else NULL."""
+    v = parse_whole_json(F.trim(status))
     return F.when(F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)), v)
 
 
