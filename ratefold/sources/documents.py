@@ -16,8 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 import gzip
+import io
 import json
-import re
 import sys
 import zlib
 
@@ -68,7 +68,10 @@ _ARROW_SCHEMA = pa.schema([
     ("n_bundled", pa.int64()), ("n_covered", pa.int64()), ("n_prices", pa.int64()),
 ])
 
-_WS = re.compile(r"[ \t\n\r]*")
+_WHITESPACE = " \t\n\r"
+# Characters decoded per read; the consumed prefix is dropped on each read,
+# so a walk holds about one array element plus one read.
+_READ_SIZE = 1 << 20
 
 
 class DocumentError(ValueError):
@@ -77,177 +80,223 @@ class DocumentError(ValueError):
         self.reason = reason
 
 
-def _skip(s: str, i: int) -> int:
-    return _WS.match(s, i).end()
+class _Text:
+    """A moving window over a text stream, read as the walk advances."""
 
+    def __init__(self, stream):
+        self.stream = stream
+        self.buf = ""
+        self.pos = 0
+        self.eof = False
+        self.raw = json.JSONDecoder().raw_decode
 
-def _members(raw, s: str, i: int):
-    """Walk the object starting at ``s[i] == '{'``.
-
-    Yields ``(key, value_start)``; the consumer sends back where the value
-    ends.  Structure errors raise ``ValueError``."""
-    i = _skip(s, i + 1)
-    if s.startswith("}", i):
-        return i + 1
-    while True:
-        if not s.startswith('"', i):
-            raise ValueError("expected key")
-        key, i = raw(s, i)
-        i = _skip(s, i)
-        if not s.startswith(":", i):
-            raise ValueError("expected colon")
-        i = _skip(s, i + 1)
-        i = yield key, i
-        i = _skip(s, i)
-        if s.startswith(",", i):
-            i = _skip(s, i + 1)
-            continue
-        if s.startswith("}", i):
-            return i + 1
-        raise ValueError("expected , or }")
-
-
-def _walk_object(raw, s: str, i: int, handle):
-    """Drive ``_members``; ``handle(key, start)`` returns the value's end."""
-    gen = _members(raw, s, i)
-    try:
-        key, start = next(gen)
+    def fill(self) -> bool:
+        if self.eof:
+            return False
+        try:
+            chunk = self.stream.read(_READ_SIZE)
+        except UnicodeDecodeError as err:
+            raise DocumentError(INVALID_JSON) from err
+        except (OSError, EOFError, zlib.error) as err:
+            raise DocumentError(UNREADABLE) from err
+        if not chunk:
+            self.eof = True
+            return False
+        self.buf = self.buf[self.pos:] + chunk
+        self.pos = 0
+        return True
+
+    def peek(self) -> str:
+        """The next character that is not blank, '' at the end."""
         while True:
-            key, start = gen.send(handle(key, start))
-    except StopIteration as stop:
-        return stop.value
-
-
-def _value_end(raw, s: str, i: int) -> int:
-    return raw(s, i)[1]
-
-
-def _elements(raw, s: str, i: int, on_element) -> int:
-    """Call ``on_element(index, start, end, value)`` for each element of the
-    array at ``s[i] == '['``; return the index after ``]``."""
-    i = _skip(s, i + 1)
-    if s.startswith("]", i):
-        return i + 1
+            n, i = len(self.buf), self.pos
+            while i < n and self.buf[i] in _WHITESPACE:
+                i += 1
+            self.pos = i
+            if i < n:
+                return self.buf[i]
+            if not self.fill():
+                return ""
+
+    def expect(self, char: str) -> None:
+        if self.peek() != char:
+            raise ValueError(f"expected {char!r}")
+        self.pos += 1
+
+    def value(self):
+        """Decode the value at the cursor; return it with its text as written."""
+        self.peek()
+        while True:
+            try:
+                value, end = self.raw(self.buf, self.pos)
+                # A number at the end of the window may go on in the next read.
+                if end < len(self.buf) or self.eof:
+                    text = self.buf[self.pos:end]
+                    self.pos = end
+                    return value, text
+            except ValueError:
+                if self.eof:
+                    raise
+            self.fill()
+
+
+def _array(t: _Text, handle):
+    """Walk the array at the cursor; ``handle(index)`` consumes each element.
+    Returns the element count."""
+    t.expect("[")
+    if t.peek() == "]":
+        t.pos += 1
+        return 0
     n = 0
     while True:
-        value, end = raw(s, i)
-        on_element(n, i, end, value)
+        yield from handle(n)
         n += 1
-        i = _skip(s, end)
-        if s.startswith(",", i):
-            i = _skip(s, i + 1)
+        c = t.peek()
+        t.pos += 1
+        if c == ",":
             continue
-        if s.startswith("]", i):
-            return i + 1
+        if c == "]":
+            return n
         raise ValueError("expected , or ]")
 
 
-def _object_text(pairs: list[tuple[str, str]]) -> str:
-    return "{" + ",".join(json.dumps(k) + ":" + v for k, v in pairs) + "}"
+def _object(t: _Text, handle):
+    """Walk the object at the cursor; ``handle(key)`` consumes each value."""
+    t.expect("{")
+    if t.peek() == "}":
+        t.pos += 1
+        return
+    while True:
+        if t.peek() != '"':
+            raise ValueError("expected a key")
+        key, _ = t.value()
+        t.expect(":")
+        yield from handle(key)
+        c = t.peek()
+        t.pos += 1
+        if c == ",":
+            continue
+        if c == "}":
+            return
+        raise ValueError("expected , or }")
 
 
-def decode_upload(name: str, content: bytes) -> str:
-    """The upload as text: gunzipped when the name ends in .gz."""
-    if name.endswith(".gz"):
-        try:
-            content = gzip.decompress(content)
-        except (OSError, EOFError, zlib.error) as err:
-            raise DocumentError(UNREADABLE) from err
-    try:
-        return content.decode("utf-8")
-    except UnicodeDecodeError as err:
-        raise DocumentError(INVALID_JSON) from err
+def _object_text(pairs: list[tuple[str, str]]) -> str:
+    return "{" + ",".join(json.dumps(k) + ":" + v for k, v in pairs) + "}"
 
 
-def split_document(text: str) -> tuple[dict, list[dict]]:
-    """Split one document; returns the file row's fields and the part rows.
-
-    Raises ``DocumentError`` when the upload is not one JSON object; an
-    object without an ``in_network`` array is split (it has no segments) and
-    its file row carries the note ``missing_in_network``."""
-    raw = json.JSONDecoder().raw_decode
-    start = _skip(text, 0)
-    if not text.startswith("{", start):
+def _reference_rows(t: _Text, seq: int):
+    _, text = t.value()
+    yield {"part": "provider_reference", "seq_no": seq, "text": text}
+
+
+def _segment_rows(t: _Text, seq: int):
+    """Item rows of one segment's arrays, then the segment row."""
+    if t.peek() != "{":
+        _, text = t.value()
+        yield {"part": "segment", "seq_no": seq, "text": text, "n_rates": 0, "n_bundled": 0,
+               "n_covered": 0, "n_prices": 0}
+        return
+    info: list[tuple[str, str]] = []
+    counts = {name: 0 for name in SEGMENT_ARRAYS}
+    prices = 0
+
+    def items(key: str, k: int):
+        nonlocal prices
+        item, text = t.value()
+        if key == "negotiated_rates" and isinstance(item, dict):
+            found = item.get("negotiated_prices")
+            prices += len(found) if isinstance(found, list) else 0
+        yield {"part": "item", "seq_no": seq, "array_name": key, "item_no": k, "text": text}
+
+    def member(key: str):
+        if key in SEGMENT_ARRAYS and t.peek() == "[":
+            counts[key] = yield from _array(t, lambda k: items(key, k))
+            return
+        _, text = t.value()
+        if key not in SEGMENT_ARRAYS:
+            info.append((key, text))
+
+    yield from _object(t, member)
+    yield {"part": "segment", "seq_no": seq, "text": _object_text(info),
+           "n_rates": counts["negotiated_rates"], "n_bundled": counts["bundled_codes"],
+           "n_covered": counts["covered_services"], "n_prices": prices}
+
+
+def _document_rows(t: _Text):
+    """Part rows of one document as it is read, then its ``file`` row.
+
+    Raises ``DocumentError`` when the text is not one JSON object; an object
+    without an ``in_network`` array is walked (it has no segments) and its
+    file row carries the note ``missing_in_network``."""
+    first = t.peek()
+    if first != "{":
+        if first == "":
+            raise DocumentError(INVALID_JSON)
         try:
-            end = _value_end(raw, text, start)
+            t.value()
+            if t.peek() != "":
+                raise ValueError("more than one value")
+        except DocumentError:
+            raise
         except ValueError as err:
             raise DocumentError(INVALID_JSON) from err
-        if _skip(text, end) != len(text):
-            raise DocumentError(INVALID_JSON)
         raise DocumentError(NOT_OBJECT)
 
     header: list[tuple[str, str]] = []
-    parts: list[dict] = []
-    state = {"segments": 0, "references": 0, "has_in_network": False}
-
-    def on_segment(seq: int, s0: int, s1: int, value) -> None:
-        info: list[tuple[str, str]] = []
-        counts = {name: 0 for name in SEGMENT_ARRAYS}
-        prices = 0
-
-        def on_member(key: str, v0: int) -> int:
-            nonlocal prices
-            if key in SEGMENT_ARRAYS and text.startswith("[", v0):
-                counts[key] = 0
-
-                def on_item(k: int, e0: int, e1: int, item) -> None:
-                    nonlocal prices
-                    parts.append({"part": "item", "seq_no": seq, "array_name": key, "item_no": k,
-                                  "text": text[e0:e1]})
-                    counts[key] += 1
-                    if key == "negotiated_rates" and isinstance(item, dict):
-                        found = item.get("negotiated_prices")
-                        prices += len(found) if isinstance(found, list) else 0
-                return _elements(raw, text, v0, on_item)
-            end = _value_end(raw, text, v0)
-            if key not in SEGMENT_ARRAYS:
-                info.append((key, text[v0:end]))
-            return end
-
-        if text.startswith("{", s0):
-            _walk_object(raw, text, s0, on_member)
-            seg_text = _object_text(info)
+    state = {"segments": 0, "references": 0, "in_network": False}
+
+    def top(key: str):
+        if key == IN_NETWORK and t.peek() == "[":
+            state["in_network"] = True
+            state["segments"] = yield from _array(t, lambda i: _segment_rows(t, i))
+        elif key == PROVIDER_REFERENCES and t.peek() == "[":
+            state["references"] = yield from _array(t, lambda i: _reference_rows(t, i))
         else:
-            seg_text = text[s0:s1]
-        parts.append({"part": "segment", "seq_no": seq, "text": seg_text,
-                      "n_rates": counts["negotiated_rates"], "n_bundled": counts["bundled_codes"],
-                      "n_covered": counts["covered_services"], "n_prices": prices})
-        state["segments"] += 1
-
-    def on_reference(k: int, e0: int, e1: int, value) -> None:
-        parts.append({"part": "provider_reference", "seq_no": k, "text": text[e0:e1]})
-        state["references"] += 1
-
-    def on_top(key: str, v0: int) -> int:
-        if key == IN_NETWORK and text.startswith("[", v0):
-            state["has_in_network"] = True
-            return _elements(raw, text, v0, on_segment)
-        if key == PROVIDER_REFERENCES and text.startswith("[", v0):
-            return _elements(raw, text, v0, on_reference)
-        end = _value_end(raw, text, v0)
-        if key not in (IN_NETWORK, PROVIDER_REFERENCES):
-            header.append((key, text[v0:end]))
-        return end
+            _, text = t.value()
+            if key not in (IN_NETWORK, PROVIDER_REFERENCES):
+                header.append((key, text))
 
     try:
-        end = _walk_object(raw, text, start, on_top)
-    except (ValueError, IndexError) as err:
+        yield from _object(t, top)
+        if t.peek() != "":
+            raise ValueError("content after the document")
+    except DocumentError:
+        raise
+    except ValueError as err:
         raise DocumentError(INVALID_JSON) from err
-    if _skip(text, end) != len(text):
-        raise DocumentError(INVALID_JSON)
-    file_row = {"part": "file", "text": _object_text(header),
-                "n_segments": state["segments"], "n_references": state["references"],
-                "note": None if state["has_in_network"] else MISSING_IN_NETWORK}
-    return file_row, parts
+    yield {"part": "file", "text": _object_text(header), "n_segments": state["segments"],
+           "n_references": state["references"],
+           "note": None if state["in_network"] else MISSING_IN_NETWORK}
+
+
+def _open_text(name: str, content: bytes):
+    """The upload as a UTF-8 text stream, gunzipped when the name ends in .gz."""
+    stream = io.BytesIO(content)
+    if name.endswith(".gz"):
+        stream = gzip.GzipFile(fileobj=stream, mode="rb")
+    return io.TextIOWrapper(stream, encoding="utf-8", errors="strict", newline="")
+
+
+def split_document(text: str) -> tuple[dict, list[dict]]:
+    """Split one document held as text; returns the file row and the parts."""
+    rows = list(_document_rows(_Text(io.StringIO(text, newline=""))))
+    return rows[-1], rows[:-1]
 
 
-def _rows_for_upload(name: str, received_at, content: bytes) -> list[dict]:
+def _rows_for_upload(name: str, received_at, content: bytes):
+    """Rows of one upload.  A first pass only validates, streaming; the second
+    emits rows as they are read, so an invalid upload yields no part rows and
+    no pass ever holds the decoded document."""
     base = {"data_file": name, "received_at": received_at}
     try:
-        file_row, parts = split_document(decode_upload(name, content))
+        for _ in _document_rows(_Text(_open_text(name, content))):
+            pass
     except DocumentError as err:
-        return [{**base, "part": "file", "problem": err.reason}]
-    return [{**base, **file_row}] + [{**base, **p} for p in parts]
+        yield {**base, "part": "file", "problem": err.reason}
+        return
+    for row in _document_rows(_Text(_open_text(name, content))):
+        yield {**base, **row}
 
 
 def _to_batch(rows: list[dict]) -> pa.RecordBatch:
@@ -262,10 +311,11 @@ def _split_batches(batches: Iterator[pa.RecordBatch], rows_per_batch: int = 4096
         times = batch.column("received_at").to_pylist()
         contents = batch.column("content")
         for i, name in enumerate(names):
-            pending.extend(_rows_for_upload(name, times[i], contents[i].as_py()))
-            while len(pending) >= rows_per_batch:
-                yield _to_batch(pending[:rows_per_batch])
-                pending = pending[rows_per_batch:]
+            for row in _rows_for_upload(name, times[i], contents[i].as_py()):
+                pending.append(row)
+                if len(pending) >= rows_per_batch:
+                    yield _to_batch(pending)
+                    pending = []
     if pending:
         yield _to_batch(pending)
 
