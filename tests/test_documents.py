@@ -210,3 +210,18 @@ def test_reingest_swaps_only_that_files_partitions(spark, tmp_path):
     store.delete_file("a.json")
     assert wh.table(DocumentStore.CHUNKS).where(F.col("data_file") == "a.json").count() == 0
     assert wh.table(DocumentStore.CHUNKS).where(F.col("data_file") == "b.json").count() == 3
+
+
+def test_five_level_chunk_layout_round_trip(spark, parts, tmp_path):
+    from ratefold.sources.chunk_layout import scan_chunks, write_chunks
+
+    chunks = docs.chunk_segments(parts, chunk_size=1)
+    root = str(tmp_path / "raw_parsed")
+    write_chunks(chunks, root)
+    back = scan_chunks(spark, root)
+    assert back.columns[:5] == ["p_data_fl", "p_billing_code", "p_billing_code_type_and_version",
+                                "p_negotiation_arrangement", "p_segment_type"]
+    got = rows(back.select("p_billing_code", "p_segment_type", "SEQ_NO", "CHUNK_NO", "records"))
+    want = rows(chunks.select("billing_code", "segment_type", "seq_no", "chunk_no", "records"))
+    assert got == want
+    assert ("0470",) in rows(back.select("p_billing_code"))
