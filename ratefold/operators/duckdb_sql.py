@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what the CSV-track and monitoring jobs
+"""DuckDB SQL stating what the CSV-track and monitoring jobs
 return, over the source tables registered as views under their own names.
 
 The statements are written independently of the Spark jobs and serve as

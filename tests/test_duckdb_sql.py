@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against its DuckDB SQL, run over the same tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from ratefold.operators import reference_sql as ref
+from ratefold.operators import duckdb_sql as ref
 from ratefold.plans import jobs
 
 TABLES = ("rate_lines", "group_lines", "payer_files", "task_runs", "task_ranges")
@@ -74,7 +74,7 @@ def _bag(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-@pytest.fixture(scope="module", params=os.environ.get("REFERENCE_SQL_SETS", "sf0.001,odd").split(","))
+@pytest.fixture(scope="module", params=os.environ.get("DUCKDB_SQL_SETS", "sf0.001,odd").split(","))
 def folder(request, data_dir):
     return os.path.join(data_dir, request.param)
 
@@ -88,7 +88,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, duck, name):
+def test_job_matches_duckdb_sql(spark, folder, duck, name):
     got = getattr(jobs, name)(spark, folder)
     want = duck.execute(CASES[name])
     want_cols = [d[0] for d in want.description]
