@@ -29,8 +29,10 @@ def _union_find(pairs):
 def test_networks_match_union_find(spark):
     rnd = random.Random(5)
     # A chain long enough to need several rounds, plus random memberships.
-    data = [(f"g{i}", f"{i:03d}") for i in range(12)] + [(f"g{i + 1}", f"{i:03d}") for i in range(11)]
+    data = [(f"g{i}", f"{i:03d}") for i in range(40)] + [(f"g{i + 1}", f"{i:03d}") for i in range(39)]
     data += [(rnd.choice(["h1", "h2", "h3", None]), f"{rnd.randint(100, 140)}") for _ in range(60)]
+    # A chain numbered against its order, so labels must travel its whole length.
+    data += [(f"k{i}", f"9{99 - i:02d}") for i in range(30)] + [(f"k{i + 1}", f"9{99 - i:02d}") for i in range(29)]
     df = spark.createDataFrame([(n, g, "ein", "t") for g, n in data],
                                "npi string, provider_group_id string, tin_type string, tin_value string")
     got = {r["npi"]: (r["network_id"], r["network_size"]) for r in provider_networks(df).collect()}
