@@ -31,17 +31,20 @@ RATE_FILES = "*/rates/*.csv"
 PROVIDER_FILES = "*/providers/*.csv"
 
 
-def _reader(spark: SparkSession, schema: T.StructType, failfast: bool):
-    full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    options = {
+def _options(failfast: bool) -> dict:
+    return {
         "header": "false", "multiLine": "true", "escape": '"', "quote": '"',
         "nullValue": _NULL_MARKER, "emptyValue": "", "encoding": "UTF-8",
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
         "mode": "FAILFAST" if failfast else "PERMISSIVE",
     }
+
+
+def _reader(spark: SparkSession, schema: T.StructType, failfast: bool):
     if failfast:
-        return spark.read.schema(schema).options(**options)
-    return spark.read.schema(full).options(columnNameOfCorruptRecord=CORRUPT, **options)
+        return spark.read.schema(schema).options(**_options(True))
+    full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+    return spark.read.schema(full).options(columnNameOfCorruptRecord=CORRUPT, **_options(False))
 
 
 def relative_path(file_path: Column, stage: str) -> Column:
@@ -103,6 +106,18 @@ def _numbered_batches(columns: list[str]):
     return number
 
 
+def number_records(raw: DataFrame, schema: T.StructType, stage: str,
+                   failfast: bool = False) -> DataFrame:
+    """Number the records of a CSV read (batch or streaming) and put the
+    file path relative to the stage; see ``read_landing_csv``."""
+    raw = raw.withColumn("_file", F.col("_metadata.file_path"))
+    compared = list(schema.fieldNames()) + ([] if failfast else [CORRUPT])
+    out_schema = T.StructType(list(raw.schema.fields) + [T.StructField("line_no", T.LongType())])
+    numbered = raw.mapInArrow(_numbered_batches(compared), out_schema)
+    cols = ["source_file", "line_no", *schema.fieldNames()] + ([] if failfast else [CORRUPT])
+    return numbered.withColumn("source_file", relative_path(F.col("_file"), stage)).select(*cols)
+
+
 def read_landing_csv(spark: SparkSession, stage: str, schema: T.StructType = RATE_LANDING_SCHEMA,
                      pattern: str = RATE_FILES, failfast: bool = False) -> DataFrame:
     """Every record of the matching CSV files under ``stage``, numbered.
@@ -115,13 +130,21 @@ def read_landing_csv(spark: SparkSession, stage: str, schema: T.StructType = RAT
     line numbers: records are numbered 1, 2, ... and a record identical to
     the one before it counts as the same line read again, as when a file is
     appended twice."""
-    raw = (_reader(spark, schema, failfast).csv(f"{stage.rstrip('/')}/{pattern}")
-           .withColumn("_file", F.col("_metadata.file_path")))
-    compared = list(schema.fieldNames()) + ([] if failfast else [CORRUPT])
-    out_schema = T.StructType(list(raw.schema.fields) + [T.StructField("line_no", T.LongType())])
-    numbered = raw.mapInArrow(_numbered_batches(compared), out_schema)
-    cols = ["source_file", "line_no", *schema.fieldNames()] + ([] if failfast else [CORRUPT])
-    return numbered.withColumn("source_file", relative_path(F.col("_file"), stage)).select(*cols)
+    raw = _reader(spark, schema, failfast).csv(f"{stage.rstrip('/')}/{pattern}")
+    return number_records(raw, schema, stage, failfast)
+
+
+def stream_landing_csv(spark: SparkSession, stage: str, schema: T.StructType = RATE_LANDING_SCHEMA,
+                       pattern: str = RATE_FILES, files_per_batch: int = 1) -> DataFrame:
+    """The same records as ``read_landing_csv``, as a stream of files landing
+    under ``stage`` (oldest first); every file is numbered within the batch
+    that reads it, whole."""
+    full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+    raw = (spark.readStream.schema(full).options(**_options(False))
+           .option("columnNameOfCorruptRecord", CORRUPT)
+           .option("maxFilesPerTrigger", str(files_per_batch))
+           .csv(f"{stage.rstrip('/')}/{pattern}"))
+    return number_records(raw, schema, stage)
 
 
 def read_rate_exports(spark: SparkSession, stage: str, failfast: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratefold.operators.landing import DEFAULT_PAYERS, landing_rates
+from ratefold.sources import csv_stage
 from ratefold.schemas import RATE_LINES_SCHEMA
 
 
@@ -32,6 +33,25 @@ def start_rate_line_stream(spark: SparkSession, source_dir: str, output_dir: str
     return writer.start()
 
 
+def start_rate_csv_stream(spark: SparkSession, stage: str, output_dir: str, checkpoint_dir: str,
+                          payers=DEFAULT_PAYERS, files_per_batch: int = 1,
+                          available_now: bool = True) -> StreamingQuery:
+    """Label and append every rate CSV export that lands under ``stage``.
+
+    Files are read whole, oldest first, numbered as in the batch reader, and
+    labelled by payer prefix; lines with a wrong field count are dropped
+    here and left to the batch quarantine of the stage.  The Parquet sink's
+    commit log makes each file's rows land exactly once across restarts."""
+    lines = csv_stage.good_lines(csv_stage.stream_landing_csv(spark, stage,
+                                                              files_per_batch=files_per_batch))
+    writer = (landing_rates(lines, payers).writeStream.format("parquet")
+              .option("path", output_dir).option("checkpointLocation", checkpoint_dir)
+              .outputMode("append"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="1 minute")
+    return writer.start()
+
+
 def read_landed(spark: SparkSession, output_dir: str):
     """The rows the stream committed (the file sink's log decides which files count)."""
     return spark.read.parquet(output_dir)

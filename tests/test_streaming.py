@@ -77,3 +77,25 @@ def test_elapsed_stream_equals_batch(spark, tmp_path):
     runs.where(runs.inserted_at >= T + dt.timedelta(hours=2)).write.parquet(f"{src}/b")
     start_ingestion_elapsed_stream(spark, src, wh, "elapsed", ckpt, now).awaitTermination()
     assert rows(wh.table("elapsed")) == rows(monitoring.ingestion_elapsed(runs, now))
+
+
+def test_csv_stream_equals_batch_read(spark, tmp_path):
+    from ratefold.sources import csv_stage
+    from ratefold.streaming.landing_stream import start_rate_csv_stream
+
+    stage, out, ckpt = tmp_path / "stage", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # Invented exports: a quoted comma, a line break inside a value, a repeated line.
+    files = {
+        "kestrel_health/rates/a.csv": '"","",A,"x, y",negotiated,1.5,ffs,00100,CPT,professional,,9999-12-31,"[1,2]"\n'
+                                      '"","",A,"x, y",negotiated,1.5,ffs,00100,CPT,professional,,9999-12-31,"[1,2]"\n',
+        "orchard_mutual/rates/b.csv": ',"",B,"two\nlines",derived,2,ffs,L0001,HCPCS,institutional,[],2026-01-01,[3]\n',
+    }
+    for i, (rel, text) in enumerate(files.items()):
+        path = stage / rel
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text, encoding="utf-8")
+        start_rate_csv_stream(spark, str(stage), out, ckpt).awaitTermination()
+    got = rows(read_landed(spark, out))
+    batch = csv_stage.good_lines(csv_stage.read_rate_exports(spark, str(stage)))
+    assert got == rows(landing.landing_rates(batch))
+    assert [r[1] for r in got] == [1, 1, 1]
