@@ -70,17 +70,14 @@ def running_tasks(task_runs: DataFrame, task_ranges: DataFrame) -> DataFrame:
     expanded into the distinct lower-case substrings of its name, which meet
     the lower-case assigned names on (data_file, text).  No pair of a task and
     a range is formed unless it matches."""
-    open_runs = (task_runs.where(F.col("end_time").isNull())
-                 .select("data_file", "task_name", "start_time",
-                         F.monotonically_increasing_id().alias("_run")))
-    probes = (open_runs.select("_run", "data_file",
-                               F.explode(F.array_distinct(_substrings(F.lower("task_name"))))
-                               .alias("_key")))
+    open_runs = task_runs.where(F.col("end_time").isNull())
+    probes = open_runs.select(
+        "data_file", "task_name", "start_time",
+        F.explode(F.array_distinct(_substrings(F.lower("task_name")))).alias("_key"))
     ranges = task_ranges.withColumn("_key", F.lower("assigned_task_name"))
     matched = probes.join(ranges, ["data_file", "_key"], "inner")
-    return (matched.join(open_runs, ["_run", "data_file"], "inner")
-            .select("task_name", "start_time", "bucket", "assigned_task_name", "from_idx",
-                    "to_idx", "segments_record_count"))
+    return matched.select("task_name", "start_time", "bucket", "assigned_task_name", "from_idx",
+                          "to_idx", "segments_record_count")
 
 
 def ingestion_elapsed(task_runs: DataFrame, now: dt.datetime) -> DataFrame:
