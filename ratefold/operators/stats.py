@@ -1,8 +1,9 @@
 """Exact order statistics without gathering a group into one buffer.
 
-Rows are first counted per (group, value); the window that finds ranks then
-runs over distinct values, not rows, so a billing code holding a large share
-of all rates costs one row per distinct price.
+Rows are first counted per (group, value), so ranks are found over distinct
+values, not rows; the counted values are then range-partitioned on (group,
+value), so even a group with very many distinct values is ranked by several
+tasks, never gathered into one.
 """
 
 from __future__ import annotations
@@ -13,6 +14,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _ranked(counted: DataFrame, groups: list[str], value_col: str) -> DataFrame:
+    """Add 0-based ``_start``/``_end`` rank bounds and the group size ``_n``.
+
+    Counted values are range-partitioned on (group, value), so a group with
+    very many distinct values spans several partitions instead of one task.
+    Running sums are taken inside each (partition, group) slice, and each
+    slice is offset by the totals of the same group in earlier partitions,
+    from a table with one row per (partition, group).  The partitioned table
+    is checkpointed so both uses see the same partitions."""
+    parts = max(1, counted.sparkSession.sparkContext.defaultParallelism)
+    ranged = (counted.repartitionByRange(parts, *groups, value_col)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    slice_order = Window.partitionBy("_pid", *groups).orderBy(value_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    totals = ranged.groupBy("_pid", *groups).agg(F.sum("_c").alias("_t"))
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*groups)
+    keys = ["_pid", *groups]
+    offsets = (totals.withColumn("_offset", F.sum("_t").over(earlier) - F.col("_t"))
+               .withColumn("_n", F.sum("_t").over(whole))
+               .select(*[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)], "_offset", "_n"))
+    local = ranged.withColumn("_local", F.sum("_c").over(slice_order))
+    joined = local.join(offsets, [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(keys)])
+    return joined.select(
+        *groups, value_col, "_c", "_n",
+        (F.col("_offset") + F.col("_local")).alias("_end"),
+        (F.col("_offset") + F.col("_local") - F.col("_c")).alias("_start"))
+
+
 def _covers(k):
     """The counted value whose copies span 0-based position ``k``."""
     return (F.col("_start") <= k) & (k < F.col("_end"))
@@ -31,12 +62,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     groups = list(group_cols)
     counted = (df.where(F.col(value_col).isNotNull())
                .groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_c")))
-    order = Window.partitionBy(*groups).orderBy(value_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*groups)
-    ranked = (counted.withColumn("_end", F.sum("_c").over(order))
-              .withColumn("_n", F.sum("_c").over(whole))
-              .withColumn("_start", F.col("_end") - F.col("_c")))
+    ranked = _ranked(counted, groups, value_col)
     value = F.col(value_col).cast("double")
     aggs = [F.first("_n").alias("n")]
     if with_summary:

@@ -175,3 +175,16 @@ def test_membership_stats(spark):
         sel = [p for p in p_data if p[0] == npi]
         assert got[npi] == (len({p[1] for p in sel if p[1] is not None}),
                             len({p[3] for p in sel if p[3] is not None}), len(sel))
+
+
+def test_quantiles_of_a_group_spanning_every_partition(spark):
+    rnd = random.Random(9)
+    values = [round(rnd.uniform(1, 1000), 2) for _ in range(3000)]
+    data = [("hot", Decimal(str(v))) for v in values] + [("cold", Decimal("5.00"))]
+    df = spark.createDataFrame(data, "k string, v decimal(10,2)")
+    got = {r["k"]: r for r in exact_quantiles(df, ["k"], "v", {"q1": 0.25, "med": 0.5, "q9": 0.9},
+                                             with_summary=True).collect()}
+    assert got["hot"]["n"] == 3000
+    for name, p in (("q1", 0.25), ("med", 0.5), ("q9", 0.9)):
+        assert got["hot"][name] == pytest.approx(_linear_quantile(values, p))
+    assert got["cold"]["med"] == 5.0 and got["cold"]["n"] == 1
