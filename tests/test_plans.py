@@ -26,7 +26,8 @@ def test_flagship_has_no_cartesian_product(spark, data_dir):
     out = jobs.compare_npi_prices(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(out)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "EqualTo(billing_code," in plan and "In(npi" not in plan or "npi" in plan
+    assert "EqualTo(billing_code," in plan
+    assert "HashJoin" in plan or "SortMergeJoin" in plan
 
 
 def test_loose_task_match_is_an_equi_join(spark, data_dir):
