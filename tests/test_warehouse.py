@@ -54,3 +54,18 @@ def test_cluster_gives_sorted_disjoint_files(spark, wh):
         assert a["hi"] < b["lo"] or (a["hi"] == b["lo"] == "00007")
     report = files_read_for_lookup(table, "billing_code", "00150").first()
     assert report["files_scanned"] == 1
+
+
+def test_failed_rewrite_leaves_the_old_version_live(spark, wh):
+    wh.write("rates", _codes(spark))
+    before = rows(wh.table("rates"))
+    old = wh.location("rates")
+    # A rewrite whose computation fails part-way (an invalid cast under ANSI mode).
+    def broken(df):
+        text = F.when(F.col("rate") > 100, F.lit("x")).otherwise(F.col("rate").cast("string"))
+        return df.withColumn("rate", text.cast("double"))
+
+    with pytest.raises(Exception):
+        wh.replace_with("rates", broken)
+    assert wh.location("rates") == old
+    assert rows(wh.table("rates")) == before
