@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratefold.llm import exact_dedup, language_id, line_dedup, source_mix, token_counts
+from ratefold.llm import (decontaminate, exact_dedup, language_id, line_dedup, secret_scan, source_mix,
+                          token_counts, warc)
 from ratefold.llm.store import read_table
 
 TOKEN_LIMIT = 512
@@ -60,3 +61,39 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words to take of every document so that sources meet their target weights."""
     mix = source_mix.mix_sources(read_table(spark, folder, "documents"))
     return mix.select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts by pattern, and all spans."""
+    found = secret_scan.scan_secrets(read_table(spark, folder, "documents"))
+    names = F.array(*[F.lit(k) for k in secret_scan.KINDS])
+    learned = len(secret_scan.KINDS) - 1
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    base = F.filter("spans", lambda s: s["kind"] < learned)
+    return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+                        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat a benchmark passage, and whose."""
+    leaks = decontaminate.find_leaks(read_table(spark, folder, "documents"),
+                                     read_table(spark, folder, "benchmark"))
+    items = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return leaks.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(items, 256).alias("items_sha256"), "contaminated")
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, read the archives back and list their records."""
+    pages = read_table(spark, folder, "pages")
+    kind = pages.schema["page_id"].dataType
+    records = warc.read_bundles(warc.write_bundles(pages))
+    return records.select(F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest",
+                          "record_type", F.col("refers_to").cast(kind).alias("refers_to"))

@@ -116,23 +116,29 @@ def _gap(data: np.ndarray, table: np.ndarray, begin: int, end: int) -> int:
     return len(data)
 
 
+def _factor(k: int) -> np.uint64:
+    return np.uint64(BASE * (2 * k + 1) * 0xD1342543DE82EF95 & (1 << 64) - 1 | 1)
+
+
+def run_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the ``size`` words from each word on, and whether its text has them."""
+    rolled = np.zeros(len(words), np.uint64)
+    for k in range(min(size, len(words))):
+        rolled[:len(words) - k] += words[k:] * _factor(k)
+    n = np.diff(offsets)
+    left = np.repeat(offsets[1:], n) - np.arange(len(words))
+    return mix(rolled + np.uint64(size)), left >= size
+
+
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every ``size`` consecutive words of each text, and their offsets.
 
     A text with fewer words, but not none, counts as one shorter shingle."""
     n = np.diff(offsets)
-    rolled = np.zeros(len(words), np.uint64)
-    short = np.zeros(len(words), np.uint64)
-    place = np.arange(len(words)) - np.repeat(offsets[:-1], n)
-    left = np.repeat(n, n) - place
-    for k in range(size):
-        factor = np.uint64((BASE * (2 * k + 1) * 0xD1342543DE82EF95 | 1) & (1 << 64) - 1)
-        moved = words[k:] * factor
-        rolled[:len(moved)] += moved
-        here = left[:len(moved)] > k
-        short[:len(moved)] += np.where(here, moved, 0).astype(np.uint64)
-    full = np.repeat(n >= size, n)
-    keep = np.where(full, left >= size, place == 0)
-    out = np.where(full, mix(rolled), mix(short + np.repeat(n, n).astype(np.uint64)))[keep]
+    hashes, keep = run_hashes(words, offsets, size)
+    for text in np.flatnonzero((n > 0) & (n < size)):
+        at = offsets[text]
+        whole, _ = run_hashes(words[at:offsets[text + 1]], np.array([0, n[text]]), int(n[text]))
+        hashes[at], keep[at] = whole[0], True
     counts = np.where(n >= size, n - size + 1, np.minimum(n, 1))
-    return out, np.concatenate([[0], np.cumsum(counts)])
+    return hashes[keep], np.concatenate([[0], np.cumsum(counts)])
