@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratefold.llm import (decontaminate, exact_dedup, language_id, line_dedup, secret_scan, source_mix,
-                          token_counts, warc)
+from ratefold.llm import (decontaminate, exact_dedup, language_id, line_dedup, near_dedup, secret_scan,
+                          source_mix, token_counts, warc)
 from ratefold.llm.store import read_table
 
 TOKEN_LIMIT = 512
@@ -97,3 +97,9 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     records = warc.read_bundles(warc.write_bundles(pages))
     return records.select(F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest",
                           "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with nearly the same text, and the one that stays."""
+    groups = near_dedup.find_groups(read_table(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")

@@ -117,7 +117,9 @@ def _gap(data: np.ndarray, table: np.ndarray, begin: int, end: int) -> int:
 
 
 def _factor(k: int) -> np.uint64:
-    return np.uint64(BASE * (2 * k + 1) * 0xD1342543DE82EF95 & (1 << 64) - 1 | 1)
+    """An odd multiplier for each place; unrelated ones, so that texts made of few
+    different words do not collide."""
+    return mix(np.array([BASE], np.uint64) * np.uint64(k + 1))[0] | np.uint64(1)
 
 
 def run_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,3 +144,14 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[n
         hashes[at], keep[at] = whole[0], True
     counts = np.where(n >= size, n - size + 1, np.minimum(n, 1))
     return hashes[keep], np.concatenate([[0], np.cumsum(counts)])
+
+
+def row_groups(ends: np.ndarray, size: int = PIECE) -> list[tuple[int, int]]:
+    """Ranges of rows with about ``size`` bytes of text each, a longer row alone, so
+    that the arrays made for a range stay small."""
+    groups, first, rows = [], 0, len(ends) - 1
+    while first < rows:
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + size, "right")) - 1)
+        groups.append((first, last))
+        first = last
+    return groups
