@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratefold.llm import (decontaminate, exact_dedup, language_id, line_dedup, near_dedup, secret_scan,
-                          source_mix, token_counts, warc)
+from ratefold.llm import (decontaminate, exact_dedup, language_id, line_dedup, near_dedup, passage_dedup,
+                          secret_scan, source_mix, token_counts, warc)
 from ratefold.llm.store import read_table
 
 TOKEN_LIMIT = 512
@@ -103,3 +103,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with nearly the same text, and the one that stays."""
     groups = near_dedup.find_groups(read_table(spark, folder, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from every document because an earlier passage holds them."""
+    left = passage_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
