@@ -22,12 +22,13 @@ def components(links: DataFrame) -> DataFrame:
     state = _state(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("low")).select(
-            F.col("u").alias("at"), F.least("u", "low").alias("low"))
+        least = written(both.groupBy("u").agg(F.min("v").alias("low")).select(
+            F.col("u").alias("at"), F.least("u", "low").alias("low")), "least-neighbours")
         larger = (both.where(F.col("v") > F.col("u")).join(least, F.col("u") == F.col("at"))
                   .select(F.col("v").alias("u"), F.col("low").alias("v")))
-        larger = _unique(larger)
-        low = larger.groupBy("u").agg(F.min("v").alias("low")).select(F.col("u").alias("at"), "low")
+        larger = written(_unique(larger), "links")
+        low = written(larger.groupBy("u").agg(F.min("v").alias("low")).select(F.col("u").alias("at"), "low"),
+                      "least-neighbours")
         smaller = (larger.join(low, F.col("u") == F.col("at")).select(F.col("v").alias("u"), F.col("low").alias("v"))
                    .unionByName(low.select(F.col("at").alias("u"), F.col("low").alias("v"))))
         edges = written(_unique(smaller), "links")

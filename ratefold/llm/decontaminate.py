@@ -155,9 +155,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     same = F.array_join(F.slice(split, F.greatest(start, F.lit(0)) + 1, F.col("n")), " ") == F.col("words")
     matched = (places.join(rarest, F.col("shingle") == F.col("rare")).where(fits & same)
                .select("stretch", F.sequence(start, start + F.col("n") - 1).alias("hit"), "items"))
-    by_stretch = matched.groupBy("stretch").agg(
+    by_stretch = written(matched.groupBy("stretch").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("hit")))).alias("hit"),
-        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")), "stretch-hits")
     by_row = (held.join(by_stretch, "stretch").groupBy("row")
               .agg(F.sum("hit").alias("n_hit"), F.flatten(F.collect_set("items")).alias("items"))
               .withColumnRenamed("row", "hit_row"))

@@ -49,9 +49,9 @@ def mark_duplicates(docs: DataFrame, content: Column, id_column: str = "doc_id",
                       F.when(F.col("refine"), F.unhex(F.sha2("content", 256))).alias("full")),
         "exact-hashes")
 
-    groups = (small.where(F.col("full").isNotNull()).groupBy("full")
-              .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > 1).withColumnRenamed("full", "group_hash"))
+    groups = written(small.where(F.col("full").isNotNull()).groupBy("full")
+                     .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+                     .where(F.col("n") > 1).withColumnRenamed("full", "group_hash"), "exact-groups")
     keep = F.when(F.col("n").isNotNull(), F.col("first")).otherwise(F.col("id"))
     return (small.join(groups, F.col("full") == F.col("group_hash"), "left")
             .select(F.col("id").alias(id_column), keep.alias("keep_id"),

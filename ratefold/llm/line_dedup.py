@@ -83,7 +83,8 @@ class LineRuns:
 
     def repeats_in(self, lines: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
         """The rows of ``lines`` to drop: repeated, and held by a larger id too."""
-        runs = self.repeated(min_docs).select(F.col("line_hash").alias("run_hash"), "last_id")
+        runs = written(self.repeated(min_docs).select(F.col("line_hash").alias("run_hash"), "last_id"),
+                       "repeated-lines")
         return (lines.join(runs, (F.col("line_hash") == F.col("run_hash"))
                            & ~F.col("id").eqNullSafe(F.col("last_id")))
                 .select("id", "line_hash"))

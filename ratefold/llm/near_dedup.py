@@ -41,7 +41,7 @@ BANDS, BAND_ROWS = 32, 6  # a pair of similarity 0.85 shares no band once in 4 m
 MISS = 1e-8
 BATCH_HASHES = 32
 # Bands looked at per round; most groups are linked after the first.
-ROUNDS = ((0, 1), (1, 4), (4, BANDS))
+ROUNDS = ((0, 2), (2, BANDS))
 BLOCK_ROWS = 2000
 
 WORD_BYTES = lower_table(lambda b: b not in WHITE)
@@ -232,8 +232,8 @@ def find_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                       .select("set1", "set2", F.col("least.row").alias("node"),
                               F.col("least.text_key").alias("text_key"), "bands"), "classes")
     buckets = classes.select("node", F.explode("bands").alias("bucket"))
-    shared = (buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-              .select(F.col("bucket").alias("shared_bucket")))
+    shared = written(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+                     .select(F.col("bucket").alias("shared_bucket")), "shared-buckets")
     members = written(buckets.join(shared, F.col("bucket") == F.col("shared_bucket"))
                       .select("bucket", "node"), "buckets")
 
@@ -256,10 +256,11 @@ def find_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
             rows = (rows.join(labels.withColumnRenamed("node", "labelled"), F.col("node") == F.col("labelled"), "left")
                     .select("bucket", "node", F.coalesce("component", "node").alias("component")))
         rows = written(rows, "round")
-        mixed = (rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
-                                            F.max("component").alias("high"))
-                 .where(F.col("low") < F.col("high"))
-                 .select(F.col("bucket").alias("mixed_bucket"), F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
+        mixed = written(rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
+                                                   F.max("component").alias("high"))
+                        .where(F.col("low") < F.col("high"))
+                        .select(F.col("bucket").alias("mixed_bucket"),
+                                F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")), "mixed-buckets")
         block = F.pmod(F.xxhash64("node"), F.col("blocks"))
         parts = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
                             lambda other: F.least(block, other) * F.col("blocks") + F.greatest(block, other))
@@ -276,8 +277,8 @@ def find_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
              .join(labels.withColumnRenamed("node", "labelled"), F.col("node") == F.col("labelled"), "left")
              .select("id", "n_shingles", F.coalesce("component", "node", "row").alias("component")))
     named = written(named, "near-groups")
-    least = (named.groupBy("component").agg(F.min("id").alias("component_id"))
-             .withColumnRenamed("component", "named"))
+    least = written(named.groupBy("component").agg(F.min("id").alias("component_id"))
+                    .withColumnRenamed("component", "named"), "group-names")
     return (named.join(least, F.col("component") == F.col("named"))
             .select(F.col("id").alias(id_column), "n_shingles", "component_id",
                     F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))

@@ -360,9 +360,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     firsts = (segments.groupBy("gram", "segment")
               .agg(F.min(place).alias("first"), F.first("bytes").alias("bytes"), F.count(F.lit(1)).alias("copies")))
     firsts = written(firsts, "first-segments")
-    crowded = (firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("segments")).where(F.col("segments") > 1)
-               .select(F.col("gram").alias("crowded_gram"),
-                       F.ceil(F.col("segments") / ANCHOR_SEGMENTS).cast("int").alias("parts")))
+    crowded = written(firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("segments")).where(F.col("segments") > 1)
+                      .select(F.col("gram").alias("crowded_gram"),
+                              F.ceil(F.col("segments") / ANCHOR_SEGMENTS).cast("int").alias("parts")), "anchors")
     shards = (firsts.join(crowded, F.col("gram") == F.col("crowded_gram"))
               .select("gram", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "parts",
                       "first.id", "first.text_key", "first.start", "bytes"))

@@ -144,10 +144,10 @@ def write_bundles(pages: DataFrame, id_column: str = "page_id", url: str = "url"
     body = F.coalesce(F.col(payload), F.lit("")).cast("binary")
     given = pages.select(F.col(id_column).alias("id"), F.col(url).alias("url"), body.alias("payload"),
                          F.unhex(F.sha1(body)).alias("digest"))
-    firsts = (given.where(F.octet_length("payload") >= least_revisit_bytes).groupBy("digest")
-              .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
-              .where((F.col("n") > 1) & F.col("first").isNotNull())
-              .select(F.col("digest").alias("first_digest"), F.col("first")))
+    firsts = written(given.where(F.octet_length("payload") >= least_revisit_bytes).groupBy("digest")
+                     .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+                     .where((F.col("n") > 1) & F.col("first").isNotNull())
+                     .select(F.col("digest").alias("first_digest"), F.col("first")), "first-payloads")
     refers = F.when(~F.col("id").eqNullSafe(F.col("first")), F.col("first"))
     rows = (given.join(firsts, F.col("digest") == F.col("first_digest"), "left")
             .select("id", "url", "payload", refers.alias("refers_to")))
