@@ -3,8 +3,8 @@
 Every 100-byte string is filed under the smallest hash among the short grams in it,
 its anchor, so equal strings have the same anchor wherever they stand.  Strings
 whose anchor occurs once are not repeated.  What is left is cut into segments, one
-per anchor occurrence; equal segments are collapsed to their first occurrence, and the
-segments of an anchor meet in a shard.
+per anchor occurrence.  A segment equal to an earlier one is repeated as a whole; the
+different segments of an anchor meet in a shard.
 
 A shard's text gets a suffix array by Larsson and Sadakane's refinement: suffixes are
 sorted by their first bytes, and only groups still equal are sorted again, by the rank
@@ -29,8 +29,10 @@ from ratefold.llm.textbytes import PIECE, column_bytes, mix, prefix_sums, row_gr
 
 LENGTH = 100
 GRAM = 24
-# Bitmap of repeated anchors: 67 million bits.
+# Bitmaps of repeated anchors and of first segments: 67 million bits each.  Fuller ones
+# send more segments to be compared; raise this for corpora of many terabytes.
 ANCHOR_SLOTS = 1 << 20
+PLACE_FACTOR = 2654435761
 SHARD_BYTES = 1 << 18
 # Segments of one anchor that one task compares.
 ANCHOR_SEGMENTS = 20_000
@@ -212,34 +214,68 @@ def anchor_hashes(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "gram long")
 
 
-def repeated_segments(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """(id, text_key, start, n, gram, segment, bytes): ``n`` neighbouring strings under
-    one anchor that may be repeated; ``segment`` hashes their bytes."""
+def _segments_of(data: np.ndarray, ends: np.ndarray, anchor_bits: np.ndarray):
+    """Segments of a batch, piece by piece: runs of neighbouring strings under one
+    repeated anchor.  Yields the piece's first byte and, per segment, its row, place in
+    the piece, number of strings, anchor hash and a hash of its bytes."""
+    for start, _, starts, grams, anchors, sums in _anchors_of(data, ends):
+        left = sketch.may_hold(anchor_bits, grams[anchors])
+        starts, anchors = starts[left], anchors[left]
+        if len(starts):
+            row = np.searchsorted(ends, starts + start, "right") - 1
+            heads = _runs(anchors[1:] != anchors[:-1], starts[1:] != starts[:-1] + 1, row[1:] != row[:-1])
+            n, begin = np.diff(np.append(heads, len(starts))), starts[heads]
+            yield (start, row[heads], begin, n, grams[anchors[heads]],
+                   slice_hash(sums, begin, begin + n + LENGTH - 1))
+
+
+def segment_hashes(docs: DataFrame, anchor_bits: np.ndarray) -> DataFrame:
+    """(id, tag, start, gram, segment) for each segment in ``docs(id, tag, doc_key, text)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, ends = column_bytes(batch.column(2))
-            for start, end, starts, grams, anchors, sums in _anchors_of(data, ends):
-                left = sketch.may_hold(bits, grams[anchors])
-                starts, anchors = starts[left], anchors[left]
-                if not len(starts):
-                    continue
-                row = np.searchsorted(ends, starts + start, "right") - 1
-                heads = _runs(anchors[1:] != anchors[:-1], starts[1:] != starts[:-1] + 1, row[1:] != row[:-1])
-                n = np.diff(np.append(heads, len(starts)))
-                begin, rows = starts[heads], row[heads]
-                stop = begin + n + LENGTH - 1
-                piece = data[start:end].tobytes()
+            data, ends = column_bytes(batch.column(3))
+            for start, rows, begin, _, grams, hashes in _segments_of(data, ends, anchor_bits):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
-                     pa.array(begin + start - ends[rows], pa.int64()), pa.array(n, pa.int32()),
-                     pa.array(grams[anchors[heads]].view(np.int64)),
-                     pa.array(slice_hash(sums, begin, stop).view(np.int64)),
-                     pa.array([piece[a:b] for a, b in zip(begin.tolist(), stop.tolist())], pa.binary())],
-                    ["id", "text_key", "start", "n", "gram", "segment", "bytes"])
+                     pa.array(begin + start - ends[rows], pa.int64()), pa.array(grams.view(np.int64)),
+                     pa.array(hashes.view(np.int64))], ["id", "tag", "start", "gram", "segment"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"id {kind}, tag int, start long, gram long, segment long")
+
+
+def sort_out_copies(docs: DataFrame, anchor_bits: np.ndarray, first_bits: np.ndarray) -> DataFrame:
+    """(id, tag, start, n, gram, bytes): strings that are repeated for certain, and
+    segments to compare.
+
+    A segment that is not the first of its kind is repeated as a whole; such strings
+    come as runs without ``gram``.  Segments that may be the first come with their
+    bytes.  ``first_bits`` holds the places of first segments."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, ends = column_bytes(batch.column(3))
+            keys = batch.column(2).to_numpy().view(np.uint64)
+            for start, rows, begin, n, grams, _ in _segments_of(data, ends, anchor_bits):
+                inner = begin + start - ends[rows]
+                first = sketch.may_hold(first_bits, keys[rows] ^ (inner * PLACE_FACTOR).astype(np.uint64))
+                copy, kept = np.flatnonzero(~first), np.flatnonzero(first)
+                heads = _runs(rows[copy][1:] != rows[copy][:-1],
+                              inner[copy][1:] != inner[copy][:-1] + n[copy][:-1]) if len(copy) else copy
+                merged = np.add.reduceat(n[copy], heads) if len(copy) else n[:0]
+                take = np.concatenate([copy[heads], kept])
+                whose = pa.array(rows[take])
+                begins = begin[kept] + start
+                texts = [data[a:b].tobytes() for a, b in
+                         zip(begins.tolist(), (begins + n[kept] + LENGTH - 1).tolist())]
+                nothing = [None] * len(heads)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(whose), batch.column(1).take(whose), pa.array(inner[take], pa.int64()),
+                     pa.array(np.concatenate([merged, n[kept]]), pa.int32()),
+                     pa.array(nothing + grams[kept].view(np.int64).tolist(), pa.int64()),
+                     pa.array(nothing + texts, pa.binary())], ["id", "tag", "start", "n", "gram", "bytes"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, text_key long, start long, n int, gram long, segment long, "
-                                "bytes binary")
+    return docs.mapInArrow(run, f"id {kind}, tag int, start long, n int, gram long, bytes binary")
 
 
 # -- shards ------------------------------------------------------------------
@@ -284,13 +320,13 @@ def repeated_in_shard(rows: list[tuple]) -> list[np.ndarray]:
 
 
 def _repeats(firsts: DataFrame) -> DataFrame:
-    """(id, text_key, start, n) of repeated strings among different segments, given
-    ``firsts(gram, part, parts, id, text_key, start, bytes)``."""
+    """(id, tag, start, n) of repeated strings among different segments, given
+    ``firsts(gram, part, parts, id, tag, start, bytes)``."""
     def work(anchors: list[list[tuple]]) -> list[tuple]:
         rows = [row for anchor in anchors for row in anchor]
         if not rows:
             return []
-        # Documents in the order of their ids; NULL first, texts of one id by key.
+        # Documents in the order of their ids; NULL first, texts of one id by tag.
         keys = sorted({(r[3] is not None, r[3], r[4]) if r[3] is not None else (False, 0, r[4]) for r in rows})
         number = {key: n for n, key in enumerate(keys)}
         order = [number[(True, r[3], r[4]) if r[3] is not None else (False, 0, r[4])] for r in rows]
@@ -311,9 +347,9 @@ def _repeats(firsts: DataFrame) -> DataFrame:
         def batch_of(found, id_type):
             columns = list(zip(*found)) if found else [[], [], [], []]
             return pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], id_type), pa.array(columns[1], pa.int64()),
+                [pa.array(columns[0], id_type), pa.array(columns[1], pa.int32()),
                  pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.int32())],
-                ["id", "text_key", "start", "n"])
+                ["id", "tag", "start", "n"])
 
         id_type = None
         for batch in batches:
@@ -336,8 +372,8 @@ def _repeats(firsts: DataFrame) -> DataFrame:
             yield batch_of(work(waiting), id_type)
 
     return (firsts.repartition("gram", "part").sortWithinPartitions("gram", "part")
-            .select("gram", "part", "parts", "id", "text_key", "start", "bytes")
-            .mapInArrow(run, f"id {kind.simpleString()}, text_key long, start long, n int"))
+            .select("gram", "part", "parts", "id", "tag", "start", "bytes")
+            .mapInArrow(run, f"id {kind.simpleString()}, tag int, start long, n int"))
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -350,34 +386,33 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     ordered by a hash of their text, and rows that repeat id and text are one document
     whose result each of them gets.
     """
-    given = docs.select(F.col(id_column).alias("id"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_key"),
-                        F.coalesce(F.col(text), F.lit("")).alias("text"))
+    content = F.coalesce(F.col(text), F.lit(""))
+    given = (docs.select(F.col(id_column).alias("id"),
+                         F.pmod(F.xxhash64(content), F.lit(1 << 24)).cast("int").alias("tag"), content.alias("text"))
+             .select("id", "tag", F.xxhash64("id", "tag").alias("doc_key"), "text"))
     repeated = anchor_hashes(given.select("text")).groupBy("gram").count().where(F.col("count") > 1)
-    bits = sketch.to_array(sketch.bitmap(repeated, "gram", ANCHOR_SLOTS), ANCHOR_SLOTS)
-    segments = written(repeated_segments(given, bits), "segments")
-
-    place = F.struct("id", "text_key", "start")
-    firsts = (segments.groupBy("gram", "segment")
-              .agg(F.min(place).alias("first"), F.first("bytes").alias("bytes"), F.count(F.lit(1)).alias("copies")))
-    firsts = written(firsts, "first-segments")
-    crowded = written(firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("segments")).where(F.col("segments") > 1)
+    anchor_bits = sketch.to_array(sketch.bitmap(repeated, "gram", ANCHOR_SLOTS), ANCHOR_SLOTS)
+
+    firsts = (segment_hashes(given, anchor_bits).groupBy("gram", "segment")
+              .agg(F.min(F.struct("id", "tag", "start")).alias("first"))
+              .select(F.xxhash64("first.id", "first.tag").bitwiseXOR(F.col("first.start") * PLACE_FACTOR).alias("place")))
+    first_bits = sketch.to_array(sketch.bitmap(firsts, "place", ANCHOR_SLOTS), ANCHOR_SLOTS)
+    sorted_out = written(sort_out_copies(given, anchor_bits, first_bits), "segments")
+
+    # Fewer than one anchor in ANCHOR_SEGMENTS segments is crowded, so this side is small.
+    segments = sorted_out.where(F.col("gram").isNotNull())
+    crowded = written(segments.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > ANCHOR_SEGMENTS)
                       .select(F.col("gram").alias("crowded_gram"),
-                              F.ceil(F.col("segments") / ANCHOR_SEGMENTS).cast("int").alias("parts")), "anchors")
-    shards = (firsts.join(crowded, F.col("gram") == F.col("crowded_gram"))
-              .select("gram", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "parts",
-                      "first.id", "first.text_key", "first.start", "bytes"))
-    among = _repeats(shards)
-
-    copied = firsts.where(F.col("copies") > 1).select(F.col("gram").alias("c_gram"), F.col("segment").alias("c_segment"),
-                                                      "first")
-    copies = (segments.select("gram", "segment", "id", "text_key", "start", "n")
-              .join(copied, (F.col("gram") == F.col("c_gram")) & (F.col("segment") == F.col("c_segment"))
-                    & ~place.eqNullSafe(F.col("first")))
-              .select("id", "text_key", "start", "n"))
-    spans = (among.unionByName(copies).groupBy("id", "text_key")
+                              F.ceil(F.col("n") / ANCHOR_SEGMENTS).cast("int").alias("shares")), "crowded-anchors")
+    parts = F.coalesce("shares", F.lit(1))
+    shards = (segments.join(F.broadcast(crowded), F.col("gram") == F.col("crowded_gram"), "left")
+              .select("gram", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), parts.alias("parts"),
+                      "id", "tag", "start", "bytes"))
+    copies = sorted_out.where(F.col("gram").isNull()).select("id", "tag", "start", "n")
+    spans = (_repeats(shards).unionByName(copies).groupBy("id", "tag")
              .agg(F.collect_list(F.struct("start", "n")).alias("strings"))
-             .select(F.col("id").alias("s_id"), F.col("text_key").alias("s_key"), "strings"))
-    joined = (given.join(spans, (F.col("text_key") == F.col("s_key")) & F.col("id").eqNullSafe(F.col("s_id")), "left")
+             .select(F.col("id").alias("s_id"), F.col("tag").alias("s_tag"), "strings"))
+    joined = (given.join(spans, F.col("id").eqNullSafe(F.col("s_id")) & (F.col("tag") == F.col("s_tag")), "left")
               .select("id", "text", F.col("strings.start").alias("starts"), F.col("strings.n").alias("lengths")))
     return _cut(joined).withColumnRenamed("id", id_column)
 
