@@ -73,7 +73,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return order
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, most: int = LENGTH, lane: int = 256) -> np.ndarray:
+def common_prefixes(text: np.ndarray, order: np.ndarray, most: int = LENGTH, lane: int = 8) -> np.ndarray:
     """Bytes, up to ``most``, that each suffix shares with the one sorted before it.
 
     Kasai's algorithm in text order: the next position shares at least one byte less
