@@ -43,17 +43,18 @@ ANCHOR_SEGMENTS = 20_000
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Positions of ``text`` in the order of the suffixes that start there."""
     n = len(text)
-    padded = np.concatenate([text, np.zeros(8, np.uint8)])
+    # Seven bytes, each plus 1, in one number; 0 stands for the end of the text.
+    padded = np.concatenate([text.astype(np.uint64) + np.uint64(1), np.zeros(7, np.uint64)])
     key = np.zeros(n, np.uint64)
-    for k in range(8):
-        key = key << np.uint64(8) | padded[k:k + n]
+    for k in range(7):
+        key = key * np.uint64(257) + padded[k:k + n]
     order = np.argsort(key, kind="stable")
     fresh = np.ones(n, bool)
     fresh[1:] = key[order][1:] != key[order][:-1]
     rank = np.empty(n + 1, np.int64)  # a suffix's rank is where its group begins
     rank[n] = -1
     rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(n), 0))
-    sorted_to = 8
+    sorted_to = 7
     while True:
         alone = fresh & np.append(fresh[1:], True)
         places = np.flatnonzero(~alone)

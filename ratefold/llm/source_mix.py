@@ -50,21 +50,28 @@ def share_targets(sizes: list[int], weights: list[float], total: float,
 
 def subset_sum(counts: dict[int, int], budget: int) -> dict[int, int]:
     """How many items of each length to take so that their sum comes as close to
-    ``budget`` as it can without exceeding it, by bounded-knapsack programming.
+    ``budget`` as any choice does, by bounded-knapsack programming.
 
-    ``counts`` maps length to available items.  Reachable sums are the bits of one
-    integer; a length with n items enters as bundles of 1, 2, 4, ... items."""
-    mask, reach, steps = (1 << budget + 1) - 1, 1, []
+    ``counts`` maps length to available items.  Reachable sums up to twice the budget
+    are the bits of one integer; a length with n items enters as bundles of 1, 2, 4, ...
+    items."""
+    most, reach, steps = 2 * budget, 1, []
+    mask = (1 << most + 1) - 1
     for length in sorted(counts, reverse=True):
-        left, bundle = min(counts[length], budget // length if length else 0), 1
+        left, bundle = min(counts[length], most // length if length else 0), 1
         while left > 0:
             n = min(bundle, left)
             steps.append((length, n, reach))
             reach = (reach | reach << length * n) & mask
             left, bundle = left - n, bundle * 2
-        if reach >> budget:
+        if reach >> budget & 1:
             break
-    at, taken = reach.bit_length() - 1, {}
+    at = (reach & (1 << budget + 1) - 1).bit_length() - 1
+    above = reach >> budget
+    if above:
+        next_up = budget + (above & -above).bit_length() - 1
+        at = next_up if next_up - budget < budget - at else at
+    taken: dict[int, int] = {}
     for length, n, before in reversed(steps):
         if not before >> at & 1:
             at -= length * n
