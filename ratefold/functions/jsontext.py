@@ -21,6 +21,7 @@ _PLAIN_STRING = r'"[^"\\]*"'
 PLAIN_TOKEN = f"{_PLAIN_STRING}|{_NUMBER}"
 PLAIN_SCALAR = rf"^(?:{PLAIN_TOKEN})$"
 _MARK = "\u0001"
+_END = "end of the text"
 
 
 def _plain_array_tokens(t: Column) -> tuple[Column, Column]:
@@ -47,15 +48,13 @@ def parse_whole_json(t: Column) -> Column:
     """Variant of the trimmed text, NULL unless the text is one JSON value.
 
     The variant parser stops after the first value and ignores what follows
-    (it reads '[1]x' as [1]); the text must also end where a value of the
-    parsed kind ends."""
-    v = F.try_parse_json(t)
-    kind = F.schema_of_variant(v)
-    closes = (F.when(kind.startswith("ARRAY"), t.endswith("]"))
-              .when(kind.startswith("OBJECT"), t.endswith("}"))
-              .when(kind == "STRING", t.endswith('"'))
-              .otherwise(t.rlike(r"[0-9a-z]$")))
-    return F.when(closes, v)
+    (it reads '[1],[2]' as [1]).  So the text is also read as the first of two
+    elements of an array: anything but one whole value gives no array, or one
+    of another length, or another last element."""
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{_END}"]'))),
+                             "$", "array<variant>")
+    whole = (F.size(both) == 2) & (F.try_variant_get(F.get(both, F.lit(1)), "$", "string") == _END)
+    return F.when(whole, F.try_parse_json(t))
 
 
 def is_json_array_or_scalar(text: Column) -> Column:

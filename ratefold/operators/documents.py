@@ -345,13 +345,19 @@ def documents_to_landing(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
                        F.try_variant_get(rec, "$.negotiated_prices", "array<variant>").alias("_prices"),
                        F.try_variant_get(rec, "$.provider_groups", "array<variant>").alias("_groups"),
                        F.try_variant_get(rec, "$.provider_references", "array<string>").alias("_refs")))
-    records = records.withColumn("_ids", F.when(
-        F.col("_groups").isNotNull(),
-        F.transform(F.col("_groups"), lambda g, i: _inline_group_id(i))).otherwise(F.col("_refs")))
+    # A record may list inline groups and references; it keeps both.
+    inline_ids = F.transform(F.col("_groups"), lambda g, i: _inline_group_id(i))
+    records = records.withColumn("_ids", F.when(F.col("_groups").isNull(), F.col("_refs"))
+                                 .when(F.col("_refs").isNull(), inline_ids)
+                                 .otherwise(F.concat(inline_ids, F.col("_refs"))))
     prices = records.select("*", F.posexplode("_prices").alias("price_no", "_p"))
     p = F.col("_p")
+    # A number of its own for each price of a file, in document order: 22 bits for the
+    # segment, 24 for the record and 17 for the price.
+    line_no = (F.shiftleft(F.col("seq_no").cast("bigint"), 41).bitwiseOR(
+        F.shiftleft(F.col("record_no").cast("bigint"), 17)).bitwiseOR(F.col("price_no").cast("bigint")))
     rates = (prices.join(seg, ["data_file", "seq_no"]).join(files, "data_file").select(
-        F.col("data_file").alias("source_file"), "seq_no", "record_no", "price_no",
+        F.col("data_file").alias("source_file"), line_no.alias("line_no"), "seq_no", "record_no", "price_no",
         "reporting_entity_type", "reporting_entity_name", "name", "description",
         _field(p, "$.negotiated_type").alias("negotiated_type"),
         _field(p, "$.negotiated_rate").alias("negotiated_rate"),

@@ -53,29 +53,18 @@ def completed_segment_counts(task_runs: DataFrame) -> DataFrame:
             .orderBy(F.col("start_rec_num").asc_nulls_first()))
 
 
-def _substrings(text: Column) -> Column:
-    """Every non-empty substring of ``text``."""
-    n = F.length(text)
-    starts = F.sequence(F.lit(1), n)
-    return F.flatten(F.transform(
-        starts, lambda s: F.transform(F.sequence(F.lit(1), n - s + 1),
-                                      lambda ln: F.substring(text, s, ln))))
-
-
 def running_tasks(task_runs: DataFrame, task_ranges: DataFrame) -> DataFrame:
     """Open tasks (no end time) with every range of the same file whose
     assigned name occurs in the task name, ignoring case.
 
-    The containment test is answered by an equi-join: each open task is
-    expanded into the distinct lower-case substrings of its name, which meet
-    the lower-case assigned names on (data_file, text).  No pair of a task and
-    a range is formed unless it matches."""
-    open_runs = task_runs.where(F.col("end_time").isNull())
-    probes = open_runs.select(
-        "data_file", "task_name", "start_time",
-        F.explode(F.array_distinct(_substrings(F.lower("task_name")))).alias("_key"))
-    ranges = task_ranges.withColumn("_key", F.lower("assigned_task_name"))
-    matched = probes.join(ranges, ["data_file", "_key"], "inner")
+    Tasks and ranges meet on their file, which has few open tasks and ranges;
+    the containment test then decides."""
+    open_runs = task_runs.where(F.col("end_time").isNull()).select(
+        F.col("data_file").alias("_file"), "task_name", "start_time")
+    matched = open_runs.join(
+        task_ranges, (F.col("_file") == F.col("data_file"))
+        & F.lower("task_name").contains(F.lower("assigned_task_name"))
+        & (F.col("assigned_task_name") != ""))
     return matched.select("task_name", "start_time", "bucket", "assigned_task_name", "from_idx",
                           "to_idx", "segments_record_count")
 

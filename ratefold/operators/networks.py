@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def provider_networks(providers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def provider_networks(providers: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Connected components of the NPI-group graph, labelled by their
     smallest NPI (as text), with their NPI counts.
 
@@ -17,12 +17,14 @@ def provider_networks(providers: DataFrame, max_rounds: int = 100) -> DataFrame:
     gathered in one task.  Rounds stop when no label changes (one count per
     round reaches the driver); each round is a reliable checkpoint, so a lost
     executor costs at most one round.
+    ``max_rounds`` raises instead of returning networks that are not complete.
     NPIs listed only without a group are networks of their own."""
     edges = (providers.where(F.col("npi").isNotNull() & F.col("provider_group_id").isNotNull())
              .select("provider_group_id", "npi").distinct().checkpoint(eager=True))
     labels = (providers.where(F.col("npi").isNotNull()).select("npi").distinct()
               .withColumn("label", F.col("npi")).checkpoint(eager=True))
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
         group_label = (edges.join(labels, "npi").groupBy("provider_group_id")
                        .agg(F.min("label").alias("g_label")))
         offered = (edges.join(group_label, "provider_group_id").groupBy("npi")
@@ -42,6 +44,9 @@ def provider_networks(providers: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = updated.select("npi", F.col("next").alias("label"))
         if moved == 0:
             break
+        rounds += 1
+        if rounds == max_rounds:
+            raise RuntimeError(f"provider networks still change after {rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("network_size"))
     return (labels.join(sizes, "label")
             .select("npi", F.col("label").alias("network_id"), "network_size"))

@@ -41,10 +41,10 @@ def column_quality_profile(df: DataFrame, columns: Sequence[str] | None = None)
                        .alias("null_count"),
                        F.count("value").alias("distinct_count"),
                        F.sum("n").alias("row_count")))
-    rows = df.agg(F.count(F.lit(1)).alias("_rows"))
-    full = (F.explode(F.array(*[F.lit(c) for c in cols])))
-    names = rows.select(full.alias("column_name"), "_rows")
-    out = names.join(per_column, "column_name", "left")
+    # Every column's pairs add up to the row count; an empty table has none.
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+    out = (names.join(per_column, "column_name", "left")
+           .withColumn("_rows", F.coalesce("row_count", F.lit(0))))
     return out.select(
         "column_name",
         F.coalesce(F.col("null_count"), F.lit(0)).cast("bigint").alias("null_count"),

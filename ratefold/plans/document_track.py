@@ -102,6 +102,8 @@ class DocumentStore:
         """Ingest every name in ``payer_files`` from its latest upload and
         return one success or error record per name."""
         now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        asked = payer_files.select("data_file").distinct()
+        payer_files = self._not_outdated(payer_files)
         parts = document_parts(payer_files).checkpoint(eager=True)
         batch = payer_files.select("data_file").distinct()
         known = batch
@@ -117,7 +119,12 @@ class DocumentStore:
                    .select("data_file", F.lit("error").alias("status"),
                            *[F.lit(None).cast("bigint").alias(c) for c in
                              ("segments", "rate_records", "prices", "provider_references")]))
-        status = status.unionByName(earlier).checkpoint(eager=True)
+        received = parts.where(F.col("part") == "file").groupBy("data_file").agg(
+            F.max("received_at").alias("received_at"))
+        if self.wh.exists(self.STATUS):
+            received = received.unionByName(self.wh.table(self.STATUS).select("data_file", "received_at"))
+        received = received.groupBy("data_file").agg(F.max("received_at").alias("received_at"))
+        status = (status.unionByName(earlier).join(received, "data_file", "left").checkpoint(eager=True))
         batch = affected.checkpoint(eager=True)
         ok = status.where(F.col("status") == "success").select("data_file")
         good = parts.join(ok, "data_file", "left_semi")
@@ -145,9 +152,19 @@ class DocumentStore:
             else:
                 staged.append(self.wh.stage(name, new_rows, partition_by))
         self.wh.publish(staged)
-        out = self.wh.table(self.STATUS).join(batch, "data_file", "left_semi")
+        wanted = batch.unionByName(asked).distinct()
+        out = self.wh.table(self.STATUS).join(wanted, "data_file", "left_semi")
         return out.select(*STATUS_COLUMNS)
 
+    def _not_outdated(self, payer_files: DataFrame) -> DataFrame:
+        """Uploads that are not older than the one a name was last ingested from."""
+        if not self.wh.exists(self.STATUS):
+            return payer_files
+        known = self.wh.table(self.STATUS).select(F.col("data_file").alias("_known"),
+                                                  F.col("received_at").alias("_last"))
+        return payer_files.join(known, (F.col("data_file") == F.col("_known"))
+                                & (F.col("received_at") < F.col("_last")), "left_anti")
+
     def table(self, name: str) -> DataFrame:
         """An ingest table with its columns in their documented order."""
         df = self.wh.table(name)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratefold.schemas import PROVIDER_LANDING_SCHEMA, RATE_LANDING_SCHEMA
+from ratefold.sources.arrivals import MAX_FILE_AGE
 
 # The record numbering runs in Python workers; ship this module's code with
 # the task so executors need not have the package installed.
@@ -142,7 +143,7 @@ def stream_landing_csv(spark: SparkSession, stage: str, schema: T.StructType = R
     full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     raw = (spark.readStream.schema(full).options(**_options(False))
            .option("columnNameOfCorruptRecord", CORRUPT)
-           .option("maxFilesPerTrigger", str(files_per_batch))
+           .option("maxFilesPerTrigger", str(files_per_batch)).option("maxFileAge", MAX_FILE_AGE)
            .csv(f"{stage.rstrip('/')}/{pattern}"))
     return number_records(raw, schema, stage)
 

@@ -80,6 +80,20 @@ class DocumentError(ValueError):
         self.reason = reason
 
 
+def _unique_keys(pairs: list[tuple]) -> dict:
+    """An object's members; a repeated key makes the document invalid, since its
+    readers would disagree on which value counts."""
+    members = dict(pairs)
+    if len(members) != len(pairs):
+        raise DocumentError(INVALID_JSON)
+    return members
+
+
+def _refuse(constant: str):
+    """NaN and Infinity are not JSON."""
+    raise DocumentError(INVALID_JSON)
+
+
 class _Text:
     """A moving window over a text stream, read as the walk advances."""
 
@@ -88,13 +102,13 @@ class _Text:
         self.buf = ""
         self.pos = 0
         self.eof = False
-        self.raw = json.JSONDecoder().raw_decode
+        self.raw = json.JSONDecoder(object_pairs_hook=_unique_keys, parse_constant=_refuse).raw_decode
 
-    def fill(self) -> bool:
+    def fill(self, size: int = 0) -> bool:
         if self.eof:
             return False
         try:
-            chunk = self.stream.read(_READ_SIZE)
+            chunk = self.stream.read(max(size, _READ_SIZE))
         except UnicodeDecodeError as err:
             raise DocumentError(INVALID_JSON) from err
         except (OSError, EOFError, zlib.error) as err:
@@ -129,15 +143,21 @@ class _Text:
         while True:
             try:
                 value, end = self.raw(self.buf, self.pos)
-                # A number at the end of the window may go on in the next read.
-                if end < len(self.buf) or self.eof:
+                # A number cut by the window's end goes on in the next read; cut
+                # behind its point or exponent sign it reads as a shorter one.
+                number = self.buf[self.pos] in "-0123456789"
+                if self.eof or end < len(self.buf) and not (number and self.buf[end] in ".eE"):
                     text = self.buf[self.pos:end]
                     self.pos = end
                     return value, text
+            except DocumentError:
+                raise
             except ValueError:
                 if self.eof:
                     raise
-            self.fill()
+            # Read as much again as the value has so far, so that a large one is
+            # decoded a few times only.
+            self.fill(len(self.buf) - self.pos)
 
 
 def _array(t: _Text, handle):
@@ -166,10 +186,14 @@ def _object(t: _Text, handle):
     if t.peek() == "}":
         t.pos += 1
         return
+    seen = set()
     while True:
         if t.peek() != '"':
             raise ValueError("expected a key")
         key, _ = t.value()
+        if key in seen:
+            raise ValueError("repeated key")
+        seen.add(key)
         t.expect(":")
         yield from handle(key)
         c = t.peek()

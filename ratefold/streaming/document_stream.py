@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ratefold.plans.document_track import DocumentStore
+from ratefold.sources.arrivals import MAX_FILE_AGE
 
 # Columns of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = T.StructType([
@@ -32,7 +33,8 @@ def start_payer_file_stream(spark: SparkSession, stage: str, store: DocumentStor
     the same tables as one run."""
     uploads = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
                .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json*")
-               .option("maxFilesPerTrigger", str(files_per_batch)).load(stage)
+               .option("maxFilesPerTrigger", str(files_per_batch))
+               .option("maxFileAge", MAX_FILE_AGE).load(stage)
                .select(F.element_at(F.split(F.col("path"), "/"), -1).alias("data_file"),
                        F.col("modificationTime").alias("received_at"), "content"))
 

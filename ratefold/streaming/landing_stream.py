@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratefold.operators.landing import DEFAULT_PAYERS, landing_rates
 from ratefold.sources import csv_stage
 from ratefold.schemas import RATE_LINES_SCHEMA
+from ratefold.sources.arrivals import MAX_FILE_AGE
 
 
 def start_rate_line_stream(spark: SparkSession, source_dir: str, output_dir: str,
@@ -22,7 +23,7 @@ def start_rate_line_stream(spark: SparkSession, source_dir: str, output_dir: str
     resumes from the checkpoint, and a batch that was written but not yet
     committed is written again under the same batch id, never twice."""
     source = (spark.readStream.schema(RATE_LINES_SCHEMA)
-              .option("maxFilesPerTrigger", str(files_per_batch))
+              .option("maxFilesPerTrigger", str(files_per_batch)).option("maxFileAge", MAX_FILE_AGE)
               .option("recursiveFileLookup", "true")
               .parquet(source_dir))
     writer = (landing_rates(source, payers).writeStream.format("parquet")
@@ -39,8 +40,8 @@ def start_rate_csv_stream(spark: SparkSession, stage: str, output_dir: str, chec
     """Label and append every rate CSV export that lands under ``stage``.
 
     Files are read whole, oldest first, numbered as in the batch reader, and
-    labelled by payer prefix; lines with a wrong field count are dropped
-    here and left to the batch quarantine of the stage.  The Parquet sink's
+    labelled by payer prefix; lines with a wrong field count go to the table
+    that ``start_rate_csv_quarantine`` keeps.  The Parquet sink's
     commit log makes each file's rows land exactly once across restarts."""
     lines = csv_stage.good_lines(csv_stage.stream_landing_csv(spark, stage,
                                                               files_per_batch=files_per_batch))
@@ -52,6 +53,20 @@ def start_rate_csv_stream(spark: SparkSession, stage: str, output_dir: str, chec
     return writer.start()
 
 
+def start_rate_csv_quarantine(spark: SparkSession, stage: str, output_dir: str, checkpoint_dir: str,
+                              files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Append the lines of every rate CSV export that have a wrong field count,
+    as read, with their file and line number.  Runs beside
+    ``start_rate_csv_stream`` with a checkpoint of its own."""
+    lines = csv_stage.bad_lines(csv_stage.stream_landing_csv(spark, stage,
+                                                             files_per_batch=files_per_batch))
+    writer = (lines.writeStream.format("parquet").option("path", output_dir)
+              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="1 minute")
+    return writer.start()
+
+
 def read_landed(spark: SparkSession, output_dir: str):
     """The rows the stream committed (the file sink's log decides which files count)."""
     return spark.read.parquet(output_dir)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratefold.functions import minutes_between
 from ratefold.plans.warehouse import Warehouse
 from ratefold.schemas import TASK_RUNS_SCHEMA
+from ratefold.sources.arrivals import MAX_FILE_AGE
 
 
 def start_ingestion_elapsed_stream(spark: SparkSession, source_dir: str, warehouse: Warehouse,
@@ -23,7 +24,7 @@ def start_ingestion_elapsed_stream(spark: SparkSession, source_dir: str, warehou
     status row written hours late still updates its file.  Each batch
     publishes the complete result as a new version of ``table``."""
     runs = (spark.readStream.schema(TASK_RUNS_SCHEMA)
-            .option("maxFilesPerTrigger", str(files_per_batch))
+            .option("maxFilesPerTrigger", str(files_per_batch)).option("maxFileAge", MAX_FILE_AGE)
             .option("recursiveFileLookup", "true").parquet(source_dir))
     end = F.coalesce(F.col("end_time"), F.lit(now).cast("timestamp"))
     per_file = runs.groupBy("data_file").agg(F.min("start_time").alias("start_time"),

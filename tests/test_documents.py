@@ -142,7 +142,6 @@ def test_bucket_ranges_cover_every_segment_once(parts):
 
 def test_documents_feed_the_csv_track(parts):
     rate_rows, provider_rows = docs.documents_to_landing(parts)
-    rate_rows = rate_rows.withColumn("line_no", F.lit(1).cast("bigint"))
     flat = rates.build_flattened_rates(rate_rows, provider_rows)
     npis = rows(flat.where(F.col("billing_code") == "L0001").select("npi"))
     assert npis == [("1000000004",), ("1000000005",)]
