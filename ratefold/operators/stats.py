@@ -44,6 +44,12 @@ def _ranked(counted: DataFrame, groups: list[str], value_col: str) -> DataFrame:
         (F.col("_offset") + F.col("_local") - F.col("_c")).alias("_start"))
 
 
+def ranked_values(df: DataFrame, groups: list[str], value_col: str) -> DataFrame:
+    """One row per group and distinct value, with ``_start``: how many of the
+    group's rows have a lower value."""
+    return _ranked(df.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_c")), groups, value_col)
+
+
 def _covers(k):
     """The counted value whose copies span 0-based position ``k``."""
     return (F.col("_start") <= k) & (k < F.col("_end"))

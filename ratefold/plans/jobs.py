@@ -21,6 +21,7 @@ from ratefold.operators import (
     documents,
     governance,
     landing,
+    market,
     monitoring,
     networks,
     quality,
@@ -368,6 +369,40 @@ def mask_description(spark: SparkSession, base_dir: str, role: str | None = "PUB
     return governance.apply_masking(clone, ["description"], role)
 
 
+# -- across payers ---------------------------------------------------------------
+
+def expiring_rates_by_payer(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                            days: int = 90) -> DataFrame:
+    """Rates per payer and billing code that run out within ``days`` days of ``as_of``."""
+    rates_df = csv_track.rates_from_lines(tables.rate_lines(spark, base_dir))
+    return market.expiring_rates_by_payer(rates_df, as_of, days)
+
+
+def conflicting_prices(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Services a payer prices in two or more ways for one provider group at once."""
+    return market.conflicting_prices(csv_track.rates_from_lines(tables.rate_lines(spark, base_dir)), as_of)
+
+
+def market_position_by_tin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each organisation's prices compare with the market's median, per payer."""
+    rate_lines, group_lines = _lines(spark, base_dir)
+    return market.market_position_by_tin(csv_track.rates_from_lines(rate_lines), group_lines)
+
+
+def treatment_cost_by_npi(spark: SparkSession, base_dir: str, codes: list[str] | None = None) -> DataFrame:
+    """Providers ranked by the cost of all ``codes`` together (by default the two busiest)."""
+    rate_lines, group_lines = _lines(spark, base_dir)
+    codes = codes if codes is not None else parameters.busiest_codes(rate_lines)
+    return market.treatment_cost_by_npi(csv_track.rates_from_lines(rate_lines),
+                                        csv_track.providers_from_lines(group_lines), codes)
+
+
+def group_tin_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Provider groups whose tax ids differ between payers, later exports included."""
+    lines = tables.group_lines(spark, base_dir).unionByName(tables.group_updates(spark, base_dir))
+    return market.group_tin_conflicts(lines)
+
+
 # -- ingest monitoring ---------------------------------------------------------
 
 def completed_segment_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from ratefold import schemas
 _DECLARED = {
     "rate_lines": schemas.RATE_LINES_SCHEMA,
     "group_lines": schemas.GROUP_LINES_SCHEMA,
+    "group_updates": schemas.GROUP_LINES_SCHEMA,
     "payer_files": schemas.PAYER_FILES_SCHEMA,
     "task_runs": schemas.TASK_RUNS_SCHEMA,
     "task_ranges": schemas.TASK_RANGES_SCHEMA,
@@ -55,6 +56,10 @@ def group_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread_lines(read_table(spark, base_dir, "group_lines"))
 
 
+def group_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spread_lines(read_table(spark, base_dir, "group_updates"))
+
+
 def payer_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "payer_files")
 
