@@ -36,6 +36,8 @@ PLACE_FACTOR = 2654435761
 SHARD_BYTES = 1 << 18
 # Segments of one anchor that one task compares.
 ANCHOR_SEGMENTS = 20_000
+# Texts that are cut and returned together.
+CUT_ROWS = 500
 
 
 # -- suffix arrays -----------------------------------------------------------
@@ -421,7 +423,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
 def _cut(docs: DataFrame) -> DataFrame:
     """Remove the strings at ``starts`` (runs of ``lengths`` strings) from each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (large.slice(at, CUT_ROWS) for large in batches for at in range(0, large.num_rows, CUT_ROWS)):
             removed, spans, kept = [], [], []
             texts = batch.column(1).cast(pa.large_binary())
             for value, starts, lengths in zip(texts, batch.column(2), batch.column(3)):

@@ -13,7 +13,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-PIECE = 1 << 20
+# Bytes looked at together: the arrays made for them take about a hundred times as much.
+PIECE = 1 << 18
 BASE = 0x9E3779B97F4A7C15 | 1
 WHITE = frozenset(b" \t\n\v\f\r")
 
@@ -71,7 +72,7 @@ def _room(n: int) -> int:
 def word_hashes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, text after text, and the offsets of each text in them.
 
-    Works through pieces of about a megabyte that end between texts or, inside a
+    Works through pieces of ``PIECE`` bytes that end between texts or, inside a
     longer text, between words."""
     hashes, firsts = [], []
     begin, total = 0, len(data)
