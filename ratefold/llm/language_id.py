@@ -28,6 +28,9 @@ DIMENSIONS = 16
 TEXTS_PER_LANGUAGE = 600
 # Share of rightly labelled texts that the rejection limit may cost at most.
 CLEAN_LOSS = 0.001
+# The rejection limit is never higher: a text in two known languages gives each about
+# one half, and is no reason to drop it.
+HIGHEST_LIMIT = 0.4
 
 # Bytes as features: A-Z lowered, other ASCII outside letters as a blank.
 LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32
@@ -126,15 +129,14 @@ def fit(profiles: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, class
 
 def calibrate(model: Model, logits: np.ndarray, labels: np.ndarray) -> None:
     """Set the softmax's sharpness to the most likely one, and the limit so that it
-    costs few right answers.  The limit stays under one half: a language that is
-    likelier than all others together is never rejected."""
+    costs few right answers."""
     def loss(sharpness):
         p = softmax(logits * sharpness)[np.arange(len(labels)), labels]
         return -np.log(np.maximum(p, 1e-12)).mean()
     model.sharpness = float(min(np.geomspace(0.1, 10, 41), key=loss))
     p = softmax(logits * model.sharpness)
     right = p.max(axis=1)[p.argmax(axis=1) == labels]
-    model.limit = float(min(0.5, np.quantile(right, CLEAN_LOSS))) if len(right) else 0.0
+    model.limit = float(min(HIGHEST_LIMIT, np.quantile(right, CLEAN_LOSS))) if len(right) else 0.0
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", id_column: str = "doc_id",
