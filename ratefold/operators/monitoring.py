@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratefold.functions import minutes_between, parse_whole_json
@@ -119,6 +119,29 @@ def task_failure_summary(task_runs: DataFrame) -> DataFrame:
                  F.count_distinct("task_name").alias("tasks")))
 
 
+def ingest_status_history(status_log: DataFrame) -> DataFrame:
+    """Every distinct status record of every ingest run, with the run's number within
+    its file, whether it is the file's last run, and how the task ended.
+
+    Runs are numbered on one row per file and run, so a file with very many records
+    is not sorted by one task."""
+    records = status_log.select("data_file", "run_started_at", "task_name", "start_time", "end_time",
+                                "task_ret_status", "inserted_at").distinct()
+    in_file = Window.partitionBy("_file").orderBy("_run")
+    runs = (records.select(F.col("data_file").alias("_file"), F.col("run_started_at").alias("_run")).distinct()
+            .select("_file", "_run", F.row_number().over(in_file).cast("bigint").alias("run_no"),
+                    F.lead(F.lit(1)).over(in_file).isNull().alias("latest_run")))
+    obj = status_object(F.col("task_ret_status"))
+    outcome = (F.when(F.col("end_time").isNull(), F.lit("open"))
+               .when(obj.isNull(), F.lit("unreadable"))
+               .when(has_value(obj, "Parsing_error"), F.lit("failed"))
+               .otherwise(F.lit("done")))
+    return (records.join(runs, F.col("data_file").eqNullSafe(F.col("_file"))
+                         & F.col("run_started_at").eqNullSafe(F.col("_run")))
+            .select("data_file", "run_no", "run_started_at", "latest_run", "task_name", "start_time",
+                    "end_time", "task_ret_status", "inserted_at", outcome.alias("outcome")))
+
+
 def without_file(df: DataFrame, data_file: str, column: str = "data_file") -> DataFrame:
     """Rows of every file but ``data_file``; the name is bound as a value and
     compared exactly, and rows with a NULL file stay."""

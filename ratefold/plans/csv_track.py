@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from ratefold.operators import landing, rates
 from ratefold.plans.warehouse import Warehouse
+from ratefold.schemas import RATE_LANDING_COLUMNS
 
 
 def labelled_landing(rate_lines: DataFrame) -> DataFrame:
@@ -47,6 +48,7 @@ class CsvTrack:
 
     RAW_RATES = "raw_rates"
     RAW_PROVIDERS = "raw_providers"
+    GROWING_RATES = "rate_loads"
     QUARANTINE = "rate_quarantine"
     RATES = "rates"
     PROVIDERS = "providers"
@@ -63,6 +65,18 @@ class CsvTrack:
         self.wh.write(self.RAW_PROVIDERS, landing.landing_providers(group_lines))
         return landing.load_report(raw)
 
+    def declare_landing(self) -> None:
+        """The rate landing table, empty; ``inserted_at`` defaults to the time of a load."""
+        columns = [f"`{c}` string" for c in RATE_LANDING_COLUMNS]
+        self.wh.declare(self.GROWING_RATES, ", ".join([
+            "source_file string", "line_no bigint", *columns, "inserted_at timestamp DEFAULT current_timestamp()"]))
+
+    def append_landing(self, rate_lines: DataFrame, load_id: str) -> int:
+        """Append lines as they are; returns the rows added, 0 for a load sent again."""
+        stored = self.wh.table(self.GROWING_RATES).columns
+        return self.wh.append(self.GROWING_RATES, rate_lines.select(
+            *[c for c in rate_lines.columns if c in stored]), load_id)
+
     def build_rates(self, landing_rows: DataFrame | None = None) -> DataFrame:
         """Write the quarantine and the rates table from one pass over the
         checked landing rows (parsed once, kept for both writes)."""

@@ -13,6 +13,7 @@ rewritten and readers never see a file half replaced.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from ratefold.functions import cleansed_basename
 from ratefold.operators import documents as docs
 from ratefold.plans.warehouse import Warehouse
-from ratefold.schemas import TASK_RANGES_SCHEMA, TASK_RUNS_SCHEMA
+from ratefold.schemas import STATUS_LOG_SCHEMA, TASK_RANGES_SCHEMA, TASK_RUNS_SCHEMA
 from ratefold.sources.documents import split_documents
 
 STATUS_COLUMNS = ["data_file", "status", "segments", "rate_records", "prices", "provider_references"]
@@ -69,6 +70,7 @@ class DocumentStore:
     TASK_RANGES = "task_ranges"
     TASK_RUNS = "task_runs"
     STATUS = "ingest_status"
+    HISTORY = "status_log"
 
     # Every ingest table is partitioned by file, so a re-ingest or a delete
     # swaps or drops that file's partitions and leaves the rest untouched.
@@ -152,6 +154,7 @@ class DocumentStore:
             else:
                 staged.append(self.wh.stage(name, new_rows, partition_by))
         self.wh.publish(staged)
+        self._add_to_history(ok, now)
         wanted = batch.unionByName(asked).distinct()
         out = self.wh.table(self.STATUS).join(wanted, "data_file", "left_semi")
         return out.select(*STATUS_COLUMNS)
@@ -165,6 +168,14 @@ class DocumentStore:
         return payer_files.join(known, (F.col("data_file") == F.col("_known"))
                                 & (F.col("received_at") < F.col("_last")), "left_anti")
 
+    def _add_to_history(self, ingested: DataFrame, now: dt.datetime) -> None:
+        """Keep this run's status records for good; ``delete_file`` leaves them."""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STATUS_LOG_SCHEMA.fields)
+        self.wh.declare(self.HISTORY, columns)
+        records = self.wh.table(self.TASK_RUNS).join(ingested, "data_file", "left_semi")
+        self.wh.append(self.HISTORY, records.withColumn("run_started_at", F.lit(now).cast("timestamp"))
+                       .select(*STATUS_LOG_SCHEMA.fieldNames()), uuid.uuid4().hex)
+
     def table(self, name: str) -> DataFrame:
         """An ingest table with its columns in their documented order."""
         df = self.wh.table(name)

@@ -11,6 +11,7 @@ Report jobs without explicit parameters use the data-derived defaults of
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ from ratefold.plans.warehouse import Warehouse, files_read_for_lookup
 from ratefold.session import shared_dir
 from ratefold.sources import tables
 
+log = logging.getLogger(__name__)
+
 # Fixed clock for the monitoring reports, so repeated runs agree.
 DEFAULT_NOW = dt.datetime(2027, 1, 31, 0, 0, 0)
 # Day the current-rates report is taken on.
@@ -59,6 +62,24 @@ def load_payer_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     return track.wh.table(CsvTrack.RAW_RATES)
 
 
+def append_landing_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grow one stored landing table: the first payer's lines, then a new column, then all
+    other lines, sent twice as after a lost reply."""
+    lines = tables.rate_lines(spark, base_dir)
+    first = F.coalesce(F.col("source_file").startswith("kestrel_health/"), F.lit(False))
+    track = CsvTrack(run_warehouse(spark))
+    track.declare_landing()
+    added = {"first payer": track.append_landing(lines.where(first), "first payer")}
+    track.wh.add_column(CsvTrack.GROWING_RATES, "service_code_array", "array<string>")
+    others = rates.parse_service_codes(lines.where(~first))
+    for attempt in ("other payers", "other payers, sent again"):
+        added[attempt] = track.append_landing(others, "other payers")
+    log.info("rows appended: %s", added)
+    return track.wh.table(CsvTrack.GROWING_RATES).select(
+        "source_file", "line_no", "billing_code", "negotiated_rate", "provider_references", "service_code",
+        "service_code_array", "inserted_at")
+
+
 def stamp_payer_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stamp the first payer's labels on every landing row, as a table rewrite."""
     wh = run_warehouse(spark)
@@ -427,6 +448,11 @@ def task_failure_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.task_failure_summary(tables.task_runs(spark, base_dir))
 
 
+def ingest_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status records of all ingest runs, numbered per file."""
+    return monitoring.ingest_status_history(tables.status_log(spark, base_dir))
+
+
 def delete_file_rows(spark: SparkSession, base_dir: str, data_file: str | None = None) -> DataFrame:
     """Delete one file's rows from every ingest table before a re-ingest.
 
@@ -452,7 +478,10 @@ def delete_file_rows(spark: SparkSession, base_dir: str, data_file: str | None =
 # -- document track ------------------------------------------------------------
 
 def _parts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return document_track.document_parts(tables.payer_files(spark, base_dir))
+    """The parts of every document, written first: reports use them several times, and
+    splitting a document is the costly step."""
+    parts = document_track.document_parts(tables.payer_files(spark, base_dir))
+    return run_warehouse(spark).write("document_parts", parts)
 
 
 def ingest_payer_files(spark: SparkSession, base_dir: str, segments_per_task: int = 500,
@@ -464,15 +493,18 @@ def ingest_payer_files(spark: SparkSession, base_dir: str, segments_per_task: in
 
 
 def extract_file_header(spark: SparkSession, base_dir: str) -> DataFrame:
-    return documents.extract_file_header(_parts(spark, base_dir))
+    return run_warehouse(spark).write(document_track.DocumentStore.FILE_HEADER,
+                                      documents.extract_file_header(_parts(spark, base_dir)))
 
 
 def extract_segment_headers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return documents.extract_segment_headers(_parts(spark, base_dir))
+    return run_warehouse(spark).write(document_track.DocumentStore.SEGMENT_HEADER,
+                                      documents.extract_segment_headers(_parts(spark, base_dir)))
 
 
 def extract_provider_references(spark: SparkSession, base_dir: str) -> DataFrame:
-    return documents.extract_provider_references(_parts(spark, base_dir))
+    return run_warehouse(spark).write(document_track.DocumentStore.PROVIDER_REFERENCES,
+                                      documents.extract_provider_references(_parts(spark, base_dir)))
 
 
 def chunk_segments(spark: SparkSession, base_dir: str, chunk_size: int = 1000) -> DataFrame:
@@ -486,7 +518,8 @@ def chunk_segments(spark: SparkSession, base_dir: str, chunk_size: int = 1000) -
 
 def bucket_segments(spark: SparkSession, base_dir: str, segments_per_task: int = 500) -> DataFrame:
     files = _parts(spark, base_dir).where((F.col("part") == "file") & F.col("problem").isNull())
-    return documents.bucket_segments(files, segments_per_task)
+    return run_warehouse(spark).write(document_track.DocumentStore.TASK_RANGES,
+                                      documents.bucket_segments(files, segments_per_task))
 
 
 def basename_collisions(spark: SparkSession, base_dir: str) -> DataFrame:

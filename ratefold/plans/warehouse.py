@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from ratefold.session import shared_dir
 
+# Partition column of tables that grow load by load.
+LOAD_ID = "load_id"
+
 
 class Warehouse:
     """Named tables, each a catalog entry over its latest committed version."""
@@ -183,6 +186,32 @@ class Warehouse:
                            f"({self._spec(spec)})")
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
+    # -- tables that grow load by load ---------------------------------------
+    def declare(self, name: str, columns: str) -> None:
+        """Create ``name`` empty, if it is not there, for ``append``.
+
+        ``columns`` is DDL and may hold defaults, which fill columns that a load lacks."""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns}, `{LOAD_ID}` string) "
+                       f"USING parquet PARTITIONED BY (`{LOAD_ID}`) "
+                       f"LOCATION {self._literal(self._new_location(name))}")
+
+    def append(self, name: str, rows: DataFrame, load_id: str) -> int:
+        """Add ``rows`` to a declared table; returns how many were added.
+
+        A load is one partition, which readers see once it is complete.  Sending a load
+        again adds nothing, and a load that failed half-way is written anew."""
+        part = {LOAD_ID: load_id}
+        if {LOAD_ID: load_id} in self.partitions(name):
+            return 0
+        columns = ", ".join(f"`{c}`" for c in rows.columns)
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION ({self._spec(part)}) "
+                       f"({columns}) SELECT {columns} FROM {{rows}}", rows=rows)
+        return self.table(name).where(F.col(LOAD_ID) == F.lit(load_id)).count()
+
+    def add_column(self, name: str, column: str, type_: str) -> None:
+        """Add a nullable column to a stored table; no file is rewritten."""
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS (`{column}` {type_})")
+
     # -- whole-table operations ---------------------------------------------
     def clone(self, source: str, target: str) -> DataFrame:
         """An independent copy of ``source`` under ``target``: later writes to

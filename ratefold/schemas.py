@@ -72,6 +72,10 @@ TASK_RUNS_SCHEMA = T.StructType([
     T.StructField("task_ret_status", T.StringType()),
     T.StructField("inserted_at", T.TimestampType()),
 ])
+# Status records of all ingest runs of a file, earlier ones included.
+STATUS_LOG_SCHEMA = T.StructType(
+    [TASK_RUNS_SCHEMA["data_file"], T.StructField("run_started_at", T.TimestampType()),
+     *TASK_RUNS_SCHEMA.fields[1:]])
 TASK_RANGES_SCHEMA = T.StructType([
     T.StructField("bucket", T.StringType()),
     T.StructField("data_file", T.StringType()),

@@ -18,6 +18,7 @@ _DECLARED = {
     "payer_files": schemas.PAYER_FILES_SCHEMA,
     "task_runs": schemas.TASK_RUNS_SCHEMA,
     "task_ranges": schemas.TASK_RANGES_SCHEMA,
+    "status_log": schemas.STATUS_LOG_SCHEMA,
 }
 
 
@@ -68,5 +69,9 @@ def task_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "task_runs")
 
 
+def status_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "status_log")
+
+
 def task_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "task_ranges")
