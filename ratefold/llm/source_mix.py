@@ -3,12 +3,16 @@
 Documents are counted by source and exact length.  A source whose budget exceeds
 its size is taken whole as often as it fits; what remains of the budget is filled
 from the length counts: an even share of every length first, then whole documents
-while they fit, and the last stretch by bounded-knapsack dynamic programming.  The
-chosen number of documents of each length is then drawn by a seeded hash.
+while they fit, and the last stretch, which has room for the longest document, by
+bounded-knapsack dynamic programming.  The chosen number of documents of each length
+is then drawn by a seeded hash.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +21,10 @@ from ratefold.llm.store import written
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3.0
-# Words of a budget left to dynamic programming: its bit sets hold one bit a word.
+# Words of a budget left to dynamic programming at least; its arrays hold one entry a word.
 EXACT_WORDS = 50_000
+# A stretch of so many words is not widened further to come closer to the budget.
+WIDEST_WORDS = 2_000_000
 # Documents of one source and length that are ranked together.
 DRAW_ROWS = 10_000
 
@@ -52,55 +58,86 @@ def subset_sum(counts: dict[int, int], budget: int) -> dict[int, int]:
     """How many items of each length to take so that their sum comes as close to
     ``budget`` as any choice does, by bounded-knapsack programming.
 
-    ``counts`` maps length to available items.  Reachable sums up to twice the budget
-    are the bits of one integer; a length with n items enters as bundles of 1, 2, 4, ...
-    items."""
-    most, reach, steps = 2 * budget, 1, []
-    mask = (1 << most + 1) - 1
+    ``counts`` maps length to available items.  A length with n items enters as bundles
+    of 1, 2, 4, ... items; for every sum that can be the closest, one array holds the
+    bundle that reached it first."""
+    most = budget + min(budget, max(counts, default=0))
+    first, bundles = np.full(most + 1, -1, np.int32), [(0, 0)]
+    first[0] = 0
     for length in sorted(counts, reverse=True):
         left, bundle = min(counts[length], most // length if length else 0), 1
         while left > 0:
             n = min(bundle, left)
-            steps.append((length, n, reach))
-            reach = (reach | reach << length * n) & mask
+            above = first[length * n:]
+            above[(first[:len(above)] >= 0) & (above < 0)] = len(bundles)
+            bundles.append((length, n))
             left, bundle = left - n, bundle * 2
-        if reach >> budget & 1:
+        if first[budget] >= 0:
             break
-    at = (reach & (1 << budget + 1) - 1).bit_length() - 1
-    above = reach >> budget
-    if above:
-        next_up = budget + (above & -above).bit_length() - 1
-        at = next_up if next_up - budget < budget - at else at
+    reached = first >= 0
+    at = budget - int(reached[budget::-1].argmax())
+    over = int(reached[budget:].argmax())
+    if reached[budget + over] and over < budget - at:
+        at = budget + over
     taken: dict[int, int] = {}
-    for length, n, before in reversed(steps):
-        if not before >> at & 1:
-            at -= length * n
-            taken[length] = taken.get(length, 0) + n
+    while at:
+        length, n = bundles[first[at]]
+        taken[length] = taken.get(length, 0) + n
+        at -= length * n
     return taken
 
 
-def fit_budget(counts: dict[int, int], budget: int, exact_words: int = EXACT_WORDS) -> dict[int, int]:
-    """Documents to take of each length for ``budget`` words (less than all)."""
-    total = sum(length * n for length, n in counts.items())
-    if budget >= total:
-        return dict(counts)
-    # Leave about half the exact stretch open below an even share of every length.
-    share = max(0, budget - exact_words // 2) / total if total else 0
-    taken = {length: int(n * share) for length, n in counts.items()}
+def _fill(counts: dict[int, int], budget: int, stretch: int, free: int) -> dict[int, int]:
+    """An even share of every length, whole documents while they fit, and the last
+    ``stretch`` words by knapsack; the shortest documents, up to ``free`` words of them,
+    are left to the knapsack alone."""
+    dealt = dict(counts)
+    for length in sorted(filter(None, counts)):
+        n = min(counts[length], free // length)
+        dealt[length] -= n
+        free -= length * n
+    total = sum(length * n for length, n in dealt.items())
+    # Leave about half the stretch open below an even share of every length.
+    share = min(1, max(0, budget - stretch // 2) / total) if total else 0
+    taken = {length: int(n * share) for length, n in dealt.items()}
     left = budget - sum(length * n for length, n in taken.items())
-    for length in sorted(counts, reverse=True):
-        if left <= exact_words:
+    for length in sorted(filter(None, dealt), reverse=True):
+        if left <= stretch:
             break
-        if length:
-            more = min(counts[length] - taken[length], (left - exact_words // 2) // length)
-            taken[length] += max(0, more)
-            left -= length * max(0, more)
+        more = min(dealt[length] - taken[length], (left - stretch // 2) // length)
+        taken[length] += more
+        left -= length * more
     rest = {length: counts[length] - taken[length] for length in counts if length}
-    for length, n in subset_sum(rest, min(left, exact_words)).items():
+    for length, n in subset_sum(rest, left).items():
         taken[length] += n
     return taken
 
 
+def fit_budget(counts: dict[int, int], budget: int, exact_words: int = EXACT_WORDS) -> dict[int, int]:
+    """Documents to take of each length for ``budget`` words (less than all).
+
+    The knapsack's stretch holds the longest document twice, so that no document is too
+    long for it.  While the budget is missed, the stretch grows, up to the whole budget
+    or ``WIDEST_WORDS``."""
+    if budget >= sum(length * n for length, n in counts.items()):
+        return dict(counts)
+    unit = math.gcd(*counts)
+    least = min(budget % unit, -budget % unit)
+    stretch = max(exact_words, 2 * max(counts))
+    best, missed = {}, math.inf
+    while True:
+        for free in (0, stretch // 2):
+            taken = _fill(counts, budget, stretch, free)
+            off = abs(budget - sum(length * n for length, n in taken.items()))
+            if off < missed:
+                best, missed = taken, off
+            if missed == least:
+                return best
+        if stretch >= min(2 * budget, WIDEST_WORDS):
+            return best
+        stretch *= 4
+
+
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                 source: str = "source", weights: tuple[float, ...] = WEIGHTS,
                 max_repeats: float = MAX_REPEATS, seed: int = 17) -> DataFrame:

@@ -144,6 +144,18 @@ def test_subset_sum_is_as_close_as_any_choice():
         assert sum(k * n for k, n in taken.items()) == min(sums, key=lambda s: (abs(s - budget), s))
 
 
+@pytest.mark.parametrize("counts, budget", [
+    ({300_000: 1, 100: 400}, 320_000),
+    ({300_000: 10, 100: 400}, 3_020_000),
+    ({300_000: 1000, 100: 400}, 150_030_000),
+    ({300_000: 1, 300_050: 1, 100: 400}, 320_050),
+    ({200_000 + 7919 * i: 1 for i in range(12)}, 6 * 200_000 + 7919 * 30)])
+def test_budgets_with_long_documents_are_met(counts, budget):
+    taken = source_mix.fit_budget(counts, budget)
+    assert sum(k * n for k, n in taken.items()) == budget
+    assert all(0 <= n <= counts[k] for k, n in taken.items())
+
+
 def test_secrets_by_pattern_and_by_learned_format(spark):
     # All credentials here are made up for the test.
     import random
