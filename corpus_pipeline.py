@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from ratefold.llm import decontaminate, language_id, line_dedup, near_dedup, source_mix
 from ratefold.llm.store import read_table, written
 
+# Documents whose shingle sets share this much of their union are near copies.
+NEAR_PERCENT = 80
+
 
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """``docs`` but for the ids in ``gone(doc_id)``."""
@@ -37,7 +40,7 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _without(docs, near_dedup.find_groups(docs).where(~F.col("kept")))
+    return _without(docs, near_dedup.find_groups(docs, percent=NEAR_PERCENT).where(~F.col("kept")))
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

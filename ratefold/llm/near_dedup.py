@@ -37,17 +37,28 @@ from ratefold.llm.textbytes import (
 
 SHINGLE_WORDS = 5
 SIMILARITY = 85  # percent
-BANDS, BAND_ROWS = 32, 6  # a pair of similarity 0.85 shares no band once in 4 million
+HASHES = 200  # in a signature, at most
+UNMET = 3e-7  # chance that a pair just similar enough shares no band
+BAND_NUMBERS = 256
 MISS = 1e-8
 BATCH_HASHES = 32
-# Bands looked at per round; most groups are linked after the first.
-ROUNDS = ((0, 2), (2, BANDS))
+# First bands of the rounds; most groups are linked after the first round.
+ROUNDS = (0, 2)
 BLOCK_ROWS = 2000
 
 WORD_BYTES = lower_table(lambda b: b not in WHITE)
 _random = np.random.default_rng(1)
-FACTORS = _random.integers(0, 1 << 32, BANDS * BAND_ROWS, np.uint32) | np.uint32(1)
-SHIFTS = _random.integers(0, 1 << 32, BANDS * BAND_ROWS, np.uint32)
+FACTORS = _random.integers(0, 1 << 32, HASHES, np.uint32) | np.uint32(1)
+SHIFTS = _random.integers(0, 1 << 32, HASHES, np.uint32)
+
+
+def band_shape(percent: int) -> tuple[int, int]:
+    """(bands, hashes in each): the longest bands of which ``HASHES`` hashes hold enough
+    for a pair of ``percent`` similarity to share one, but for a chance of ``UNMET``."""
+    def apart(rows, bands):
+        return (1 - (percent / 100) ** rows) ** bands
+    rows = max((r for r in range(1, HASHES + 1) if apart(r, HASHES // r) <= UNMET), default=1)
+    return next((b for b in range(1, HASHES // rows) if apart(rows, b) <= UNMET), HASHES // rows), rows
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -60,23 +71,23 @@ def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         yield first, np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])])
 
 
-def signatures(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """MinHash signature of each set; sets without shingles are skipped."""
+def signatures(hashes: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
+    """MinHash signature of ``size`` hashes of each set; sets without shingles are skipped."""
     starts = offsets[:-1][np.diff(offsets) > 0]
-    out = np.empty((len(starts), len(FACTORS)), np.uint32)
+    out = np.empty((len(starts), size), np.uint32)
     if len(starts):
         low = (hashes >> np.uint64(32)).astype(np.uint32)
-        for k, (factor, shift) in enumerate(zip(FACTORS, SHIFTS)):
+        for k, (factor, shift) in enumerate(zip(FACTORS[:size], SHIFTS[:size])):
             out[:, k] = np.minimum.reduceat(low * factor + shift, starts)
     return out
 
 
-def band_hashes(signature: np.ndarray) -> np.ndarray:
+def band_hashes(signature: np.ndarray, bands: int, band_rows: int) -> np.ndarray:
     """A 64-bit hash of each band; the band's number is in its last bits."""
-    out = np.zeros((len(signature), BANDS), np.uint64)
-    for k in range(BAND_ROWS):
-        out = mix(out + signature[:, k::BAND_ROWS].astype(np.uint64) + np.uint64(k + 1))
-    return out & ~np.uint64(BANDS - 1) | np.arange(BANDS, dtype=np.uint64)
+    out = np.zeros((len(signature), bands), np.uint64)
+    for k in range(band_rows):
+        out = mix(out + signature[:, k::band_rows].astype(np.uint64) + np.uint64(k + 1))
+    return out & ~np.uint64(BAND_NUMBERS - 1) | np.arange(bands, dtype=np.uint64)
 
 
 def set_identity(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,14 +98,16 @@ def set_identity(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return sums(mix(hashes)), sums(mix(hashes ^ np.uint64(0xA5A5A5A5A5A5A5A5)))
 
 
-def _scan(docs: DataFrame) -> DataFrame:
+def _scan(docs: DataFrame, shape: tuple[int, int]) -> DataFrame:
     """(id, text_key, n_shingles, set1, set2, bands) of ``docs(id, text_key, text)``."""
+    size = math.prod(shape)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, offsets in shingle_sets(batch.column(2)):
                 n, (one, two) = np.diff(offsets), set_identity(hashes, offsets)
-                bands = band_hashes(signatures(hashes, offsets)).view(np.int64)
-                ends = np.concatenate([[0], np.cumsum(np.where(n > 0, BANDS, 0))]).astype(np.int32)
+                bands = band_hashes(signatures(hashes, offsets, size), *shape).view(np.int64)
+                ends = np.concatenate([[0], np.cumsum(np.where(n > 0, shape[0], 0))]).astype(np.int32)
                 part = batch.slice(first, len(n))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(n, pa.int64()), pa.array(one.view(np.int64)),
@@ -106,7 +119,7 @@ def _scan(docs: DataFrame) -> DataFrame:
                                 "bands array<long>")
 
 
-def _full_sets(docs: DataFrame) -> DataFrame:
+def _full_sets(docs: DataFrame, size: int) -> DataFrame:
     """(set1, set2, signature, shingles) of ``docs(text)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +128,7 @@ def _full_sets(docs: DataFrame) -> DataFrame:
                 one, two = set_identity(hashes, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(one[keep].view(np.int64)), pa.array(two[keep].view(np.int64)),
-                     pa.array([row.tobytes() for row in signatures(hashes, offsets)], pa.binary()),
+                     pa.array([row.tobytes() for row in signatures(hashes, offsets, size)], pa.binary()),
                      pa.array([hashes[a:b].tobytes() for a, b in zip(offsets[:-1][keep], offsets[1:][keep])],
                               pa.binary())], ["set1", "set2", "signature", "shingles"])
 
@@ -178,16 +191,15 @@ def link_bucket(nodes: list[int], groups: list[int], signature: np.ndarray, sets
     return links
 
 
-def _links(members: DataFrame, percent: int) -> DataFrame:
+def _links(members: DataFrame, percent: int, size: int) -> DataFrame:
     """(a, b) for ``members(bucket, part, node, component, signature, shingles)``."""
-    total = BANDS * BAND_ROWS
-    least = [(n, least_matches(n, percent / 100)) for n in range(BATCH_HASHES, total + 1, BATCH_HASHES)]
+    least = [(n, least_matches(n, percent / 100)) for n in range(BATCH_HASHES, size + 1, BATCH_HASHES)]
 
     def work(rows: list[tuple]) -> list[tuple[int, int]]:
         if len(rows) < 2:
             return []
         return link_bucket([r[2] for r in rows], [r[3] for r in rows],
-                           np.frombuffer(b"".join(r[4] for r in rows), np.uint32).reshape(len(rows), total),
+                           np.frombuffer(b"".join(r[4] for r in rows), np.uint32).reshape(len(rows), size),
                            [np.frombuffer(r[5], np.uint64) for r in rows], percent, least)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,9 +235,11 @@ def find_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     document: rows repeating an id are linked by their texts only, and all rows with
     the component's id are kept.  NULL ids name a component only if it has no other.
     """
+    shape = band_shape(percent)
+    size = math.prod(shape)
     given = docs.select(F.col(id_column).alias("id"), F.xxhash64(F.col(id_column), F.col(text)).alias("text_key"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
-    scanned = written(_scan(given).withColumn("row", F.monotonically_increasing_id()), "signatures")
+    scanned = written(_scan(given, shape).withColumn("row", F.monotonically_increasing_id()), "signatures")
 
     classes = written(scanned.where(F.col("n_shingles") > 0).groupBy("set1", "set2")
                       .agg(F.min(F.struct("row", "text_key")).alias("least"), F.first("bands").alias("bands"))
@@ -240,15 +254,15 @@ def find_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     # Full sets are made again from the texts, for members of shared buckets only.
     met = members.select(F.col("node").alias("met")).distinct().join(classes, F.col("met") == F.col("node"))
     marked = sketch.mark_members(given, F.col("text_key"), sketch.bitmap(met, "text_key"), "met")
-    sets = written(_full_sets(marked.where("met").select("text"))
+    sets = written(_full_sets(marked.where("met").select("text"), size)
                    .join(met.select(F.col("set1").alias("s1"), F.col("set2").alias("s2"), "node"),
                          (F.col("set1") == F.col("s1")) & (F.col("set2") == F.col("s2")))
                    .select(F.col("node").alias("set_node"), "signature", "shingles")
                    .dropDuplicates(["set_node"]), "shingle-sets")
 
     links, labels = None, None
-    for first, last in ROUNDS:
-        band = F.pmod("bucket", F.lit(BANDS))
+    for first, last in zip(ROUNDS, (*ROUNDS[1:], shape[0])):
+        band = F.pmod("bucket", F.lit(BAND_NUMBERS))
         rows = members.where((band >= first) & (band < last))
         if labels is None:
             rows = rows.withColumn("component", F.col("node"))
@@ -267,7 +281,7 @@ def find_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
         work = (rows.join(mixed, F.col("bucket") == F.col("mixed_bucket"))
                 .select("bucket", "node", "component", F.explode(parts).alias("part"))
                 .join(sets, F.col("node") == F.col("set_node")))
-        found = written(_links(work, percent), "near-links")
+        found = written(_links(work, percent, size), "near-links")
         links = found if links is None else links.unionByName(found)
         labels = components(links)
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import zstandard
 
+import corpus_pipeline
 from ratefold.llm import components, decontaminate, near_dedup, passage_dedup, warc
 from tests.llm import corpus
 
@@ -47,6 +48,25 @@ def test_near_duplicates_lose_no_link(spark, docs):
     assert near_dedup.find_groups(corpus.empty(spark)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [10, 50, 80, 85, 99, 100])
+def test_bands_miss_hardly_a_pair(percent):
+    bands, rows = near_dedup.band_shape(percent)
+    assert bands * rows <= near_dedup.HASHES
+    assert (1 - (percent / 100) ** rows) ** bands <= 3e-7
+
+
+def test_mix_holds_no_copies_of_four_fifths(spark):
+    # Made-up texts: each pair shares 41 of 51 shingles, 80.4 percent.
+    rows = []
+    for i in range(30):
+        words = [f"t{i}w{k}" for k in range(50)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:45], *(f"u{i}w{k}" for k in range(5))]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_dedup.find_groups(docs).where("kept").count() == 60
+    left = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert sorted(r["doc_id"] for r in left.collect()) == list(range(0, 60, 2))
+
+
 def test_blocks_of_a_large_bucket_meet(spark, docs, monkeypatch):
     want = sorted(map(tuple, near_dedup.find_groups(docs[1]).collect()))
     monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 2)
