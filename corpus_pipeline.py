@@ -18,10 +18,18 @@ from ratefold.llm.store import read_table, written
 NEAR_PERCENT = 80
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``gone(doc_id)``."""
-    gone = gone.select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` of its own for each row, as ids may be NULL or repeat.
+    Keys are in the order of the ids, NULL last."""
+    row = F.monotonically_increasing_id()
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), row.alias("row"))
+    return written(docs.withColumn("row_key", key), "numbered")
+
+
+def _without(numbered: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents of ``numbered`` but for the rows in ``gone(row_key)``."""
+    gone = gone.select(F.col("row_key.row").alias("gone_row"))
+    return numbered.join(gone, F.col("row_key.row") == F.col("gone_row"), "left_anti").drop("row_key")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,13 +48,16 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _without(docs, near_dedup.find_groups(docs, percent=NEAR_PERCENT).where(~F.col("kept")))
+    numbered = _numbered(docs)
+    groups = near_dedup.find_groups(numbered, "row_key", percent=NEAR_PERCENT)
+    return _without(numbered, groups.where(~F.col("kept")))
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return _without(docs, leaks.where("contaminated"))
+    numbered = _numbered(docs)
+    leaks = decontaminate.find_leaks(numbered, read_table(spark, folder, "benchmark"), "row_key")
+    return _without(numbered, leaks.where("contaminated"))
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -67,6 +67,20 @@ def test_mix_holds_no_copies_of_four_fifths(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == list(range(0, 60, 2))
 
 
+def test_stages_drop_rows_and_not_ids(spark, tmp_path):
+    # Made-up texts under NULL and repeated ids.
+    one, two, three, leak = (" ".join(f"{c}{k}" for k in range(30)) for c in "abcd")
+    rows = [(None, one), (None, two), (1, one), (1, one), (1, three), (2, three), (None, leak), (2, leak + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert left.columns == docs.columns
+    got = [tuple(r) for r in left.collect()]
+    assert sorted(got, key=str) == sorted([(None, two), (1, one), (1, three), (2, leak + " end")], key=str)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = corpus_pipeline.uncontaminated(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(rows[:6], key=str)
+
+
 def test_blocks_of_a_large_bucket_meet(spark, docs, monkeypatch):
     want = sorted(map(tuple, near_dedup.find_groups(docs[1]).collect()))
     monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 2)
