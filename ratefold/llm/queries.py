@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratefold.llm import (decontaminate, exact_dedup, language_id, line_dedup, near_dedup, passage_dedup,
-                          secret_scan, source_mix, token_counts, warc)
+from ratefold.llm import (conversation_trie, decontaminate, exact_dedup, language_id, line_dedup, near_dedup,
+                          passage_dedup, periodic_runs, secret_scan, source_mix, token_counts, vector_links, warc)
 from ratefold.llm.store import read_table
 
 TOKEN_LIMIT = 512
@@ -109,3 +109,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes removed from every document because an earlier passage holds them."""
     left = passage_dedup.remove_repeats(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings that point in nearly the same direction."""
+    return vector_links.link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def periodic_texts(docs: DataFrame) -> DataFrame:
+    """Word runs that repeat with a short period in each of ``docs(doc_id, text)``: their
+    number, the longest one, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("top", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("top.start").alias("start"),
+                    (-F.col("top.col1")).alias("length"), F.col("top.period").alias("period"),
+                    F.expr("-1000 * top.col1 div top.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def shared_turns(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """What conversations share from their first turn on, node by node."""
+    return conversation_trie.build_trie(turns, conversations)
