@@ -6,12 +6,15 @@ whose anchor occurs once are not repeated.  What is left is cut into segments, o
 per anchor occurrence.  A segment equal to an earlier one is repeated as a whole; the
 different segments of an anchor meet in a shard.
 
-A shard's text gets a suffix array by Larsson and Sadakane's refinement: suffixes are
+Most of these share no more than the anchor.  A 100-byte string holds the anchor and at
+least 38 bytes on one side of it; segments whose bytes on both sides are their own are
+left out.  The text of a shard's other segments gets a suffix array by Larsson and Sadakane's refinement: suffixes are
 sorted by their first bytes, and only groups still equal are sorted again, by the rank
 of the suffix that follows.  Kasai's algorithm gives the common prefixes of
 neighbours; a run of neighbours sharing 100 bytes is one repeated string.  An anchor
 with too much text for one array gets several, whose sorted strings are merged by
-binary search; one with too many segments for one task is split by the strings' hash.
+binary search.  An anchor with more segments than one task should hold, as around a very
+common line, is not gathered at all: its strings are hashed and aggregated by Spark.
 """
 
 from __future__ import annotations
@@ -35,7 +38,11 @@ ANCHOR_SLOTS = 1 << 20
 PLACE_FACTOR = 2654435761
 SHARD_BYTES = 1 << 18
 # Segments of one anchor that one task compares.
-ANCHOR_SEGMENTS = 20_000
+ANCHOR_SEGMENTS = 2_000
+# Every string reaches at least this far beyond its anchor on one side.
+SIDE = (LENGTH - GRAM) // 2
+# Segments whose strings are hashed together.
+HASHED_ROWS = 2_000
 # Texts that are cut and returned together.
 CUT_ROWS = 500
 
@@ -220,7 +227,8 @@ def anchor_hashes(docs: DataFrame) -> DataFrame:
 def _segments_of(data: np.ndarray, ends: np.ndarray, anchor_bits: np.ndarray):
     """Segments of a batch, piece by piece: runs of neighbouring strings under one
     repeated anchor.  Yields the piece's first byte and, per segment, its row, place in
-    the piece, number of strings, anchor hash and a hash of its bytes."""
+    the piece, number of strings, anchor hash, a hash of its bytes, and the anchor's place
+    in it."""
     for start, _, starts, grams, anchors, sums in _anchors_of(data, ends):
         left = sketch.may_hold(anchor_bits, grams[anchors])
         starts, anchors = starts[left], anchors[left]
@@ -229,7 +237,7 @@ def _segments_of(data: np.ndarray, ends: np.ndarray, anchor_bits: np.ndarray):
             heads = _runs(anchors[1:] != anchors[:-1], starts[1:] != starts[:-1] + 1, row[1:] != row[:-1])
             n, begin = np.diff(np.append(heads, len(starts))), starts[heads]
             yield (start, row[heads], begin, n, grams[anchors[heads]],
-                   slice_hash(sums, begin, begin + n + LENGTH - 1))
+                   slice_hash(sums, begin, begin + n + LENGTH - 1), anchors[heads] - begin)
 
 
 def segment_hashes(docs: DataFrame, anchor_bits: np.ndarray) -> DataFrame:
@@ -237,7 +245,7 @@ def segment_hashes(docs: DataFrame, anchor_bits: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, ends = column_bytes(batch.column(3))
-            for start, rows, begin, _, grams, hashes in _segments_of(data, ends, anchor_bits):
+            for start, rows, begin, _, grams, hashes, _ in _segments_of(data, ends, anchor_bits):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
                      pa.array(begin + start - ends[rows], pa.int64()), pa.array(grams.view(np.int64)),
@@ -248,7 +256,7 @@ def segment_hashes(docs: DataFrame, anchor_bits: np.ndarray) -> DataFrame:
 
 
 def sort_out_copies(docs: DataFrame, anchor_bits: np.ndarray, first_bits: np.ndarray) -> DataFrame:
-    """(id, tag, start, n, gram, bytes): strings that are repeated for certain, and
+    """(id, tag, start, n, gram, place, bytes): strings that are repeated for certain, and
     segments to compare.
 
     A segment that is not the first of its kind is repeated as a whole; such strings
@@ -258,7 +266,7 @@ def sort_out_copies(docs: DataFrame, anchor_bits: np.ndarray, first_bits: np.nda
         for batch in batches:
             data, ends = column_bytes(batch.column(3))
             keys = batch.column(2).to_numpy().view(np.uint64)
-            for start, rows, begin, n, grams, _ in _segments_of(data, ends, anchor_bits):
+            for start, rows, begin, n, grams, _, places in _segments_of(data, ends, anchor_bits):
                 inner = begin + start - ends[rows]
                 first = sketch.may_hold(first_bits, keys[rows] ^ (inner * PLACE_FACTOR).astype(np.uint64))
                 copy, kept = np.flatnonzero(~first), np.flatnonzero(first)
@@ -275,43 +283,33 @@ def sort_out_copies(docs: DataFrame, anchor_bits: np.ndarray, first_bits: np.nda
                     [batch.column(0).take(whose), batch.column(1).take(whose), pa.array(inner[take], pa.int64()),
                      pa.array(np.concatenate([merged, n[kept]]), pa.int32()),
                      pa.array(nothing + grams[kept].view(np.int64).tolist(), pa.int64()),
-                     pa.array(nothing + texts, pa.binary())], ["id", "tag", "start", "n", "gram", "bytes"])
+                     pa.array(nothing + places[kept].tolist(), pa.int32()),
+                     pa.array(nothing + texts, pa.binary())], ["id", "tag", "start", "n", "gram", "place", "bytes"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, tag int, start long, n int, gram long, bytes binary")
+    return docs.mapInArrow(run, f"id {kind}, tag int, start long, n int, gram long, place int, bytes binary")
 
 
 # -- shards ------------------------------------------------------------------
 
-def repeated_in_shard(rows: list[tuple]) -> list[np.ndarray]:
-    """For segments (order, start, part, parts, bytes) of whole anchors: which of each
-    segment's strings stand earlier in another segment.
-
-    ``order`` numbers documents; with ``parts`` above 1 only strings whose hash falls
-    to ``part`` are looked at."""
+def repeated_in_shard(rows: list[tuple[int, int, bytes]]) -> list[np.ndarray]:
+    """For segments (order, start, bytes) of whole anchors: which of each segment's strings
+    stand earlier in another segment.  ``order`` numbers documents."""
     shards, held, size = [], [], 0
     for i, row in enumerate(rows):
         held.append(i)
-        size += len(row[4])
+        size += len(row[2])
         if size >= SHARD_BYTES or i == len(rows) - 1:
             shards.append(held)
             held, size = [], 0
     inputs, owners = [], []
     for held in shards:
-        lengths = np.array([len(rows[i][4]) for i in held])
-        text = np.frombuffer(b"".join(rows[i][4] for i in held), np.uint8)
-        begin = np.cumsum(lengths) - lengths
-        n = lengths - LENGTH + 1
+        n = np.array([len(rows[i][2]) for i in held]) - LENGTH + 1
+        text = np.frombuffer(b"".join(rows[i][2] for i in held), np.uint8)
         owner = np.repeat(np.arange(len(held)), n)
         inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        starts = begin[owner] + inner
-        place = np.array([rows[i][0] << 36 for i in held])[owner] + np.array([rows[i][1] for i in held])[owner] + inner
-        parts = np.array([rows[i][3] for i in held])[owner]
-        if (parts > 1).any():
-            hashed = slice_hash(prefix_sums(text.astype(np.uint64) + np.uint64(1)), starts, starts + LENGTH)
-            mine = mix(hashed) % parts.astype(np.uint64) == np.array([rows[i][2] for i in held])[owner].astype(np.uint64)
-            owner, inner, starts, place = owner[mine], inner[mine], starts[mine], place[mine]
-        inputs.append((text, starts, place))
+        place = np.array([(rows[i][0] << 36) + rows[i][1] for i in held])[owner] + inner
+        inputs.append((text, inner + owner * (LENGTH - 1) + np.repeat(np.cumsum(n) - n, n), place))
         owners.append((owner, inner))
     firsts = ([first_places(*inputs[0])[0]] if len(inputs) == 1 else merged_first_places(inputs))
     out = []
@@ -322,61 +320,97 @@ def repeated_in_shard(rows: list[tuple]) -> list[np.ndarray]:
     return out
 
 
-def _repeats(firsts: DataFrame) -> DataFrame:
-    """(id, tag, start, n) of repeated strings among different segments, given
-    ``firsts(gram, part, parts, id, tag, start, bytes)``."""
-    def work(anchors: list[list[tuple]]) -> list[tuple]:
-        rows = [row for anchor in anchors for row in anchor]
-        if not rows:
+def may_share(data: np.ndarray, ends: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which segments have the same bytes as another one on a side of their anchor.
+
+    ``places`` holds each anchor's place in its segment."""
+    sums = prefix_sums(data.astype(np.uint64) + np.uint64(1))
+    at, out = ends[:-1] + places, np.zeros(len(places), bool)
+    for first, last, there in ((at - SIDE, at + GRAM, places >= SIDE),
+                               (at, at + GRAM + SIDE, at + GRAM + SIDE <= ends[1:])):
+        rows = np.flatnonzero(there)
+        _, which, times = np.unique(slice_hash(sums, first[rows], last[rows]), return_inverse=True, return_counts=True)
+        out[rows[times[which] > 1]] = True
+    return out
+
+
+def _repeats(segments: DataFrame) -> DataFrame:
+    """(id, tag, start, n) of repeated strings among the different ``segments(gram, place,
+    id, tag, start, bytes)`` of each anchor."""
+    def work(held: pa.RecordBatch) -> list[tuple]:
+        data, ends = column_bytes(held.column(5))
+        some = np.flatnonzero(may_share(data, ends, held.column(1).to_numpy()))
+        if not len(some):
             return []
+        rows = list(zip(*[held.column(k).take(pa.array(some)).to_pylist() for k in range(2, 6)]))
         # Documents in the order of their ids; NULL first, texts of one id by tag.
-        keys = sorted({(r[3] is not None, r[3], r[4]) if r[3] is not None else (False, 0, r[4]) for r in rows})
-        number = {key: n for n, key in enumerate(keys)}
-        order = [number[(True, r[3], r[4]) if r[3] is not None else (False, 0, r[4])] for r in rows]
+        keys = [(r[0] is not None, r[0] if r[0] is not None else 0, r[1]) for r in rows]
+        number = {key: n for n, key in enumerate(sorted(set(keys)))}
         found = []
-        for row, inner in zip(rows, repeated_in_shard(
-                [(o, r[5], r[1], r[2], r[6]) for o, r in zip(order, rows)])):
+        for row, inner in zip(rows, repeated_in_shard([(number[key], r[2], r[3]) for key, r in zip(keys, rows)])):
             if len(inner):
                 heads = _runs(inner[1:] != inner[:-1] + 1)
                 for a, n in zip(inner[heads].tolist(), np.diff(np.append(heads, len(inner))).tolist()):
-                    found.append((row[3], row[4], row[5] + a, n))
+                    found.append((row[0], row[1], row[2] + a, n))
         return found
 
-    kind = firsts.schema["id"].dataType
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, anchor, size = [], [], 0
+        held, kinds = None, (None, pa.int32(), pa.int64(), pa.int32())
 
-        def batch_of(found, id_type):
-            columns = list(zip(*found)) if found else [[], [], [], []]
+        def found_in(rows: pa.RecordBatch) -> pa.RecordBatch:
+            found = work(rows)
             return pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], id_type), pa.array(columns[1], pa.int32()),
-                 pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.int32())],
+                [pa.array([f[k] for f in found], kind or rows.column(2).type) for k, kind in enumerate(kinds)],
                 ["id", "tag", "start", "n"])
 
-        id_type = None
-        for batch in batches:
-            id_type = batch.column(3).type
-            for values in zip(*[c.to_pylist() for c in batch.columns]):
-                if anchor and anchor[0][:2] != values[:2]:
-                    # One segment alone holds no string twice.
-                    if len(anchor) > 1:
-                        own = sum(len(r[6]) for r in anchor)
-                        if size + own > SHARD_BYTES and waiting:
-                            yield batch_of(work(waiting), id_type)
-                            waiting, size = [], 0
-                        waiting.append(anchor)
-                        size += own
-                    anchor = []
-                anchor.append(values)
-        if len(anchor) > 1:
-            waiting.append(anchor)
-        if waiting:
-            yield batch_of(work(waiting), id_type)
-
-    return (firsts.repartition("gram", "part").sortWithinPartitions("gram", "part")
-            .select("gram", "part", "parts", "id", "tag", "start", "bytes")
-            .mapInArrow(run, f"id {kind.simpleString()}, tag int, start long, n int"))
+        for large in batches:
+            for batch in (large.slice(at, ANCHOR_SEGMENTS) for at in range(0, large.num_rows, ANCHOR_SEGMENTS)):
+                held = pa.concat_batches([held, batch]) if held else batch
+                grams = held.column(0).to_numpy()
+                # The last anchor may go on in the next batch.
+                whole = int(np.searchsorted(grams, grams[-1]))
+                if whole:
+                    yield found_in(held.slice(0, whole))
+                    held = held.slice(whole)
+        if held:
+            yield found_in(held)
+
+    kind = segments.schema["id"].dataType.simpleString()
+    return (segments.repartition("gram").sortWithinPartitions("gram")
+            .select("gram", "place", "id", "tag", "start", "bytes")
+            .mapInArrow(run, f"id {kind}, tag int, start long, n int"))
+
+
+def _crowded_repeats(segments: DataFrame) -> DataFrame:
+    """``_repeats`` for anchors with any number of segments, one row per string."""
+    values = mix(np.arange(1, 257, dtype=np.uint64))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for large in batches:
+            for batch in (large.slice(at, HASHED_ROWS) for at in range(0, large.num_rows, HASHED_ROWS)):
+                data, ends = column_bytes(batch.column(3))
+                n = np.diff(ends) - LENGTH + 1
+                owner = np.repeat(np.arange(len(n)), n)
+                inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                at = ends[:-1][owner] + inner
+                hashes = [slice_hash(prefix_sums(v), at, at + LENGTH).view(np.int64)
+                          for v in (data.astype(np.uint64) + np.uint64(1), values[data])]
+                own = pa.array(owner)
+                start = batch.column(2).to_numpy()[owner] + inner
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, hashes), batch.column(0).take(own), batch.column(1).take(own), pa.array(start)],
+                    ["h1", "h2", "id", "tag", "start"])
+
+    kind = segments.schema["id"].dataType.simpleString()
+    strings = written(segments.select("id", "tag", "start", "bytes")
+                      .mapInArrow(run, f"h1 long, h2 long, id {kind}, tag int, start long"), "strings")
+    firsts = written(strings.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("times"),
+                                                     F.min(F.struct("id", "tag", "start")).alias("first"))
+                     .where(F.col("times") > 1).select(F.col("h1").alias("f1"), F.col("h2").alias("f2"), "first"),
+                     "first-strings")
+    return (strings.join(firsts, (F.col("h1") == F.col("f1")) & (F.col("h2") == F.col("f2")))
+            .where(~F.struct("id", "tag", "start").eqNullSafe(F.col("first")))
+            .select("id", "tag", "start", F.lit(1).alias("n")))
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -402,17 +436,14 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     first_bits = sketch.to_array(sketch.bitmap(firsts, "place", ANCHOR_SLOTS), ANCHOR_SLOTS)
     sorted_out = written(sort_out_copies(given, anchor_bits, first_bits), "segments")
 
-    # Fewer than one anchor in ANCHOR_SEGMENTS segments is crowded, so this side is small.
     segments = sorted_out.where(F.col("gram").isNotNull())
     crowded = written(segments.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > ANCHOR_SEGMENTS)
-                      .select(F.col("gram").alias("crowded_gram"),
-                              F.ceil(F.col("n") / ANCHOR_SEGMENTS).cast("int").alias("shares")), "crowded-anchors")
-    parts = F.coalesce("shares", F.lit(1))
-    shards = (segments.join(F.broadcast(crowded), F.col("gram") == F.col("crowded_gram"), "left")
-              .select("gram", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), parts.alias("parts"),
-                      "id", "tag", "start", "bytes"))
+                      .select(F.col("gram").alias("crowded_gram")), "crowded-anchors")
+    is_crowded = F.col("gram") == F.col("crowded_gram")
+    repeats = _repeats(segments.join(crowded, is_crowded, "left_anti")).unionByName(
+        _crowded_repeats(segments.join(crowded, is_crowded, "left_semi")))
     copies = sorted_out.where(F.col("gram").isNull()).select("id", "tag", "start", "n")
-    spans = (_repeats(shards).unionByName(copies).groupBy("id", "tag")
+    spans = (repeats.unionByName(copies).groupBy("id", "tag")
              .agg(F.collect_list(F.struct("start", "n")).alias("strings"))
              .select(F.col("id").alias("s_id"), F.col("tag").alias("s_tag"), "strings"))
     joined = (given.join(spans, F.col("id").eqNullSafe(F.col("s_id")) & (F.col("tag") == F.col("s_tag")), "left")
