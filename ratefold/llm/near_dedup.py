@@ -8,8 +8,9 @@ their full shingle sets.
 
 Only links between different components matter, so pairs inside one component are
 skipped, buckets are worked through in rounds of bands, and a bucket that lies in one
-component by then is left out.  A large bucket is cut into blocks, and every pair of
-blocks is a task's work of bounded size.
+component by then is left out.  Of buckets with the same members, as similar texts leave
+in many bands, one is enough.  A large bucket is cut into blocks, and every pair of blocks
+is a task's work of bounded size.
 """
 
 from __future__ import annotations
@@ -44,7 +45,9 @@ MISS = 1e-8
 BATCH_HASHES = 32
 # First bands of the rounds; most groups are linked after the first round.
 ROUNDS = (0, 2)
+# Members of a bucket in one block, and shingles that they hold together.
 BLOCK_ROWS = 2000
+BLOCK_SHINGLES = 1 << 23
 
 WORD_BYTES = lower_table(lambda b: b not in WHITE)
 _random = np.random.default_rng(1)
@@ -242,14 +245,18 @@ def find_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     scanned = written(_scan(given, shape).withColumn("row", F.monotonically_increasing_id()), "signatures")
 
     classes = written(scanned.where(F.col("n_shingles") > 0).groupBy("set1", "set2")
-                      .agg(F.min(F.struct("row", "text_key")).alias("least"), F.first("bands").alias("bands"))
+                      .agg(F.min(F.struct("row", "text_key")).alias("least"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles"))
                       .select("set1", "set2", F.col("least.row").alias("node"),
-                              F.col("least.text_key").alias("text_key"), "bands"), "classes")
-    buckets = classes.select("node", F.explode("bands").alias("bucket"))
-    shared = written(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-                     .select(F.col("bucket").alias("shared_bucket")), "shared-buckets")
+                              F.col("least.text_key").alias("text_key"), "n_shingles", "bands"), "classes")
+    buckets = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    band = F.pmod("bucket", F.lit(BAND_NUMBERS))
+    shared = (buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"),
+                                            F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("they"))
+              .where(F.col("n") > 1))
+    shared = written(shared.groupBy("n", "who", "they").agg(F.min_by("bucket", F.struct(band, "bucket")).alias("shared_bucket"))
+                     .select("shared_bucket"), "shared-buckets")
     members = written(buckets.join(shared, F.col("bucket") == F.col("shared_bucket"))
-                      .select("bucket", "node"), "buckets")
+                      .select("bucket", "node", "n_shingles"), "buckets")
 
     # Full sets are made again from the texts, for members of shared buckets only.
     met = members.select(F.col("node").alias("met")).distinct().join(classes, F.col("met") == F.col("node"))
@@ -262,19 +269,18 @@ def find_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
 
     links, labels = None, None
     for first, last in zip(ROUNDS, (*ROUNDS[1:], shape[0])):
-        band = F.pmod("bucket", F.lit(BAND_NUMBERS))
         rows = members.where((band >= first) & (band < last))
         if labels is None:
             rows = rows.withColumn("component", F.col("node"))
         else:
             rows = (rows.join(labels.withColumnRenamed("node", "labelled"), F.col("node") == F.col("labelled"), "left")
-                    .select("bucket", "node", F.coalesce("component", "node").alias("component")))
+                    .select("bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component")))
         rows = written(rows, "round")
-        mixed = written(rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
+        size_of = F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)
+        mixed = written(rows.groupBy("bucket").agg(F.ceil(size_of).alias("blocks"), F.min("component").alias("low"),
                                                    F.max("component").alias("high"))
                         .where(F.col("low") < F.col("high"))
-                        .select(F.col("bucket").alias("mixed_bucket"),
-                                F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")), "mixed-buckets")
+                        .select(F.col("bucket").alias("mixed_bucket"), "blocks"), "mixed-buckets")
         block = F.pmod(F.xxhash64("node"), F.col("blocks"))
         parts = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
                             lambda other: F.least(block, other) * F.col("blocks") + F.greatest(block, other))
