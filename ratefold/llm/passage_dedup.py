@@ -381,6 +381,36 @@ def _repeats(segments: DataFrame) -> DataFrame:
             .mapInArrow(run, f"id {kind}, tag int, start long, n int"))
 
 
+def _with_company(segments: DataFrame) -> DataFrame:
+    """(id, tag, start, bytes): the strings of ``segments`` that ``may_share`` leaves, for
+    anchors with any number of segments.
+
+    A segment is cut in two: strings that reach far before the anchor, and those that
+    reach far behind it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (large.slice(at, HASHED_ROWS) for large in batches for at in range(0, large.num_rows, HASHED_ROWS)):
+            data, ends = column_bytes(batch.column(4))
+            sums = prefix_sums(data.astype(np.uint64) + np.uint64(1))
+            at, begin, end = ends[:-1] + batch.column(0).to_numpy(), ends[:-1], ends[1:]
+            cut = at - SIDE  # the last string that reaches far before the anchor
+            for first, last, a, b in ((cut, at + GRAM, begin, np.minimum(cut + LENGTH, end)),
+                                      (at, at + GRAM + SIDE, np.maximum(cut + 1, begin), end)):
+                rows = np.flatnonzero((first >= begin) & (last <= end) & (b - a >= LENGTH))
+                texts = [data[x:y].tobytes() for x, y in zip(a[rows].tolist(), b[rows].tolist())]
+                own = pa.array(rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(slice_hash(sums, first[rows], last[rows]).view(np.int64)), batch.column(1).take(own),
+                     batch.column(2).take(own), pa.array(batch.column(3).to_numpy()[rows] + a[rows] - begin[rows]),
+                     pa.array(texts, pa.binary())], ["side", "id", "tag", "start", "bytes"])
+
+    kind = segments.schema["id"].dataType.simpleString()
+    sides = written(segments.select("place", "id", "tag", "start", "bytes")
+                    .mapInArrow(run, f"side long, id {kind}, tag int, start long, bytes binary"), "sides")
+    known = written(sides.groupBy("side").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+                    .select(F.col("side").alias("known")), "known-sides")
+    return sides.join(known, F.col("side") == F.col("known"), "left_semi").drop("side")
+
+
 def _crowded_repeats(segments: DataFrame) -> DataFrame:
     """``_repeats`` for anchors with any number of segments, one row per string."""
     values = mix(np.arange(1, 257, dtype=np.uint64))
@@ -402,7 +432,7 @@ def _crowded_repeats(segments: DataFrame) -> DataFrame:
                     ["h1", "h2", "id", "tag", "start"])
 
     kind = segments.schema["id"].dataType.simpleString()
-    strings = written(segments.select("id", "tag", "start", "bytes")
+    strings = written(_with_company(segments)
                       .mapInArrow(run, f"h1 long, h2 long, id {kind}, tag int, start long"), "strings")
     firsts = written(strings.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("times"),
                                                      F.min(F.struct("id", "tag", "start")).alias("first"))
