@@ -8,10 +8,15 @@ its arrays), ``item`` rows (one element of a segment array) and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratefold.functions import basename_before_first_dot, canonical_id, cleansed_basename
+from ratefold.functions import (
+    basename_before_first_dot,
+    canonical_id,
+    cleansed_basename,
+    json_elements_as_text,
+)
 
 # Type of an inline provider group as stored in the prices table.
 PROVIDER_GROUPS_TYPE = "array<struct<npi:array<string>,tin:struct<type:string,value:string>>>"
@@ -51,11 +56,11 @@ def extract_file_header(parts: DataFrame) -> DataFrame:
         F.col("text").alias("header"))
 
 
-def segment_fields(parts: DataFrame) -> DataFrame:
+def segment_fields(parts: DataFrame, *keep: str) -> DataFrame:
     """Segment rows with their scalar fields typed as text."""
     v = F.parse_json(F.col("text"))
     return parts.where(F.col("part") == "segment").select(
-        "data_file", "seq_no", "text", "n_rates", "n_bundled", "n_covered", "n_prices",
+        "data_file", *keep, "seq_no", "text", "n_rates", "n_bundled", "n_covered", "n_prices",
         _field(v, "$.negotiation_arrangement").alias("negotiation_arrangement"),
         _field(v, "$.billing_code_type").alias("billing_code_type"),
         _field(v, "$.billing_code").alias("billing_code"),
@@ -261,6 +266,87 @@ def build_prices_flat(prices_table: DataFrame) -> DataFrame:
                     F.col("_g.tin.value").alias("tin_value"))
 
 
+# The provider_references member of a rate record, as written.
+_REFERENCES_MEMBER = r'"provider_references"\s*:\s*(\[[^\[\]{}]*\])'
+
+
+def priced_records(parts: DataFrame, *segment_columns: str) -> DataFrame:
+    """Rate records with their segment's fields, prices and provider groups.
+
+    ``provider_groups`` are the record's own; ``group_ids`` are the canonical ids of the
+    groups it refers to, cut from the text so that long numbers keep their digits."""
+    record = F.parse_json(F.col("text"))
+    written_ids = json_elements_as_text(F.nullif(F.regexp_extract("text", _REFERENCES_MEMBER, 1), F.lit("")))
+    ids = F.coalesce(written_ids, F.try_variant_get(record, "$.provider_references", "array<string>"))
+    records = parts.where((F.col("part") == "item") & (F.col("array_name") == "negotiated_rates")).select(
+        "data_file", "received_at", "seq_no",
+        F.try_variant_get(record, "$.negotiated_prices", "array<variant>").alias("negotiated_prices"),
+        F.try_variant_get(record, "$.provider_groups", PROVIDER_GROUPS_TYPE).alias("provider_groups"),
+        F.transform(ids, canonical_id).alias("group_ids"))
+    keys = ["data_file", "received_at", "seq_no"]
+    segments = segment_fields(parts, "received_at").select(*keys, *segment_columns)
+    return records.join(segments, keys)
+
+
+def document_npi_prices(parts: DataFrame) -> DataFrame:
+    """One row per price, provider group of its record, and NPI of the group.
+
+    A record lists groups itself or refers to groups that its document defines once for
+    all records; it may do both.  References are resolved within their own document, by
+    canonical id, and ``provider_group_id`` is NULL for groups of the record's own.  Ids
+    without a definition give no rows; an id defined several times gives the groups of
+    every definition.  Records meet the definitions before prices and NPIs are unnested,
+    so the join carries neither."""
+    records = priced_records(parts, "billing_code")
+    own = records.select("*", F.lit(None).cast("string").alias("provider_group_id"),
+                         F.explode("provider_groups").alias("_group"))
+    reference = F.parse_json(F.col("text"))
+    defined = (parts.where(F.col("part") == "provider_reference").select(
+        F.col("data_file").alias("_file"), F.col("received_at").alias("_received"),
+        canonical_id(raw_group_id(F.col("text"), reference)).alias("_id"),
+        F.explode(F.try_variant_get(reference, "$.provider_groups", PROVIDER_GROUPS_TYPE)).alias("_group")))
+    referred = records.select("*", F.explode("group_ids").alias("provider_group_id")).join(
+        defined, (F.col("data_file") == F.col("_file")) & F.col("received_at").eqNullSafe(F.col("_received"))
+        & (F.col("provider_group_id") == F.col("_id"))).select(*own.columns)
+    prices = negotiated_prices(own.unionByName(referred).drop("provider_groups", "group_ids"))
+    return prices.select(
+        "data_file", F.col("seq_no").alias("segment_idx"), "billing_code", "billing_class", "expiration_date",
+        "negotiated_rate", "negotiated_type", "provider_group_id", F.explode("_group.npi").alias("npi"),
+        F.col("_group.tin.type").alias("tin_type"), F.col("_group.tin.value").alias("tin_value"))
+
+
+PRICE_COLUMNS = ["data_file", "negotiation_arrangement", "billing_code_type", "billing_code", "provider_group",
+                 "billing_class", "negotiated_type", "expiration_date", "service_code", "negotiated_rate"]
+
+
+def rate_changes_between_uploads(parts: DataFrame) -> DataFrame:
+    """Prices that only one of the two latest uploads of a file name holds.
+
+    ``parts`` holds every upload, good or not; those with a problem are passed over, and a
+    name with one good upload gives no rows.  ``provider_group`` is the canonical id of a
+    referenced group, or the tax id of a group listed in place as 'type:value'.  Both
+    versions are aggregated together by price, so repeats and the order of segments and
+    records do not matter, and no version is joined with the other."""
+    newest = Window.partitionBy("data_file").orderBy(F.col("received_at").desc())
+    good = good_files(parts).select("data_file", "received_at").distinct().withColumn("_age", F.row_number().over(newest))
+    compared = (good.where(F.col("_age") <= 2).groupBy("data_file")
+                .agg(F.max("received_at").alias("_latest"), F.min("received_at").alias("_previous"))
+                .where(F.col("_latest") > F.col("_previous")))
+    held = parts.join(compared, "data_file").where(F.col("received_at").isin(F.col("_latest"), F.col("_previous")))
+    records = priced_records(held.drop("_latest", "_previous"), "negotiation_arrangement", "billing_code_type",
+                             "billing_code")
+    own = F.transform("provider_groups", lambda g: F.concat(g["tin"]["type"], F.lit(":"), g["tin"]["value"]))
+    groups = F.concat(F.coalesce("group_ids", F.array().cast("array<string>")),
+                      F.coalesce(own, F.array().cast("array<string>")))
+    prices = negotiated_prices(records.select("*", F.explode(F.array_distinct(groups)).alias("provider_group"))
+                               .drop("provider_groups", "group_ids"))
+    is_latest = F.col("received_at") == F.col("_latest")
+    versions = (prices.join(compared.select("data_file", "_latest"), "data_file").groupBy(*PRICE_COLUMNS)
+                .agg(F.bool_or(is_latest).alias("_in_latest"), F.bool_or(~is_latest).alias("_in_previous")))
+    return (versions.where(F.col("_in_latest") != F.col("_in_previous"))
+            .select(*PRICE_COLUMNS, F.when(F.col("_in_latest"), "added").otherwise("removed").alias("change")))
+
+
 def avg_rate_by_file(prices: DataFrame, code: str) -> DataFrame:
     """Mean rate per document for one code, each price counted once."""
     return (prices.where(F.col("billing_code") == F.lit(code)).groupBy("data_file")

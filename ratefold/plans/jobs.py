@@ -33,6 +33,7 @@ from ratefold.plans.csv_track import CsvTrack
 from ratefold.plans.warehouse import Warehouse, files_read_for_lookup
 from ratefold.session import shared_dir
 from ratefold.sources import tables
+from ratefold.sources.documents import split_slices
 
 log = logging.getLogger(__name__)
 
@@ -579,6 +580,17 @@ def build_prices_flat(spark: SparkSession, base_dir: str) -> DataFrame:
     return wh.write("prices_flat", documents.build_prices_flat(prices))
 
 
+def document_npi_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document price per provider, referenced provider groups included."""
+    return documents.document_npi_prices(_parts(spark, base_dir))
+
+
+def rate_changes_between_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prices added or removed by the latest upload of each file name."""
+    parts = documents.spread_parts(split_slices(tables.upload_slices(spark, base_dir)))
+    return documents.rate_changes_between_uploads(run_warehouse(spark).write("upload_parts", parts))
+
+
 def _busiest_document_code(prices: DataFrame) -> str:
     row = (prices.where(F.col("billing_code").isNotNull()).groupBy("billing_code")
            .agg(F.count(F.lit(1)).alias("n"))

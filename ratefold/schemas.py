@@ -64,6 +64,13 @@ RATES_EXPANDED_COLUMNS = [
 ] + ["service_code"]
 
 # Ingest bookkeeping.
+# An upload cut into slices, since it may be larger than one binary value can hold.
+UPLOAD_SLICES_SCHEMA = T.StructType([
+    T.StructField("data_file", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("slice_no", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
 TASK_RUNS_SCHEMA = T.StructType([
     T.StructField("data_file", T.StringType()),
     T.StructField("task_name", T.StringType()),

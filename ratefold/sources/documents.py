@@ -10,13 +10,17 @@ header, segment, segment array element and provider reference, carrying the
 element's original JSON text so numbers keep the digits they were written
 with.  All later work (typing, chunking, joins, counts) is Spark SQL over
 those rows, repartitioned away from the task that read the file.
+
+An upload may be larger than one binary value can hold.  ``split_slices`` takes such
+uploads in numbered slices and decodes them as one stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 import gzip
 import io
+from itertools import groupby
 import json
 import sys
 import zlib
@@ -294,9 +298,8 @@ def _document_rows(t: _Text):
            "note": None if state["in_network"] else MISSING_IN_NETWORK}
 
 
-def _open_text(name: str, content: bytes):
+def _open_text(name: str, stream: io.BufferedIOBase):
     """The upload as a UTF-8 text stream, gunzipped when the name ends in .gz."""
-    stream = io.BytesIO(content)
     if name.endswith(".gz"):
         stream = gzip.GzipFile(fileobj=stream, mode="rb")
     return io.TextIOWrapper(stream, encoding="utf-8", errors="strict", newline="")
@@ -314,15 +317,50 @@ def _rows_for_upload(name: str, received_at, content: bytes):
     no pass ever holds the decoded document."""
     base = {"data_file": name, "received_at": received_at}
     try:
-        for _ in _document_rows(_Text(_open_text(name, content))):
+        for _ in _document_rows(_Text(_open_text(name, io.BytesIO(content)))):
             pass
     except DocumentError as err:
         yield {**base, "part": "file", "problem": err.reason}
         return
-    for row in _document_rows(_Text(_open_text(name, content))):
+    for row in _document_rows(_Text(_open_text(name, io.BytesIO(content)))):
         yield {**base, **row}
 
 
+class _Slices(io.RawIOBase):
+    """Slices of an upload as one stream; each is taken when the last one is used up."""
+
+    def __init__(self, slices: Iterable[bytes]):
+        self.slices = iter(slices)
+        self.left = memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while not self.left:
+            found = next(self.slices, None)
+            if found is None:
+                return 0
+            self.left = memoryview(found)
+        n = min(len(buffer), len(self.left))
+        buffer[:n] = self.left[:n]
+        self.left = self.left[n:]
+        return n
+
+
+def rows_of_slices(name: str, received_at, slices: Iterable[bytes]) -> Iterator[dict]:
+    """Rows of one upload that comes in slices.
+
+    The stream is read once, so rows are given before the end is known to be good; the
+    last row is the ``file`` row, and its ``problem`` tells whether the others count."""
+    base = {"data_file": name, "received_at": received_at}
+    try:
+        for row in _document_rows(_Text(_open_text(name, io.BufferedReader(_Slices(slices), _READ_SIZE)))):
+            yield {**base, **row}
+    except DocumentError as err:
+        yield {**base, "part": "file", "problem": err.reason}
+
+
 def _to_batch(rows: list[dict]) -> pa.RecordBatch:
     columns = {f: [r.get(f) for r in rows] for f in _FIELDS}
     return pa.RecordBatch.from_pydict(columns, schema=_ARROW_SCHEMA)
@@ -344,6 +382,44 @@ def _split_batches(batches: Iterator[pa.RecordBatch], rows_per_batch: int = 4096
         yield _to_batch(pending)
 
 
+# Text of the rows that are returned together.
+_BATCH_TEXT = 1 << 24
+
+
+def _split_slice_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slices():
+        last = None
+        for batch in batches:
+            names, times, numbers = (batch.column(k).to_pylist() for k in range(3))
+            for i, key in enumerate(zip(names, times, numbers)):
+                # A slice that is there twice is the same one.
+                if key != last:
+                    yield key[:2], batch.column(3)[i].as_py()
+                last = key
+
+    pending, size = [], 0
+    for (name, received_at), group in groupby(slices(), lambda s: s[0]):
+        for row in rows_of_slices(name, received_at, (content for _, content in group)):
+            pending.append(row)
+            size += len(row.get("text") or "")
+            if size >= _BATCH_TEXT or len(pending) >= 4096:
+                yield _to_batch(pending)
+                pending, size = [], 0
+    if pending:
+        yield _to_batch(pending)
+
+
+def split_slices(slices: DataFrame) -> DataFrame:
+    """``split_documents`` for ``slices(data_file, received_at, slice_no, content)``.
+
+    An upload is all slices with one ``data_file`` and ``received_at``.  One task decodes
+    it slice by slice and holds about one slice and one array element at a time.  Rows of
+    an upload whose ``file`` row has a ``problem`` are to be passed over."""
+    upload = ["data_file", "received_at"]
+    return (slices.select(*upload, "slice_no", "content").repartition(*upload)
+            .sortWithinPartitions(*upload, "slice_no").mapInArrow(_split_slice_batches, PARTS_SCHEMA))
+
+
 def split_documents(uploads: DataFrame) -> DataFrame:
     """One row per header, segment, segment array item and provider
     reference of every upload (columns ``PARTS_SCHEMA``).

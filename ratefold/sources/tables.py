@@ -19,6 +19,7 @@ _DECLARED = {
     "task_runs": schemas.TASK_RUNS_SCHEMA,
     "task_ranges": schemas.TASK_RANGES_SCHEMA,
     "status_log": schemas.STATUS_LOG_SCHEMA,
+    "upload_slices": schemas.UPLOAD_SLICES_SCHEMA,
 }
 
 
@@ -65,6 +66,10 @@ def payer_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "payer_files")
 
 
+def upload_slices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "upload_slices")
+
+
 def task_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "task_runs")
 
