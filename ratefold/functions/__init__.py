@@ -1,6 +1,6 @@
 """Column expressions used by the jobs; all run inside the JVM."""
 
-from ratefold.functions.decimals import exact_mean, text_as_decimal
+from ratefold.functions.decimals import exact_mean, exact_weighted_mean, text_as_decimal
 from ratefold.functions.ids import canonical_id
 from ratefold.functions.jsontext import (
     is_json_array_or_scalar,
@@ -23,6 +23,7 @@ __all__ = [
     "cleansed_basename",
     "contains_ignore_case",
     "exact_mean",
+    "exact_weighted_mean",
     "first_path_segment",
     "is_json_array_or_scalar",
     "json_elements_as_text",

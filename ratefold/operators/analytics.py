@@ -12,10 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratefold.functions import canonical_id, exact_mean, text_as_decimal
+from ratefold.functions import canonical_id, exact_mean, exact_weighted_mean, text_as_decimal
 from ratefold.operators.stats import exact_quantiles
 from ratefold.schemas import FLATTENED_RATES_COLUMNS, RATES_COLUMNS, RATES_EXPANDED_COLUMNS
 
@@ -61,23 +61,25 @@ def lookup_by_code_and_group(flattened: DataFrame, code: str, group_id: str) ->
             .select(*FLATTENED_RATES_COLUMNS))
 
 
-def avg_rate(flattened: DataFrame, code: str) -> DataFrame:
-    """Mean rate of one code at NPI grain; rate text that is not a plain
-    decimal is ignored; NULL when nothing qualifies."""
-    rows = flattened.where(F.col("billing_code") == F.lit(code))
-    return rows.agg(exact_mean(text_as_decimal(F.col("negotiated_rate"))).alias("avg_rate"))
+def _mean_over_npis() -> Column:
+    return exact_weighted_mean(text_as_decimal(F.col("negotiated_rate")), F.col("npis")).alias("avg_rate")
+
+
+def avg_rate(counted: DataFrame, code: str) -> DataFrame:
+    """Mean rate of one code at NPI grain, from counted flattened rates; rate text
+    that is not a plain decimal is ignored; NULL when nothing qualifies."""
+    return counted.where(F.col("billing_code") == F.lit(code)).agg(_mean_over_npis())
 
 
 def _cheapest_first(df: DataFrame, *ties: str) -> DataFrame:
     return df.orderBy(F.col("avg_rate").asc_nulls_last(), *[F.col(t).asc_nulls_first() for t in ties])
 
 
-def avg_rate_by_group_and_service(flattened: DataFrame, code: str) -> DataFrame:
+def avg_rate_by_group_and_service(counted: DataFrame, code: str) -> DataFrame:
     """Mean rate per group id, name and description for one code at NPI
-    grain, cheapest first."""
-    rows = flattened.where(F.col("billing_code") == F.lit(code))
-    out = (rows.groupBy("provider_group_id", "name", "description")
-           .agg(exact_mean(text_as_decimal(F.col("negotiated_rate"))).alias("avg_rate")))
+    grain, from counted flattened rates, cheapest first."""
+    out = (counted.where(F.col("billing_code") == F.lit(code))
+           .groupBy("provider_group_id", "name", "description").agg(_mean_over_npis()))
     return _cheapest_first(out, "provider_group_id", "name", "description")
 
 
@@ -210,12 +212,14 @@ def npi_price_profile(rates: DataFrame, providers: DataFrame) -> DataFrame:
 
 def rate_outliers_by_code(rates: DataFrame, min_rates: int = 20, fence: float = 1.5) -> DataFrame:
     """Rates outside [q1 - fence*IQR, q3 + fence*IQR] of their billing code;
-    codes with fewer than ``min_rates`` priced rows are skipped."""
+    codes with fewer than ``min_rates`` priced rows are skipped.  Rates without a
+    code are compared with each other."""
     q = exact_quantiles(rates, ["billing_code"], "negotiated_rate", {"q1": 0.25, "q3": 0.75})
-    q = q.where(F.col("n") >= min_rates)
+    q = q.where(F.col("n") >= min_rates).withColumnRenamed("billing_code", "_code")
     iqr = F.col("q3") - F.col("q1")
     rate = F.col("negotiated_rate").cast("double")
-    joined = rates.where(F.col("negotiated_rate").isNotNull()).join(q, "billing_code", "inner")
+    joined = rates.where(F.col("negotiated_rate").isNotNull()).join(
+        q, F.col("billing_code").eqNullSafe(F.col("_code")))
     return (joined.where((rate < F.col("q1") - fence * iqr) | (rate > F.col("q3") + fence * iqr))
             .select("billing_code", "reporting_entity_name", "provider_group_id",
                     "negotiated_rate", "q1", "q3"))

@@ -16,7 +16,6 @@ from ratefold.operators.landing import (
 from ratefold.schemas import (
     FLATTENED_RATES_COLUMNS,
     PROVIDERS_COLUMNS,
-    RATES_COLUMNS,
     RATES_EXPANDED_COLUMNS,
 )
 
@@ -117,6 +116,19 @@ def build_flattened_rates(landing: DataFrame, group_lines: DataFrame) -> DataFra
     return joined.select("*", F.explode("npi_list").alias("npi")).select(*FLATTENED_RATES_COLUMNS)
 
 
+def count_flattened_rates(landing: DataFrame, group_lines: DataFrame) -> DataFrame:
+    """The flattened rates counted instead of unnested: one row per price and group id,
+    with the number of flattened rows it stands for in ``npis``.
+
+    Provider lines are added up per group first, so no list of NPIs is shuffled."""
+    refs = referenced_group_ids(
+        landing, "name", "description", "billing_class", "billing_code", "billing_code_type",
+        "negotiated_rate")
+    sizes = (provider_group_members(group_lines).groupBy("provider_group_id")
+             .agg(F.sum(F.size("npi_list")).alias("npis")).where(F.col("npis") > 0))
+    return refs.join(sizes, "provider_group_id", "inner")
+
+
 def resolve_provider_references(rate_lines: DataFrame, group_lines: DataFrame) -> DataFrame:
     """Each referenced group id of each rate line, matched to every provider
     line that defines it; unknown ids vanish."""
@@ -152,7 +164,3 @@ def group_id_variants(rate_lines: DataFrame, group_lines: DataFrame) -> DataFram
             .agg(F.array_sort(F.collect_list("raw")).alias("forms"),
                  F.sum("n").alias("occurrences"))
             .where(F.size("forms") >= 2))
-
-
-def rates_columns(df: DataFrame) -> DataFrame:
-    return df.select(*RATES_COLUMNS)

@@ -13,7 +13,7 @@ rewritten and readers never see a file half replaced.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -154,7 +154,7 @@ class DocumentStore:
             else:
                 staged.append(self.wh.stage(name, new_rows, partition_by))
         self.wh.publish(staged)
-        self._add_to_history(ok, now)
+        self._add_to_history(status.where(F.col("status") == "success"), now)
         wanted = batch.unionByName(asked).distinct()
         out = self.wh.table(self.STATUS).join(wanted, "data_file", "left_semi")
         return out.select(*STATUS_COLUMNS)
@@ -169,12 +169,17 @@ class DocumentStore:
                                 & (F.col("received_at") < F.col("_last")), "left_anti")
 
     def _add_to_history(self, ingested: DataFrame, now: dt.datetime) -> None:
-        """Keep this run's status records for good; ``delete_file`` leaves them."""
+        """Keep this run's status records for good; ``delete_file`` leaves them.
+
+        A run is known by its time and uploads, so one that is repeated after a stop adds
+        nothing."""
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STATUS_LOG_SCHEMA.fields)
         self.wh.declare(self.HISTORY, columns)
+        uploads = sorted(f"{r[0]} {r[1]}" for r in ingested.select("data_file", "received_at").collect())
+        run_id = hashlib.sha256("\n".join([str(now), *uploads]).encode()).hexdigest()
         records = self.wh.table(self.TASK_RUNS).join(ingested, "data_file", "left_semi")
         self.wh.append(self.HISTORY, records.withColumn("run_started_at", F.lit(now).cast("timestamp"))
-                       .select(*STATUS_LOG_SCHEMA.fieldNames()), uuid.uuid4().hex)
+                       .select(*STATUS_LOG_SCHEMA.fieldNames()), run_id)
 
     def table(self, name: str) -> DataFrame:
         """An ingest table with its columns in their documented order."""

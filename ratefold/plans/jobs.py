@@ -30,6 +30,7 @@ from ratefold.operators import (
 )
 from ratefold.plans import csv_track, document_track, parameters
 from ratefold.plans.csv_track import CsvTrack
+from ratefold.plans.price_refresh import PriceTables
 from ratefold.plans.warehouse import Warehouse, files_read_for_lookup
 from ratefold.session import shared_dir
 from ratefold.sources import tables
@@ -81,6 +82,32 @@ def append_landing_loads(spark: SparkSession, base_dir: str) -> DataFrame:
         "service_code_array", "inserted_at")
 
 
+def refresh_price_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The flattened rates after three loads: the first payer's lines with all provider
+    lines, the other payers' lines (sent twice), and later provider lines."""
+    rate_lines, group_lines = _lines(spark, base_dir)
+    lines = csv_track.labelled_landing(rate_lines)
+    first = F.coalesce(F.col("source_file").startswith("kestrel_health/"), F.lit(False))
+    store = PriceTables(run_warehouse(spark))
+    for load_id, rates_in, groups_in in (
+            ("first payer", lines.where(first), group_lines),
+            ("other payers", lines.where(~first), group_lines.limit(0)),
+            ("other payers", lines.where(~first), group_lines.limit(0)),
+            ("provider updates", lines.limit(0), tables.group_updates(spark, base_dir))):
+        log.info("%s: rows added %s", load_id, store.load(load_id, rates_in, groups_in))
+    return store.table(CsvTrack.FLATTENED)
+
+
+def rate_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts, sums and means of rates at every level of the price reports, from two loads."""
+    lines = csv_track.labelled_landing(tables.rate_lines(spark, base_dir))
+    first = F.coalesce(F.col("source_file").startswith("kestrel_health/"), F.lit(False))
+    store = PriceTables(run_warehouse(spark))
+    for load_id, part in (("first payer", lines.where(first)), ("other payers", lines.where(~first))):
+        store.load_summary(load_id, part)
+    return store.summary()
+
+
 def stamp_payer_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stamp the first payer's labels on every landing row, as a table rewrite."""
     wh = run_warehouse(spark)
@@ -264,7 +291,7 @@ def lookup_by_code_and_group(spark: SparkSession, base_dir: str, code: str | Non
 def avg_rate(spark: SparkSession, base_dir: str, code: str | None = None) -> DataFrame:
     rate_lines, group_lines = _lines(spark, base_dir)
     code = code if code is not None else _code(rate_lines)
-    return analytics.avg_rate(csv_track.flattened_from_lines(rate_lines, group_lines), code)
+    return analytics.avg_rate(csv_track.counted_from_lines(rate_lines, group_lines), code)
 
 
 def avg_rate_by_group_and_service(spark: SparkSession, base_dir: str,
@@ -272,7 +299,7 @@ def avg_rate_by_group_and_service(spark: SparkSession, base_dir: str,
     rate_lines, group_lines = _lines(spark, base_dir)
     code = code if code is not None else _code(rate_lines)
     return analytics.avg_rate_by_group_and_service(
-        csv_track.flattened_from_lines(rate_lines, group_lines), code)
+        csv_track.counted_from_lines(rate_lines, group_lines), code)
 
 
 def avg_rate_by_group(spark: SparkSession, base_dir: str, code: str | None = None) -> DataFrame:
@@ -364,8 +391,10 @@ def code_coverage_by_payer(spark: SparkSession, base_dir: str) -> DataFrame:
 def null_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """NULL code types in flattened rates and NULL service codes in the rate landing table."""
     rate_lines, group_lines = _lines(spark, base_dir)
-    flat = quality.null_counts(csv_track.flattened_from_lines(rate_lines, group_lines),
-                               ["billing_code_type"]).withColumn("table_name", F.lit("flattened_rates"))
+    nulls = F.sum(F.when(F.col("billing_code_type").isNull(), F.col("npis")).otherwise(0))
+    flat = csv_track.counted_from_lines(rate_lines, group_lines).select("billing_code_type", "npis").agg(
+        F.coalesce(nulls, F.lit(0)).alias("null_count")).select(
+        F.lit("flattened_rates").alias("table_name"), F.lit("billing_code_type").alias("column_name"), "null_count")
     raw = quality.null_counts(csv_track.labelled_landing(rate_lines),
                               ["service_code"]).withColumn("table_name", F.lit("raw_rates"))
     return flat.unionByName(raw).select("table_name", "column_name", "null_count")
@@ -382,13 +411,14 @@ def column_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mask_description(spark: SparkSession, base_dir: str, role: str | None = "PUBLIC") -> DataFrame:
-    """The flattened rates clone as served to ``role``: description masked
+    """A clone of the flattened rates, read by its name as ``role``: description is masked
     unless the role is the analyst role."""
     rate_lines, group_lines = _lines(spark, base_dir)
     wh = run_warehouse(spark)
-    wh.write(CsvTrack.FLATTENED, csv_track.flattened_from_lines(rate_lines, group_lines))
-    clone = wh.clone(CsvTrack.FLATTENED, "flattened_rates_masked")
-    return governance.apply_masking(clone, ["description"], role)
+    source = wh.write(CsvTrack.FLATTENED, csv_track.flattened_from_lines(rate_lines, group_lines))
+    clone = wh.stage("flattened_rates_masked", source)
+    governance.assume_role(spark, role)
+    return governance.serve_masked(spark, clone["name"], clone["location"], ["description"])
 
 
 # -- across payers ---------------------------------------------------------------
@@ -508,10 +538,12 @@ def extract_provider_references(spark: SparkSession, base_dir: str) -> DataFrame
                                       documents.extract_provider_references(_parts(spark, base_dir)))
 
 
-def chunk_segments(spark: SparkSession, base_dir: str, chunk_size: int = 1000) -> DataFrame:
-    """Chunks of every segment array, written partitioned by file and segment type."""
+def chunk_segments(spark: SparkSession, base_dir: str, chunk_size: int = 1000, from_idx: int | None = None,
+                   to_idx: int | None = None) -> DataFrame:
+    """Chunks of every segment array, or of the segments from ``from_idx`` to ``to_idx``,
+    written partitioned by file and segment type."""
     wh = run_warehouse(spark)
-    chunks = documents.chunk_segments(_parts(spark, base_dir), chunk_size)
+    chunks = documents.chunk_segments(_parts(spark, base_dir), chunk_size, from_idx, to_idx)
     out = wh.write(document_track.DocumentStore.CHUNKS, chunks,
                    partition_by=("data_file", "segment_type"))
     return out.select(*chunks.columns)

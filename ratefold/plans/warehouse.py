@@ -118,17 +118,17 @@ class Warehouse:
 
     # -- partition-level replacement -----------------------------------------
     @staticmethod
-    def _literal(value) -> str:
-        return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-    def _spec(self, spec: dict) -> str:
-        return ", ".join(f"`{k}` = {self._literal(v)}" for k, v in spec.items())
+    def _bound(spec: dict) -> tuple[str, dict]:
+        """A partition spec whose values are named parameters, and the values."""
+        return (", ".join(f"`{k}` = :p{i}" for i, k in enumerate(spec)),
+                {f"p{i}": str(v) for i, v in enumerate(spec.values())})
 
     def partitions(self, name: str, prefix: dict | None = None) -> list[dict]:
         """Partition specs of ``name``, optionally only those under ``prefix``."""
-        where = f" PARTITION ({self._spec(prefix)})" if prefix else ""
+        names, values = self._bound(prefix or {})
+        where = f" PARTITION ({names})" if prefix else ""
         found = []
-        for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}{where}").collect():
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}{where}", args=values).collect():
             found.append(dict(tuple(unquote(x) for x in part.split("=", 1))
                               for part in row[0].split("/")))
         return found
@@ -164,26 +164,25 @@ class Warehouse:
             for old in self.partitions(name, {first: value}):
                 key = tuple(old[k] for k in item["partition_by"])
                 if key not in new_specs:
-                    self.spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS PARTITION ({self._spec(old)})")
+                    names, values = self._bound(old)
+                    self.spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS PARTITION ({names})", args=values)
         existing = set()
         for value in {spec[first] for spec, _ in item["dirs"]}:
             existing.update(tuple(p[k] for k in item["partition_by"])
                             for p in self.partitions(name, {first: value}))
         for key, (spec, path) in new_specs.items():
-            if key in existing:
-                self.spark.sql(f"ALTER TABLE {qualified} PARTITION ({self._spec(spec)}) "
-                               f"SET LOCATION {self._literal(path)}")
-            else:
-                self.spark.sql(f"ALTER TABLE {qualified} ADD PARTITION ({self._spec(spec)}) "
-                               f"LOCATION {self._literal(path)}")
+            names, values = self._bound(spec)
+            change = (f"PARTITION ({names}) SET LOCATION :path" if key in existing
+                      else f"ADD PARTITION ({names}) LOCATION :path")
+            self.spark.sql(f"ALTER TABLE {qualified} {change}", args={**values, "path": path})
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
     def drop_partitions(self, name: str, prefix: dict) -> None:
         """Remove every partition under ``prefix`` (the files stay on disk in
         their version folder; readers no longer see them)."""
         for spec in self.partitions(name, prefix):
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION "
-                           f"({self._spec(spec)})")
+            names, values = self._bound(spec)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION ({names})", args=values)
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
     # -- tables that grow load by load ---------------------------------------
@@ -193,19 +192,22 @@ class Warehouse:
         ``columns`` is DDL and may hold defaults, which fill columns that a load lacks."""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns}, `{LOAD_ID}` string) "
                        f"USING parquet PARTITIONED BY (`{LOAD_ID}`) "
-                       f"LOCATION {self._literal(self._new_location(name))}")
+                       "LOCATION :path", args={"path": self._new_location(name)})
+
+    def has_load(self, name: str, load_id: str) -> bool:
+        return {LOAD_ID: load_id} in self.partitions(name)
 
     def append(self, name: str, rows: DataFrame, load_id: str) -> int:
         """Add ``rows`` to a declared table; returns how many were added.
 
         A load is one partition, which readers see once it is complete.  Sending a load
         again adds nothing, and a load that failed half-way is written anew."""
-        part = {LOAD_ID: load_id}
-        if {LOAD_ID: load_id} in self.partitions(name):
+        if self.has_load(name, load_id):
             return 0
         columns = ", ".join(f"`{c}`" for c in rows.columns)
-        self.spark.sql(f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION ({self._spec(part)}) "
-                       f"({columns}) SELECT {columns} FROM {{rows}}", rows=rows)
+        names, values = self._bound({LOAD_ID: load_id})
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION ({names}) "
+                       f"({columns}) SELECT {columns} FROM {{rows}}", args=values, rows=rows)
         return self.table(name).where(F.col(LOAD_ID) == F.lit(load_id)).count()
 
     def add_column(self, name: str, column: str, type_: str) -> None:

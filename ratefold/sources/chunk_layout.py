@@ -5,7 +5,9 @@ Chunks can be staged under
 so that a lookup by file or billing code lists only the matching folders.
 Spark writes the levels as ``name=value`` folders; the scanner also reads a
 positional layout (bare values).  Path values are always read as text, so a
-code such as 0470 keeps its leading zero.
+code such as 0470 keeps its leading zero.  Spark has one folder name for missing and
+empty values; so an empty value is written as a backslash, and a value that begins with
+one gets another.
 """
 
 from __future__ import annotations
@@ -34,21 +36,36 @@ CHUNK_FILE_SCHEMA = T.StructType([
 ])
 
 
+# Folder name that Spark gives a missing value.
+MISSING = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _marked(value: Column) -> Column:
+    return F.when((value == "") | value.startswith("\\"), F.concat(F.lit("\\"), value)).otherwise(value)
+
+
 def write_chunks(chunks: DataFrame, root: str) -> None:
     """Write chunks five levels deep, one folder set per file and code."""
     staged = chunks.select(
-        *[F.coalesce(F.col(src), F.lit("")).alias(level) for level, src in LEVELS],
+        *[_marked(F.col(src)).alias(level) for level, src in LEVELS],
         F.col("seq_no").alias("SEQ_NO"), F.col("chunk_no").alias("CHUNK_NO"), "name", "description",
         "chunk_len", "records")
     (staged.repartition(*[level for level, _ in LEVELS])
      .write.mode("errorifexists").partitionBy(*[level for level, _ in LEVELS]).parquet(root))
 
 
+def _unescaped(text: Column) -> Column:
+    # The decoder would read a plus sign as a blank; it stands for itself in paths.
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _level(path: Column, depth_from_file: int, named: bool, name: str) -> Column:
-    folder = F.element_at(F.split(path, "/"), -1 - depth_from_file)
-    if named:
-        return F.url_decode(F.regexp_replace(folder, f"^{name}=", ""))
-    return folder
+    # Spark reports paths in escaped form.
+    folder = _unescaped(F.element_at(F.split(path, "/"), -1 - depth_from_file))
+    if not named:
+        return folder
+    value = _unescaped(F.regexp_replace(folder, f"^{name}=", ""))
+    return F.when(value != MISSING, F.when(value.startswith("\\"), F.substring(value, 2, 1 << 30)).otherwise(value))
 
 
 def scan_chunks(spark: SparkSession, root: str, named_levels: bool = True) -> DataFrame:

@@ -79,7 +79,7 @@ def test_flattened_rates_keep_text_rates(raw_rates, raw_providers):
     assert flat.count() == 4
     assert sorted(set(x[0] for x in flat.select("negotiated_rate").collect())) == ["1.005", "200"]
     # Mean at NPI grain: 1.005 twice (group 121.1) and 1.005, 200 once each (group 7).
-    got = analytics.avg_rate(flat, "00100").first()[0]
+    got = analytics.avg_rate(rates.count_flattened_rates(raw_rates, raw_providers), "00100").first()[0]
     assert got == pytest.approx((1.005 * 3 + 200) / 4)
 
 

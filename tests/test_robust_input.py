@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratefold.functions.jsontext import is_json_array_or_scalar, parse_whole_json
-from ratefold.operators import documents as docs, governance, networks, quality, rates
+from ratefold.operators import analytics, documents as docs, governance, networks, quality, rates
 from ratefold.plans.document_track import DocumentStore, document_parts
 from ratefold.plans.warehouse import Warehouse
 from ratefold.schemas import PAYER_FILES_SCHEMA
 from ratefold.sources import documents
+from ratefold.sources.chunk_layout import scan_chunks, write_chunks
 from ratefold.streaming.landing_stream import read_landed, start_rate_csv_quarantine, start_rate_csv_stream
 from tests.conftest import rows
 from tests.test_documents import DOC
@@ -128,3 +129,47 @@ def test_group_ids_in_several_forms_and_their_definitions(spark):
     assert rows(rates.resolve_provider_references(lines, groups)) == [
         ("r.csv", 1, "12.5", "p.csv", "ein", "1"), ("r.csv", 1, "7", "q.csv", "npi", None),
         ("r.csv", 2, "12.5", "p.csv", "ein", "1")]
+
+
+def test_a_masked_name_shows_the_text_to_analysts_only(spark, tmp_path):
+    location = str(tmp_path / "clone")
+    spark.createDataFrame([("a", "clear"), ("b", None)], "code string, description string").write.parquet(location)
+    governance.assume_role(spark, None)
+    governance.serve_masked(spark, "masked_rates", location, ["description"])
+    hidden = [("a", governance.MASK_TEXT), ("b", governance.MASK_TEXT)]
+    assert rows(spark.table("masked_rates")) == hidden
+    assert spark.sql("SELECT * FROM masked_rates WHERE description = 'clear'").count() == 0
+    governance.assume_role(spark, governance.ANALYST_ROLE)
+    assert rows(spark.table("masked_rates")) == [("a", "clear"), ("b", None)]
+    for role in ("analyst_role", " ANALYST_ROLE", ""):
+        governance.assume_role(spark, role)
+        assert rows(spark.table("masked_rates")) == hidden
+
+
+def test_a_repeated_ingest_run_adds_no_history(spark, tmp_path):
+    store = DocumentStore(Warehouse(spark, str(tmp_path / "w"), "repeated_run"))
+    uploads = spark.createDataFrame([("it's.json", T, DOC.encode())], PAYER_FILES_SCHEMA)
+    for _ in range(2):
+        store.ingest(uploads, now=T)
+    assert store.wh.table(store.HISTORY).count() == 1
+    store.ingest(uploads, now=T + dt.timedelta(days=1))
+    assert store.wh.table(store.HISTORY).count() == 2
+
+
+def test_chunk_folders_keep_odd_values_apart(spark, tmp_path):
+    values = [None, "", "\\\\", "\\\\x", "a+b", "50%", "a%2Bb", "0470", "a/b=c", "é ü"]
+    chunks = spark.createDataFrame([(f"{n}.json", 0, 0, "negotiated_rates", v, v, v, None, None, 0, "[]") for n, v in enumerate(values)],
+                                   "data_file string, seq_no long, chunk_no long, segment_type string, negotiation_arrangement string, "
+                                   "billing_code string, billing_code_type_and_version string, name string, description string, "
+                                   "chunk_len long, records string")
+    write_chunks(chunks, str(tmp_path / "staged"))
+    back = scan_chunks(spark, str(tmp_path / "staged"))
+    assert rows(back.select("p_data_fl", "p_billing_code", "p_negotiation_arrangement")) == rows(
+        chunks.select("data_file", "billing_code", "negotiation_arrangement"))
+
+
+def test_outliers_without_a_billing_code_are_found(spark):
+    priced = spark.createDataFrame([(code, "p", "1", r) for code in (None, "x") for r in [10] * 12 + [11] * 12 + [900]],
+                                   "billing_code string, reporting_entity_name string, provider_group_id string, r int")
+    found = analytics.rate_outliers_by_code(priced.withColumn("negotiated_rate", F.col("r").cast("decimal(10,2)")))
+    assert rows(found.select("billing_code", F.col("negotiated_rate").cast("int"))) == [("x", 900), (None, 900)]
