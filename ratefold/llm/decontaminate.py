@@ -7,7 +7,8 @@ all belong to the benchmark (a bitmap of fixed size tells), long enough for a
 window.  Equal stretches are matched once.  There, shingles are counted over all
 documents; each window is joined through its rarest shingle only, which has to be
 present, and a window with an absent shingle drops out.  The shingle's place gives
-the window's start; bounds are checked and the words compared.
+the window's start and bounds are checked.  Only then does a stretch's text come in, once
+for all its candidates, and the words are compared.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from ratefold.llm.textbytes import column_bytes, lower_table, run_hashes, word_h
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
+# Shingles of one stretch that are returned together.
+SHINGLE_ROWS = 10_000
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 WORD_BYTES = lower_table(lambda b: 48 <= b <= 57 or 97 <= b <= 122 or b >= 128)
@@ -113,6 +116,50 @@ def _with_shingles(df: DataFrame, words: str, sizes: list[int]) -> DataFrame:
         *df.columns, "_s.shingle", "_s.place")
 
 
+def stretch_shingles(distinct: DataFrame, sizes: list[int]) -> DataFrame:
+    """(number, length, copies, shingle, place) for the shingles of
+    ``distinct(number, copies, stretch)``, without the text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, copies, text in zip(*[column.to_pylist() for column in batch.columns]):
+                words = text.split(" ")
+                for size in sizes:
+                    for first in range(0, len(words) - size + 1, SHINGLE_ROWS):
+                        places = range(first, min(first + SHINGLE_ROWS, len(words) - size + 1))
+                        n = len(places)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([number] * n, pa.int64()), pa.array([len(words)] * n, pa.int32()),
+                             pa.array([copies] * n, pa.int64()),
+                             pa.array([" ".join(words[k:k + size]) for k in places], pa.string()),
+                             pa.array(places, pa.int32())], ["number", "length", "copies", "shingle", "place"])
+
+    return (distinct.select("number", "copies", "stretch")
+            .mapInArrow(run, "number long, length int, copies long, shingle string, place int"))
+
+
+def confirmed(candidates: DataFrame, items_type: str) -> DataFrame:
+    """(found_in, hit, items) of ``candidates(number, stretch, windows)``: the words of each
+    stretch that lie in a window, and whose.  ``windows`` lists start, words and items."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hits, items = [], []
+            for text, windows in zip(batch.column(1), batch.column(2)):
+                words, hit, found = text.as_py().split(" "), set(), set()
+                for window in windows.as_py():
+                    start, wanted = window["start"], window["words"].split(" ")
+                    if words[start:start + len(wanted)] == wanted:
+                        hit.update(range(start, start + len(wanted)))
+                        found.update(window["items"])
+                hits.append(len(hit))
+                items.append(list(found))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(hits, pa.int64()),
+                 pa.array(items, batch.column(2).type.value_type.field("items").type)], ["found_in", "hit", "items"])
+
+    return (candidates.select("number", "stretch", "windows")
+            .mapInArrow(run, f"found_in long, hit long, items {items_type}").where(F.col("hit") > 0))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text",
                item_id: str = "item_id", item_text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
     """One row per document: id, ``n_words``, ``n_hit``, ``items``, ``contaminated``.
@@ -134,10 +181,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     scanned = written(scan_documents(given, bits, fewest)
                       .withColumn("row", F.monotonically_increasing_id()), "scanned")
     held = scanned.select("row", F.explode("stretches").alias("stretch"))
-    distinct = written(held.groupBy("stretch").agg(F.count(F.lit(1)).alias("copies")), "stretches")
+    distinct = written(held.groupBy("stretch").agg(F.count(F.lit(1)).alias("copies"))
+                       .withColumn("number", F.monotonically_increasing_id()), "stretches")
 
     sizes = sorted(fewest) or [SHINGLE_WORDS]
-    places = _with_shingles(distinct, "stretch", sizes)
+    places = written(stretch_shingles(distinct, sizes), "stretch-shingles")
     rarity = places.groupBy("shingle").agg(F.sum("copies").alias("seen"))
     wanted = windows.groupBy("words", "n").agg(F.collect_set("item_id").alias("items"))
     rarest = (_with_shingles(wanted, "words", sizes)
@@ -150,15 +198,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
               .select("words", "n", "items", "rare.offset", F.col("rare.shingle").alias("rare")))
 
     start = F.col("place") - F.col("offset")
-    split = F.split("stretch", " ")
-    fits = (start >= 0) & (start + F.col("n") <= F.size(split))
-    same = F.array_join(F.slice(split, F.greatest(start, F.lit(0)) + 1, F.col("n")), " ") == F.col("words")
-    matched = (places.join(rarest, F.col("shingle") == F.col("rare")).where(fits & same)
-               .select("stretch", F.sequence(start, start + F.col("n") - 1).alias("hit"), "items"))
-    by_stretch = written(matched.groupBy("stretch").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("hit")))).alias("hit"),
-        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")), "stretch-hits")
-    by_row = (held.join(by_stretch, "stretch").groupBy("row")
+    fits = (start >= 0) & (start + F.col("n") <= F.col("length"))
+    # A stretch has at most one window of a length at each place, so its list is no longer
+    # than the stretch itself, but for shingles shared by several windows.
+    candidates = (places.join(rarest, F.col("shingle") == F.col("rare")).where(fits)
+                  .groupBy(F.col("number").alias("found_in"))
+                  .agg(F.collect_list(F.struct(start.alias("start"), "words", "items")).alias("windows")))
+    by_stretch = written(
+        confirmed(distinct.join(candidates, F.col("number") == F.col("found_in")),
+                  rarest.schema["items"].dataType.simpleString())
+        .join(distinct.select("number", F.col("stretch").alias("leaked")), F.col("found_in") == F.col("number"))
+        .select("leaked", "hit", "items"), "stretch-hits")
+    by_row = (held.join(by_stretch, F.col("stretch") == F.col("leaked")).groupBy("row")
               .agg(F.sum("hit").alias("n_hit"), F.flatten(F.collect_set("items")).alias("items"))
               .withColumnRenamed("row", "hit_row"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")

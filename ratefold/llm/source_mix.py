@@ -4,8 +4,9 @@ Documents are counted by source and exact length.  A source whose budget exceeds
 its size is taken whole as often as it fits; what remains of the budget is filled
 from the length counts: an even share of every length first, then whole documents
 while they fit, and the last stretch, which has room for the longest document, by
-bounded-knapsack dynamic programming.  The chosen number of documents of each length
-is then drawn by a seeded hash.
+bounded-knapsack dynamic programming.  Where documents taken once miss the budget, as when
+one of them is longer than it, they may be taken again, as often as repeats are allowed.
+The chosen number of documents of each length is then drawn by a seeded hash.
 """
 
 from __future__ import annotations
@@ -138,6 +139,18 @@ def fit_budget(counts: dict[int, int], budget: int, exact_words: int = EXACT_WOR
         stretch *= 4
 
 
+def fit_copies(counts: dict[int, int], budget: int, copies: int) -> dict[int, int]:
+    """``fit_budget`` with every document once or, if that comes closer, up to ``copies``
+    times."""
+    def missed(taken: dict[int, int]) -> int:
+        return abs(budget - sum(length * n for length, n in taken.items()))
+
+    once = fit_budget(counts, budget)
+    if copies < 2 or not missed(once):
+        return once
+    return min(once, fit_budget({length: n * copies for length, n in counts.items()}, budget), key=missed)
+
+
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                 source: str = "source", weights: tuple[float, ...] = WEIGHTS,
                 max_repeats: float = MAX_REPEATS, seed: int = 17) -> DataFrame:
@@ -170,7 +183,8 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
         size, target = int(counts["source_size"].iloc[0]), float(counts["target"].iloc[0])
         passes = int(target // size) if size else 0
         left = round(target - passes * size)
-        taken = fit_budget(dict(zip(counts["size"].tolist(), counts["n"].tolist())), left)
+        taken = fit_copies(dict(zip(counts["size"].tolist(), counts["n"].tolist())), left,
+                           int(max_repeats) - passes)
         return pd.DataFrame({
             "fit_source": counts["source"], "fit_size": counts["size"], "n": counts["n"],
             "source_size": size, "target": target, "passes": passes,
@@ -199,7 +213,9 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     drawn = (placed.withColumn("rank", rank)
              .join(ahead, F.col("fit_source").eqNullSafe(F.col("a_source"))
                    & (F.col("fit_size") == F.col("a_size")) & (F.col("piece") == F.col("a_piece"))))
-    extra = F.when(F.col("ahead") + F.col("rank") <= F.col("chosen"), 1).otherwise(0)
+    # Copies go to all documents of the length alike; those left over, to the first ones.
+    extra = (F.floor(F.col("chosen") / F.col("n"))
+             + F.when(F.col("ahead") + F.col("rank") <= F.col("chosen") % F.col("n"), 1).otherwise(0))
     return drawn.select(F.col("id").alias(id_column), F.col("source").alias(source), "size",
                         "source_size", "target",
                         (F.col("size") * (F.col("passes") + extra)).alias("taken"))

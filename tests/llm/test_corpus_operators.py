@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
@@ -117,6 +118,15 @@ def test_benchmark_passages(spark, docs):
     assert decontaminate.find_leaks(corpus.empty(spark), benchmark).count() == 0
 
 
+def test_a_long_copied_passage_is_one_leak(spark):
+    rng = random.Random(8)
+    passage = corpus.words(rng, 30_000, 5000)
+    df = spark.createDataFrame([(1, f"before {passage} after"), (2, "nothing")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("long", passage)], "item_id string, text string")
+    got = {r[0]: tuple(r)[1:] for r in decontaminate.find_leaks(df, benchmark).collect()}
+    assert got == {1: (30_002, 30_000, ["long"], True), 2: (1, 0, [], False)}
+
+
 def without_repeats(rows):
     seen, out = set(), {}
     for r in sorted(rows):

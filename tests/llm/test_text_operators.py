@@ -144,6 +144,16 @@ def test_subset_sum_is_as_close_as_any_choice():
         assert sum(k * n for k, n in taken.items()) == min(sums, key=lambda s: (abs(s - budget), s))
 
 
+def test_short_documents_are_repeated_where_a_long_one_does_not_fit(spark):
+    rows = [(0, "w " * 5000, "a")] + [(i, "w " * 50, "a") for i in range(1, 21)] + [(99, "w " * 13_200, "b")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = source_mix.mix_sources(df, weights=(1.0, 10.375)).collect()
+    taken = {r["doc_id"]: r["taken"] // r["size"] for r in out if r["source"] == "a"}
+    assert next(r["target"] for r in out if r["source"] == "a") == pytest.approx(1688, abs=1)
+    assert taken.pop(0) == 0 and sum(taken.values()) == 34 and set(taken.values()) == {1, 2}
+    assert source_mix.fit_copies({5000: 1, 50: 20}, 1600, 3) == {5000: 0, 50: 32}
+
+
 @pytest.mark.parametrize("counts, budget", [
     ({300_000: 1, 100: 400}, 320_000),
     ({300_000: 10, 100: 400}, 3_020_000),
