@@ -1,7 +1,7 @@
 """Secrets in texts: fixed patterns, and formats learned from what they catch.
 
-One scan finds credentials by pattern and keeps other long tokens with letters and
-digits as candidates.  For each kind of credential, a prefix tree of labelled values
+Fixed patterns find credentials; other long tokens with letters and digits are
+candidates.  A first scan draws a sample of the credentials.  For each kind of credential, a prefix tree of labelled values
 is generalised to a probabilistic automaton by merging states whose continuations
 are statistically compatible.  Candidates that some automaton finds as likely as the
 credentials it was not shown are reported as ``learned`` spans.
@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratefold.llm.store import written
-
 KINDS = ("assign", "access", "hex", "learned")
 NAMES = (b"passw", b"secret", b"token", b"api_key", b"apikey")
 ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
@@ -160,6 +159,35 @@ def learn_formats(labelled: dict[str, list[str]]) -> list[tuple[Automaton, float
     return formats
 
 
+def _order(value: str) -> int:
+    """A fixed random order, in which the sample is drawn."""
+    return zlib.crc32(value.encode("utf-8", "replace"))
+
+
+def labelled_values(given: DataFrame) -> dict[str, list[str]]:
+    """Up to ``LABELLED_VALUES`` different values of each kind that the patterns find in
+    ``given(id, text)``: the first ones in a fixed random order.
+
+    Every task keeps no more than that, and no value is written to a table."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first: list[set[str]] = [set() for _ in KINDS[:-1]]
+        for batch in batches:
+            for text in batch.column(1):
+                for _, kind, _, value in find_spans(text.as_py())[0]:
+                    first[kind].add(value)
+                    if len(first[kind]) > 2 * LABELLED_VALUES:
+                        first[kind] = set(sorted(first[kind], key=_order)[:LABELLED_VALUES])
+        rows = [(kind, _order(v), v) for kind, values in enumerate(first) for v in values]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int32(), pa.int64(), pa.string()))],
+            ["kind", "place", "value"])
+
+    rank = F.row_number().over(Window.partitionBy("kind").orderBy("place", "value"))
+    values = given.mapInArrow(run, "kind int, place long, value string").distinct()
+    drawn = values.withColumn("rank", rank).where(F.col("rank") <= LABELLED_VALUES).collect()
+    return {name: [r["value"] for r in drawn if r["kind"] == kind] for kind, name in enumerate(KINDS[:-1])}
+
+
 def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id and ``spans``, an array of (start, kind, end).
 
@@ -169,42 +197,20 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     patterns' spans are returned.
     """
     given = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    kind = given.schema["id"].dataType.simpleString()
+    formats = learn_formats(labelled_values(given))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()),
-                                   ("value", pa.string())]))
+        span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
-            found, free = [], []
+            rows = []
             for value in batch.column(1):
                 spans, candidates = find_spans(value.as_py())
-                found.append([dict(zip(("start", "kind", "end", "value"), s)) for s in spans])
-                free.append([{"start": a, "kind": 3, "end": b, "value": v} for a, b, v in candidates])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, span), pa.array(free, span)],
-                                             ["id", "found", "free"])
-
-    span = "array<struct<start: int, kind: int, end: int, value: string>>"
-    scanned = written(given.mapInArrow(scan, f"id {kind}, found {span}, free {span}"), "secret-candidates")
-
-    labelled = {}
-    for number, name in enumerate(KINDS[:3]):
-        values = (scanned.select(F.explode("found").alias("s")).where(F.col("s.kind") == number)
-                  .select(F.col("s.value").alias("value")).distinct()
-                  .orderBy(F.xxhash64("value"), "value").limit(LABELLED_VALUES))
-        labelled[name] = [r["value"] for r in values.collect()]
-    formats = learn_formats(labelled)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plain = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-        for batch in batches:
-            rows = []
-            for found, free in zip(batch.column(1), batch.column(2)):
-                spans = (found.as_py() or []) + [
-                    c for c in free.as_py() or []
-                    if any(automaton.likelihood(c["value"]) >= limit for automaton, limit in formats)]
-                rows.append(sorted(({k: s[k] for k in ("start", "kind", "end")} for s in spans),
-                                   key=lambda s: (s["start"], s["kind"])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, plain)], ["id", "spans"])
-
-    out = scanned.mapInArrow(score, f"id {kind}, spans array<struct<start: int, kind: int, end: int>>")
-    return out.withColumnRenamed("id", id_column)
+                found = [(start, kind, end) for start, kind, end, _ in spans]
+                found += [(start, len(KINDS) - 1, end) for start, end, token in candidates
+                          if any(automaton.likelihood(token) >= limit for automaton, limit in formats)]
+                rows.append([dict(zip(("start", "kind", "end"), s)) for s in sorted(found)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, span)], ["id", "spans"])
+
+    kind = given.schema["id"].dataType.simpleString()
+    return (given.mapInArrow(scan, f"id {kind}, spans array<struct<start: int, kind: int, end: int>>")
+            .withColumnRenamed("id", id_column))
