@@ -41,6 +41,8 @@ SHARD_BYTES = 1 << 18
 ANCHOR_SEGMENTS = 2_000
 # Every string reaches at least this far beyond its anchor on one side.
 SIDE = (LENGTH - GRAM) // 2
+# Strings around very common anchors are narrowed down in ranges of so many places.
+RANGES = (39, 10, 3)
 # Segments whose strings are hashed together.
 HASHED_ROWS = 2_000
 # Texts that are cut and returned together.
@@ -381,34 +383,40 @@ def _repeats(segments: DataFrame) -> DataFrame:
             .mapInArrow(run, f"id {kind}, tag int, start long, n int"))
 
 
-def _with_company(segments: DataFrame) -> DataFrame:
-    """(id, tag, start, bytes): the strings of ``segments`` that ``may_share`` leaves, for
-    anchors with any number of segments.
+def _with_company(segments: DataFrame, width: int) -> DataFrame:
+    """Those strings of ``segments(place, id, tag, start, bytes)`` that may be repeated, as
+    smaller segments, for anchors with any number of them.
+
+    Strings are told apart by how far before the anchor they start, in ranges of ``width``.
+    All strings of a range share their inner bytes, and equal strings fall in the same
+    range; so a range whose inner bytes are nowhere else is left out."""
+    first = GRAM - LENGTH  # the string that ends with the anchor
+    ranges = [(low, min(low + width - 1, 0)) for low in range(first, 1, width)]
 
-    A segment is cut in two: strings that reach far before the anchor, and those that
-    reach far behind it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (large.slice(at, HASHED_ROWS) for large in batches for at in range(0, large.num_rows, HASHED_ROWS)):
             data, ends = column_bytes(batch.column(4))
             sums = prefix_sums(data.astype(np.uint64) + np.uint64(1))
-            at, begin, end = ends[:-1] + batch.column(0).to_numpy(), ends[:-1], ends[1:]
-            cut = at - SIDE  # the last string that reaches far before the anchor
-            for first, last, a, b in ((cut, at + GRAM, begin, np.minimum(cut + LENGTH, end)),
-                                      (at, at + GRAM + SIDE, np.maximum(cut + 1, begin), end)):
-                rows = np.flatnonzero((first >= begin) & (last <= end) & (b - a >= LENGTH))
+            begin, end = ends[:-1], ends[1:]
+            anchor = begin + batch.column(0).to_numpy()
+            for low, high in ranges:
+                a, b = np.maximum(anchor + low, begin), np.minimum(anchor + high + LENGTH, end)
+                rows = np.flatnonzero(b - a >= LENGTH)
                 texts = [data[x:y].tobytes() for x, y in zip(a[rows].tolist(), b[rows].tolist())]
                 own = pa.array(rows)
+                inner = slice_hash(sums, anchor[rows] + high, anchor[rows] + low + LENGTH)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(slice_hash(sums, first[rows], last[rows]).view(np.int64)), batch.column(1).take(own),
-                     batch.column(2).take(own), pa.array(batch.column(3).to_numpy()[rows] + a[rows] - begin[rows]),
-                     pa.array(texts, pa.binary())], ["side", "id", "tag", "start", "bytes"])
+                    [pa.array(inner.view(np.int64)), pa.array((anchor - a)[rows], pa.int32()),
+                     batch.column(1).take(own), batch.column(2).take(own),
+                     pa.array(batch.column(3).to_numpy()[rows] + a[rows] - begin[rows]), pa.array(texts, pa.binary())],
+                    ["inner", "place", "id", "tag", "start", "bytes"])
 
     kind = segments.schema["id"].dataType.simpleString()
-    sides = written(segments.select("place", "id", "tag", "start", "bytes")
-                    .mapInArrow(run, f"side long, id {kind}, tag int, start long, bytes binary"), "sides")
-    known = written(sides.groupBy("side").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-                    .select(F.col("side").alias("known")), "known-sides")
-    return sides.join(known, F.col("side") == F.col("known"), "left_semi").drop("side")
+    ranged = written(segments.select("place", "id", "tag", "start", "bytes").mapInArrow(
+        run, f"inner long, place int, id {kind}, tag int, start long, bytes binary"), "string-ranges")
+    known = written(ranged.groupBy("inner").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+                    .select(F.col("inner").alias("known")), "known-ranges")
+    return ranged.join(known, F.col("inner") == F.col("known"), "left_semi").drop("inner")
 
 
 def _crowded_repeats(segments: DataFrame) -> DataFrame:
@@ -432,7 +440,9 @@ def _crowded_repeats(segments: DataFrame) -> DataFrame:
                     ["h1", "h2", "id", "tag", "start"])
 
     kind = segments.schema["id"].dataType.simpleString()
-    strings = written(_with_company(segments)
+    for width in RANGES:
+        segments = _with_company(segments, width)
+    strings = written(segments.select("id", "tag", "start", "bytes")
                       .mapInArrow(run, f"h1 long, h2 long, id {kind}, tag int, start long"), "strings")
     firsts = written(strings.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("times"),
                                                      F.min(F.struct("id", "tag", "start")).alias("first"))
