@@ -4,7 +4,11 @@ A text is the average of the embeddings of its byte n-grams, hashed to a fixed
 number of buckets, under a linear softmax; both are trained by stochastic gradient
 descent in numpy.  As everything behind the average is linear, prediction adds up
 one vector of class scores per n-gram.  Confidence is calibrated on labelled texts
-kept out of training, and a text below the calibrated limit is rejected.
+kept out of training.
+
+A softmax is sure of itself on languages it never saw, so rejection has a measure of its
+own, linear as well: how familiar a text's n-grams are, as their mean log share in the
+training texts.  Its limit comes from the texts kept out.
 """
 
 from __future__ import annotations
@@ -26,11 +30,12 @@ GRAMS = (2, 3, 4)
 DIMENSIONS = 16
 # Labelled texts of one language that training reads at most, on average.
 TEXTS_PER_LANGUAGE = 600
-# Share of rightly labelled texts that the rejection limit may cost at most.
-CLEAN_LOSS = 0.001
-# The rejection limit is never higher: a text in two known languages gives each about
-# one half, and is no reason to drop it.
-HIGHEST_LIMIT = 0.4
+# The limit of familiarity lies below the least familiar labelled text by this share of
+# that text's distance from the median, and by more for texts of few n-grams.
+MARGIN = 0.5
+SHORT_MARGIN = 3.0
+# Share given to n-grams that training never saw.
+UNSEEN = 1e-7
 
 # Bytes as features: A-Z lowered, other ASCII outside letters as a blank.
 LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32
@@ -56,20 +61,26 @@ class Model:
     classes: list[str]
     scores: np.ndarray  # bucket x class
     bias: np.ndarray
+    log_shares: np.ndarray  # per bucket, in the training texts
     sharpness: float = 1.0
-    limit: float = 0.0
+    limit: float = -np.inf
+    spread: float = 0.0
 
-    def logits(self, data: np.ndarray) -> np.ndarray:
-        """Class scores of one whole text, read piece by piece."""
-        total, count = np.zeros(len(self.classes)), 0
+    def read(self, data: np.ndarray) -> tuple[np.ndarray, bool]:
+        """Class scores of one whole text, read piece by piece, and whether its n-grams
+        are familiar."""
+        total, familiar, count = np.zeros(len(self.classes)), 0.0, 0
         data = LETTERS[data]
         for size in GRAMS:
             for at in range(0, len(data), PIECE):
                 buckets, valid = gram_buckets(data[at:at + PIECE + size - 1], size)
                 found = np.bincount(buckets[valid], minlength=BUCKETS)
                 total += found @ self.scores
+                familiar += found @ self.log_shares
                 count += int(found.sum())
-        return total / max(count, 1) + self.bias
+        count = max(count, 1)
+        limit = self.limit - SHORT_MARGIN * self.spread / np.sqrt(count)
+        return total / count + self.bias, familiar / count >= limit
 
     def probabilities(self, logits: np.ndarray) -> np.ndarray:
         return softmax(logits * self.sharpness)
@@ -120,23 +131,27 @@ def fit(profiles: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, class
             embed[used] -= 50 * step * (x[:, used].T @ (error @ weights.T))
             weights -= step * (hidden.T @ error)
             bias -= step * error.sum(axis=0) * 0.1
-    model = Model(classes, embed @ weights, bias)
+    shares = np.zeros(BUCKETS)
+    for row in train:
+        shares[profiles[row][0]] += profiles[row][1] / len(train)
+    model = Model(classes, embed @ weights, bias, np.log2(shares + UNSEEN))
     if n_check:
-        calibrate(model, np.array([profiles[r][1] @ model.scores[profiles[r][0]] for r in check]) + bias,
-                  labels[check])
+        calibrate(model, [profiles[r] for r in check], labels[check])
     return model
 
 
-def calibrate(model: Model, logits: np.ndarray, labels: np.ndarray) -> None:
-    """Set the softmax's sharpness to the most likely one, and the limit so that it
-    costs few right answers."""
+def calibrate(model: Model, profiles: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> None:
+    """Set the softmax's sharpness to the most likely one, and the limit of familiarity
+    below all of these labelled texts."""
+    logits = np.array([shares @ model.scores[buckets] for buckets, shares in profiles]) + model.bias
+
     def loss(sharpness):
         p = softmax(logits * sharpness)[np.arange(len(labels)), labels]
         return -np.log(np.maximum(p, 1e-12)).mean()
     model.sharpness = float(min(np.geomspace(0.1, 10, 41), key=loss))
-    p = softmax(logits * model.sharpness)
-    right = p.max(axis=1)[p.argmax(axis=1) == labels]
-    model.limit = float(min(HIGHEST_LIMIT, np.quantile(right, CLEAN_LOSS))) if len(right) else 0.0
+    familiar = np.array([shares @ model.log_shares[buckets] for buckets, shares in profiles])
+    model.spread = float(np.median(familiar) - familiar.min())
+    model.limit = float(familiar.min() - MARGIN * model.spread)
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", id_column: str = "doc_id",
@@ -150,7 +165,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", id_colum
               .groupBy(label).count().collect()}
     classes = sorted(counts)
     if not classes:
-        return Model([], np.zeros((BUCKETS, 0)), np.zeros(0))
+        return Model([], np.zeros((BUCKETS, 0)), np.zeros(0), np.zeros(BUCKETS))
     rate = F.create_map(*[F.lit(v) for c in classes for v in (c, min(1.0, texts_per_language / counts[c]))])
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(3), F.col(id_column)), 11) / float(1 << 53)
     sample = usable.where(drawn < rate[F.col(label)]).select(
@@ -171,7 +186,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", id_colum
                   .collect(), key=lambda r: (r["id"] or "", r["label"], r["buckets"], r["shares"]))
     classes = sorted({r["label"] for r in rows})
     if not classes:
-        return Model([], np.zeros((BUCKETS, 0)), np.zeros(0))
+        return Model([], np.zeros((BUCKETS, 0)), np.zeros(0), np.zeros(BUCKETS))
     return fit([(np.frombuffer(r["buckets"], np.int16).astype(np.int64),
                  np.frombuffer(r["shares"], np.float32)) for r in rows],
                np.array([classes.index(r["label"]) for r in rows]), classes)
@@ -181,8 +196,9 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, its calibrated probability ``score`` and
     ``rejected``.
 
-    A NULL text or one without a letter is ``und`` with score 0 and rejected, and
-    so is every text if the model knows no language.  Only the text is read: other
+    A text whose n-grams are unlike those of the labelled texts is rejected.  A NULL text
+    or one without a letter is ``und`` with score 0 and rejected, and so is every text if
+    the model knows no language.  Only the text is read: other
     columns may hold anything; the three added names replace columns so called.
     """
     added = ["lang_pred", "score", "rejected"]
@@ -194,16 +210,18 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
             column = batch.column(batch.num_columns - 1)
             readable = column.is_valid().to_numpy(zero_copy_only=False)
             data, ends = column_bytes(column)
-            names, scores = [], []
+            names, scores, rejected = [], [], []
             for row, ok in enumerate(readable):
                 if not ok or not model.classes:
                     names.append(UNKNOWN)
                     scores.append(0.0)
+                    rejected.append(True)
                     continue
-                p = model.probabilities(model.logits(data[ends[row]:ends[row + 1]]))
+                logits, familiar = model.read(data[ends[row]:ends[row + 1]])
+                p = model.probabilities(logits)
+                rejected.append(not familiar)
                 names.append(model.classes[int(p.argmax())])
                 scores.append(float(p.max()))
-            rejected = [n == UNKNOWN or s < model.limit for n, s in zip(names, scores)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64()),
                  pa.array(rejected, pa.bool_())], [*batch.schema.names[:-1], *added])

@@ -1,11 +1,11 @@
 """Removal of lines that repeat across documents, over levelled sorted runs.
 
-Each batch of documents adds one run: its distinct long lines by hash, with the
-number of documents that hold them and the largest document id, sorted by hash.
-When a level holds ``fanout`` runs, they are merged into one run of the next
-level, so a store fed by many batches keeps few runs.  The lines of a batch are
-merge-joined with the runs by hash: those that match a repeated line go, those
-without a match (the anti-join) stay.
+The runs hold every long line once, by hash, with the number of documents that held it
+in the batch where it came first, and their largest id.  Each new batch of documents is
+merge-joined with the runs: its lines that the runs lack become a run of their own, and
+those that the runs hold are set aside as seen again.  When a level holds ``fanout``
+runs, they are compacted into one sorted run of the next level, so a store fed by many
+batches keeps few runs.
 """
 
 from __future__ import annotations
@@ -61,15 +61,27 @@ class LineRuns:
     def __init__(self, fanout: int = FANOUT):
         self.fanout = fanout
         self.levels: list[list[DataFrame]] = [[]]
+        self.seen_again: list[DataFrame] = []
+
+    def _known(self) -> list[DataFrame]:
+        return [run for level in self.levels for run in level]
 
     def add(self, lines: DataFrame) -> None:
-        """Add the run of one batch of ``long_lines``; merge levels that are full."""
-        run = _sorted_run(lines.groupBy("line_hash").agg(F.count(F.lit(1)).alias("docs"),
-                                                         F.max("id").alias("last_id")))
+        """Add one batch of ``long_lines``; compact levels that are full."""
+        batch = lines.groupBy("line_hash").agg(F.count(F.lit(1)).alias("docs"), F.max("id").alias("last_id"))
+        known = self._known()
+        if known:
+            held = reduce(DataFrame.unionByName, known).select(F.col("line_hash").alias("run_hash"))
+            batch = (batch.join(held.hint("merge"), F.col("line_hash") == F.col("run_hash"), "left")
+                     .select("line_hash", "docs", "last_id", F.col("run_hash").isNotNull().alias("again")))
+        else:
+            batch = batch.withColumn("again", F.lit(False))
+        batch = _sorted_run(batch)
+        self.seen_again.append(batch.where("again").drop("again"))
+        self.levels[0].append(batch.where("not again").drop("again"))
         level = 0
-        self.levels[0].append(run)
         while len(self.levels[level]) >= self.fanout:
-            run = _sorted_run(_merge(self.levels[level]))
+            run = _sorted_run(reduce(DataFrame.unionByName, self.levels[level]).repartition("line_hash"))
             self.levels[level] = []
             level += 1
             if level == len(self.levels):
@@ -78,8 +90,13 @@ class LineRuns:
 
     def repeated(self, min_docs: int) -> DataFrame:
         """The lines that at least ``min_docs`` documents hold."""
-        runs = [run for level in self.levels for run in level]
-        return _merge(runs).where(F.col("docs") >= min_docs)
+        again = (reduce(DataFrame.unionByName, self.seen_again).groupBy(F.col("line_hash").alias("again_hash"))
+                 .agg(F.sum("docs").alias("again_docs"), F.max("last_id").alias("again_id")))
+        first = reduce(DataFrame.unionByName, self._known())
+        return (first.join(again, F.col("line_hash") == F.col("again_hash"), "left")
+                .select("line_hash", (F.col("docs") + F.coalesce("again_docs", F.lit(0))).alias("docs"),
+                        F.greatest("last_id", "again_id").alias("last_id"))
+                .where(F.col("docs") >= min_docs))
 
     def repeats_in(self, lines: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
         """The rows of ``lines`` to drop: repeated, and held by a larger id too."""
@@ -90,13 +107,8 @@ class LineRuns:
                 .select("id", "line_hash"))
 
 
-def _sorted_run(counts: DataFrame) -> DataFrame:
-    return written(counts.sortWithinPartitions("line_hash"), "line-run")
-
-
-def _merge(runs: list[DataFrame]) -> DataFrame:
-    return (reduce(DataFrame.unionByName, runs).groupBy("line_hash")
-            .agg(F.sum("docs").alias("docs"), F.max("last_id").alias("last_id")))
+def _sorted_run(lines: DataFrame) -> DataFrame:
+    return written(lines.sortWithinPartitions("line_hash"), "line-run")
 
 
 def without_lines(docs: DataFrame, drops: DataFrame, id_column: str = "doc_id",

@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,7 +29,10 @@ OVERLAP_CHARS = 600
 # A word that ends this close to a chunk's cut may read differently in the whole
 # text (a contraction, a special string or a run of blanks continues).
 GUARD_CHARS = 40
+# Counts are kept for at most this many pieces of at most this many characters each, so
+# that a corpus written without spaces does not fill the memory.
 KNOWN_PIECES = 300_000
+KNOWN_CHARS = 48
 BATCH_TEXTS = 256
 
 BREAK = re.compile(r" (?=\S)")
@@ -46,15 +50,21 @@ class Counter:
 
     def count(self, texts: list[str], huge: int = HUGE_CHARS) -> list[int]:
         pieces = [BREAK.split(t) if len(t) <= huge else [] for t in texts]
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        known = self.known
-        unseen = list({p for parts in pieces for p in parts[1:] if p not in known})
-        known.update(zip(unseen, self._encode([" " + p for p in unseen])))
+        wanted = {p for parts in pieces for p in parts[1:]}
+        unseen = [p for p in wanted if p not in self.known]
+        found = dict(zip(unseen, self._encode([" " + p for p in unseen])))
+        counts = {p: found[p] if p in found else self.known[p] for p in wanted}
         heads = self._encode([parts[0] if parts else "" for parts in pieces])
-        return [head + sum(map(known.__getitem__, parts[1:])) if parts else self.count_huge(text)
+        self._remember(found)
+        return [head + sum(map(counts.__getitem__, parts[1:])) if parts else self.count_huge(text)
                 for text, parts, head in zip(texts, pieces, heads)]
 
+    def _remember(self, found: dict[str, int]) -> None:
+        short = {p: n for p, n in found.items() if len(p) <= KNOWN_CHARS}
+        if len(self.known) + len(short) > KNOWN_PIECES:
+            self.known.clear()
+        self.known.update(islice(short.items(), KNOWN_PIECES))
+
     def count_huge(self, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
         """Tokens of ``text``, from overlapping chunks joined at common words."""
         total, start, end = 0, 0, min(chunk, len(text))

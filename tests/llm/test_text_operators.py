@@ -41,6 +41,17 @@ def test_overlapping_chunks_count_as_the_whole(text):
     assert counter.count([text]) == [whole]
 
 
+def test_known_pieces_take_bounded_memory(monkeypatch):
+    with open(TOKENIZER, encoding="utf-8") as file:
+        counter = token_counts.Counter(file.read())
+    monkeypatch.setattr(token_counts, "KNOWN_PIECES", 50)
+    texts = [" ".join(f"w{i}{'x' * (i % 60)}" for i in range(at, at + 40)) for at in range(0, 400, 40)]
+    library = [len(counter.tokenizer.encode(t, add_special_tokens=False)) for t in texts]
+    assert counter.count(texts) == library
+    assert [counter.count([t])[0] for t in texts] == library
+    assert 0 < len(counter.known) <= 50 and max(map(len, counter.known)) <= token_counts.KNOWN_CHARS
+
+
 def test_exact_duplicates(spark, docs):
     rows, df = docs
     rows = rows + [(5000, "one", None, None, None, None), (2, " one", None, None, None, None)]
@@ -89,6 +100,9 @@ def test_runs_are_merged_level_by_level(spark):
         runs.add(spark.createDataFrame([(batch, b"same"), (batch, bytes([batch]))], "id long, line_hash binary"))
     assert [len(level) for level in runs.levels] == [1, 0, 1]
     assert [tuple(r) for r in runs.repeated(2).collect()] == [(b"same", 5, 4)]
+    # Each line is in one run only; the later batches' copies are set aside.
+    stored = [r["line_hash"] for level in runs.levels for run in level for r in run.collect()]
+    assert sorted(stored) == sorted({b"same", *(bytes([b]) for b in range(5))})
 
 
 LANGUAGES = {"en": "the quick house and those other things with water", "de": "der schnelle Fuchs und übrige Dinge mit Wasser",
@@ -106,8 +120,12 @@ def test_language_on_held_out_texts(spark):
     found = {r["doc_id"]: r for r in language_id.identify(df, model).collect()}
     held = [r for r in rows if r[0] % 4 == 2]
     assert sum(found[r[0]]["lang_pred"] == r[2] for r in held) >= 0.97 * len(held)
-    assert not any(found[r[0]]["rejected"] for r in held if found[r[0]]["score"] >= 0.5)
+    assert not any(found[r[0]]["rejected"] for r in held)
     assert all(tuple(found[i])[3:] == ("und", 0.0, True) for i in (900, 901, 902))
+    # Nonsense and a language that the labels lack, both made up for the test; and a mix of two known ones.
+    odd = spark.createDataFrame([(1, "zxqv kjwq pqzx wvkj " * 9, None), (2, "это русский текст о погоде " * 5, None),
+                                 (3, f"{LANGUAGES['en']} {LANGUAGES['de']}", None)], df.schema)
+    assert {r["doc_id"]: r["rejected"] for r in language_id.identify(odd, model).collect()} == {1: True, 2: True, 3: False}
     nothing = language_id.train(df.where("false"))
     assert {r["lang_pred"] for r in language_id.identify(df, nothing).collect()} == {"und"}
 
