@@ -7,8 +7,8 @@ one vector of class scores per n-gram.  Confidence is calibrated on labelled tex
 kept out of training.
 
 A softmax is sure of itself on languages it never saw, so rejection has a measure of its
-own, linear as well: how familiar a text's n-grams are, as their mean log share in the
-training texts.  Its limit comes from the texts kept out.
+own, linear as well: how familiar a text's n-grams are, as the mean log share that each has in
+the language where it is most common.  Its limit comes from the texts kept out.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ GRAMS = (2, 3, 4)
 DIMENSIONS = 16
 # Labelled texts of one language that training reads at most, on average.
 TEXTS_PER_LANGUAGE = 600
-# The limit of familiarity lies below the least familiar labelled text by this share of
-# that text's distance from the median, and by more for texts of few n-grams.
-MARGIN = 0.5
-SHORT_MARGIN = 3.0
+# The limit of familiarity lies this far on the way from the least familiar labelled texts
+# to random n-grams, and further for texts of few n-grams.
+MARGIN = 0.3
+SHORT_MARGIN = 1.0
 # Share given to n-grams that training never saw.
 UNSEEN = 1e-7
 
@@ -61,7 +61,7 @@ class Model:
     classes: list[str]
     scores: np.ndarray  # bucket x class
     bias: np.ndarray
-    log_shares: np.ndarray  # per bucket, in the training texts
+    log_shares: np.ndarray  # per bucket, in the language where it is largest
     sharpness: float = 1.0
     limit: float = -np.inf
     spread: float = 0.0
@@ -131,10 +131,10 @@ def fit(profiles: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, class
             embed[used] -= 50 * step * (x[:, used].T @ (error @ weights.T))
             weights -= step * (hidden.T @ error)
             bias -= step * error.sum(axis=0) * 0.1
-    shares = np.zeros(BUCKETS)
+    shares, texts = np.zeros((len(classes), BUCKETS)), np.bincount(labels[train], minlength=len(classes))
     for row in train:
-        shares[profiles[row][0]] += profiles[row][1] / len(train)
-    model = Model(classes, embed @ weights, bias, np.log2(shares + UNSEEN))
+        shares[labels[row], profiles[row][0]] += profiles[row][1] / texts[labels[row]]
+    model = Model(classes, embed @ weights, bias, np.log2(shares.max(axis=0) + UNSEEN))
     if n_check:
         calibrate(model, [profiles[r] for r in check], labels[check])
     return model
@@ -142,7 +142,7 @@ def fit(profiles: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, class
 
 def calibrate(model: Model, profiles: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> None:
     """Set the softmax's sharpness to the most likely one, and the limit of familiarity
-    below all of these labelled texts."""
+    from these labelled texts."""
     logits = np.array([shares @ model.scores[buckets] for buckets, shares in profiles]) + model.bias
 
     def loss(sharpness):
@@ -150,8 +150,9 @@ def calibrate(model: Model, profiles: list[tuple[np.ndarray, np.ndarray]], label
         return -np.log(np.maximum(p, 1e-12)).mean()
     model.sharpness = float(min(np.geomspace(0.1, 10, 41), key=loss))
     familiar = np.array([shares @ model.log_shares[buckets] for buckets, shares in profiles])
-    model.spread = float(np.median(familiar) - familiar.min())
-    model.limit = float(familiar.min() - MARGIN * model.spread)
+    low = np.quantile(familiar, 0.01)
+    model.spread = float(max(low - model.log_shares.mean(), 0))
+    model.limit = float(low - MARGIN * model.spread)
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", id_column: str = "doc_id",
