@@ -142,6 +142,46 @@ def ingest_status_history(status_log: DataFrame) -> DataFrame:
                     "end_time", "task_ret_status", "inserted_at", outcome.alias("outcome")))
 
 
+def ingest_parallelism(task_runs: DataFrame, now: dt.datetime) -> DataFrame:
+    """How many task attempts ran at once, per file and (``data_file`` NULL) over all files.
+
+    An attempt runs from its start until just before its latest end, or before ``now`` if
+    it has none.  Starts and ends are added up per moment, moments per day; only the days
+    are summed in order by one task, then each day's moments go on from its opening count."""
+    end = F.coalesce(F.max("end_time"), F.lit(now).cast("timestamp"))
+    attempts = task_runs.groupBy("data_file", "task_name", "start_time").agg(end.alias("end"))
+    scopes = attempts.select(F.explode(F.array(F.col("data_file"), F.lit(None))).alias("data_file"),
+                             "start_time", "end", (F.col("end") > F.col("start_time")).alias("ran"))
+    minutes = (F.unix_micros("end") - F.unix_micros("start_time")) / F.lit(60e6)
+    totals = scopes.groupBy("data_file").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.coalesce(F.sum(F.when(F.col("ran"), minutes)), F.lit(0.0)).alias("busy_minutes"))
+
+    change = F.array(F.struct(F.col("start_time").alias("at"), F.lit(1).alias("change")),
+                     F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))
+    moments = (scopes.where("ran").select("data_file", F.explode(change).alias("c")).select("data_file", "c.*")
+               .groupBy("data_file", "at").agg(F.sum("change").alias("change"))
+               .withColumn("day", F.to_date("at")))
+    by_day = Window.partitionBy("data_file").orderBy("day")
+    days = (moments.groupBy("data_file", "day").agg(F.sum("change").alias("day_change"), F.min("at").alias("first_at"))
+            .select(F.col("data_file").alias("_file"), F.col("day").alias("_day"),
+                    (F.sum("day_change").over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+                     - F.col("day_change")).alias("open_before"),
+                    F.lead("first_at").over(by_day).alias("next_day_at")))
+    in_day = Window.partitionBy("data_file", "day").orderBy("at")
+    running = (moments.join(days, F.col("data_file").eqNullSafe(F.col("_file")) & (F.col("day") == F.col("_day")))
+               .select("data_file", "at", (F.col("open_before") + F.sum("change").over(in_day)).alias("tasks"),
+                       F.coalesce(F.lead("at").over(in_day), F.col("next_day_at")).alias("until")))
+    active = (F.unix_micros("until") - F.unix_micros("at")) / F.lit(60e6)
+    peaks = running.groupBy(F.col("data_file").alias("_file")).agg(
+        F.min(F.struct((-F.col("tasks")).alias("n"), F.col("at"))).alias("peak"),
+        F.sum(F.when(F.col("tasks") > 0, active)).alias("active"))
+    return (totals.join(peaks, F.col("data_file").eqNullSafe(F.col("_file")), "left")
+            .select("data_file", "attempts", F.coalesce(-F.col("peak.n"), F.lit(0)).alias("peak_tasks"),
+                    F.col("peak.at").alias("peak_at"), "busy_minutes",
+                    F.coalesce("active", F.lit(0.0)).alias("active_minutes")))
+
+
 def without_file(df: DataFrame, data_file: str, column: str = "data_file") -> DataFrame:
     """Rows of every file but ``data_file``; the name is bound as a value and
     compared exactly, and rows with a NULL file stay."""

@@ -22,6 +22,7 @@ from ratefold.operators import (
     documents,
     governance,
     landing,
+    lineage,
     market,
     monitoring,
     networks,
@@ -146,6 +147,17 @@ def duplicate_rate_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.duplicate_rate_audit(tables.rate_lines(spark, base_dir))
 
 
+def trace_rate_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What becomes of each rate file's lines on their way to the flattened rates."""
+    rate_lines, group_lines = _lines(spark, base_dir)
+    return lineage.trace_rate_files(csv_track.labelled_landing(rate_lines), group_lines)
+
+
+def billing_code_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every billing code with its usual name, its types and all its spellings."""
+    return lineage.billing_code_catalog(tables.rate_lines(spark, base_dir))
+
+
 # -- typed tables ------------------------------------------------------------
 
 def build_rates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -236,6 +248,22 @@ def lookup_scan_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return before.unionByName(after.withColumn("layout", F.lit("clustered")))
 
 
+def cluster_flattened_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One stored copy of the flattened rates, laid out for lookups by billing code, by NPI
+    and by provider group; logs what each lookup reads before and after."""
+    rate_lines, group_lines = _lines(spark, base_dir)
+    wh = run_warehouse(spark)
+    table = wh.write(CsvTrack.FLATTENED, csv_track.flattened_from_lines(rate_lines, group_lines))
+    keys = ["billing_code", "npi", "provider_group_id"]
+    sought = table.agg(*[F.max(k).alias(k) for k in keys]).first()
+    for layout in ("as built", "clustered"):
+        for key in keys:
+            log.info("%s, lookup by %s: %s", layout, key, files_read_for_lookup(table, key, sought[key]).first())
+        if layout == "as built":
+            table = wh.cluster_together(CsvTrack.FLATTENED, keys)
+    return table
+
+
 def clone_table(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = run_warehouse(spark)
     wh.write(CsvTrack.RATES, csv_track.rates_from_lines(tables.rate_lines(spark, base_dir)))
@@ -479,6 +507,11 @@ def task_failure_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.task_failure_summary(tables.task_runs(spark, base_dir))
 
 
+def ingest_parallelism(spark: SparkSession, base_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """How many ingest tasks ran at once, per file and overall."""
+    return monitoring.ingest_parallelism(tables.task_runs(spark, base_dir), now)
+
+
 def ingest_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status records of all ingest runs, numbered per file."""
     return monitoring.ingest_status_history(tables.status_log(spark, base_dir))

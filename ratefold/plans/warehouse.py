@@ -16,7 +16,7 @@ import time
 from urllib.parse import unquote
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratefold.session import shared_dir
@@ -57,10 +57,10 @@ class Warehouse:
 
     # -- writing -------------------------------------------------------------
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
-              max_records_per_file: int | None = None) -> DataFrame:
+              max_records_per_file: int | None = None, options: dict[str, str] | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and point the table at it."""
         location = self._new_location(name)
-        writer = df.write.mode("errorifexists").format("parquet")
+        writer = df.write.mode("errorifexists").format("parquet").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if max_records_per_file:
@@ -256,6 +256,49 @@ class Warehouse:
         return self.write(name, clustered)
 
 
+    def cluster_together(self, name: str, keys: Sequence[str], rows_per_file: int = 1_000_000,
+                         rows_per_page: int = 20_000) -> DataFrame:
+        """Rewrite ``name`` so that a lookup by any one of ``keys`` reads little of it.
+
+        Each key's values are cut into ranges, and rows are ordered along a curve that
+        takes the keys' range numbers bit by bit in turn, so neighbouring rows are close in
+        every key.  Files, row groups and pages then hold narrow ranges of each key, which
+        Parquet's statistics skip by; Bloom filters tell absent values.  There are about as
+        many cells as pages, at most 64 ranges a key."""
+        df = self.table(name)
+        total = df.count()
+        bits = min(6, max(1, math.ceil(math.log2(max(total / rows_per_page, 2)) / len(keys))))
+        places = [_range_number(F.col(k), self._range_starts(df, k, 1 << bits)).alias(f"_place{i}")
+                  for i, k in enumerate(keys)]
+        curve = F.lit(0)
+        for bit in range(bits):
+            for i in range(len(keys)):
+                one = F.shiftright(f"_place{i}", bit).bitwiseAND(F.lit(1))
+                curve = curve.bitwiseOR(F.shiftleft(one, bit * len(keys) + len(keys) - 1 - i))
+        n = max(self.spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_file))
+        ordered = (df.select("*", *places).select(*df.columns, curve.alias("_curve"))
+                   .repartitionByRange(n, "_curve", *keys).sortWithinPartitions("_curve", *keys).drop("_curve"))
+        return self.write(name, ordered, options={f"parquet.bloom.filter.enabled#{k}": "true" for k in keys}
+                          | {"parquet.page.row.count.limit": str(rows_per_page)})
+
+    @staticmethod
+    def _range_starts(df: DataFrame, key: str, ranges: int) -> list:
+        """The smallest value of each but the first of up to ``ranges`` ranges with about
+        equally many different values."""
+        values = df.select(key).where(F.col(key).isNotNull()).distinct().repartitionByRange(ranges, key)
+        starts = values.groupBy(F.spark_partition_id().alias("part")).agg(F.min(key).alias("start")).collect()
+        return sorted(row["start"] for row in starts)[1:]
+
+
+def _range_number(value: Column, starts: list, first: int = 0) -> Column:
+    """Number of the range that holds ``value``, by binary search; NULL is in the last."""
+    if not starts:
+        return F.lit(first)
+    middle = len(starts) // 2
+    return (F.when(value < F.lit(starts[middle]), _range_number(value, starts[:middle], first))
+            .otherwise(_range_number(value, starts[middle + 1:], first + middle + 1)))
+
+
 def files_read_for_lookup(df: DataFrame, column: str, value: str) -> DataFrame:
     """Data skipping report: the files whose min/max range of ``column``
     admits ``value`` and the rows they hold, against the whole table."""

@@ -86,3 +86,40 @@ def test_delete_file_is_exact_and_idempotent(spark):
     once = monitoring.without_file(with_null, "f1")
     assert rows(once) == rows(monitoring.without_file(once, "f1"))
     assert once.count() == 5 and monitoring.without_file(with_null, "F1").count() == 9
+
+
+def _parallelism(attempts):
+    """Peak, its first moment, and the seconds with any and with all attempts, second by second."""
+    running = {}
+    for start, end in attempts:
+        for second in range(int((end - start).total_seconds())):
+            at = start + dt.timedelta(seconds=second)
+            running[at] = running.get(at, 0) + 1
+    peak = max(running.values(), default=0)
+    first = min((at for at, n in running.items() if n == peak), default=None)
+    return peak, first, sum(running.values()), len(running)
+
+
+def test_parallelism_equals_a_count_of_every_second(spark):
+    import random
+    rng = random.Random(4)
+    start = dt.datetime(2026, 11, 1, 23, 50)
+    data = []
+    for i in range(60):
+        at = start + dt.timedelta(seconds=rng.randrange(2400))
+        end = rng.choice([None, at, at + dt.timedelta(seconds=rng.randrange(1, 900))])
+        data += [(f"f{i % 3}", f"t{i}", at, end, None, T)] * rng.choice([1, 2])
+    data += [("f9", "t", start, start - M, None, T), ("f8", "t", start, start + M, None, T), ("f8", "t", start, start + 3 * M, None, T),
+             ("f8", "u", start + dt.timedelta(days=3), start + dt.timedelta(days=3, seconds=5), None, T)]
+    now = start + dt.timedelta(seconds=1800)
+    ends = {}
+    for file, task, at, end, _, _ in data:
+        known = ends.setdefault((file, task, at), end)
+        ends[(file, task, at)] = max(filter(None, (known, end)), default=None)
+    want = {}
+    for name in (None, "f0", "f1", "f2", "f8", "f9"):
+        spans = [(at, end or now) for (file, _, at), end in ends.items() if name in (None, file)]
+        want[name] = (len(spans), *_parallelism([s for s in spans if s[1] > s[0]]))
+    got = {r[0]: (r[1], r[2], r[3], round(r[4] * 60, 3), round(r[5] * 60, 3))
+           for r in monitoring.ingest_parallelism(spark.createDataFrame(data, TASK_RUNS_SCHEMA), now).collect()}
+    assert got == want

@@ -9,10 +9,10 @@ import os
 from ratefold.operators import landing, monitoring
 from ratefold.plans.document_track import DocumentStore
 from ratefold.plans.warehouse import Warehouse
-from ratefold.schemas import PAYER_FILES_SCHEMA, RATE_LINES_SCHEMA, TASK_RUNS_SCHEMA
+from ratefold.schemas import PAYER_FILES_SCHEMA, RATE_LINES_SCHEMA, STATUS_LOG_SCHEMA, TASK_RUNS_SCHEMA
 from ratefold.streaming.document_stream import start_payer_file_stream
 from ratefold.streaming.landing_stream import read_landed, start_rate_line_stream
-from ratefold.streaming.monitoring_stream import start_ingestion_elapsed_stream
+from ratefold.streaming.monitoring_stream import start_ingestion_elapsed_stream, start_stalled_tasks_stream
 from tests.conftest import rows
 from tests.test_documents import DOC
 
@@ -99,3 +99,34 @@ def test_csv_stream_equals_batch_read(spark, tmp_path):
     batch = csv_stage.good_lines(csv_stage.read_rate_exports(spark, str(stage)))
     assert got == rows(landing.landing_rates(batch))
     assert [r[1] for r in got] == [1, 1, 1]
+
+
+def test_stalled_tasks_are_reported_once_across_restarts(spark, tmp_path):
+    minute = dt.timedelta(minutes=1)
+    data = []
+    for i, (ended, seen) in enumerate([(None, 0), (30, 0), (60, 0), (61, 0), (200, 0), (None, 90), (95, 90), (20, None)]):
+        start = T + i * minute
+        if seen is not None:
+            data += [("f", T, f"t{i}", start, None, None, start + seen * minute)] * 2
+        if ended is not None:
+            data.append(("f", T, f"t{i}", start, start + ended * minute, "{}", start + ended * minute))
+    data += [("f", T, "last", T + 150 * minute, None, None, T + 150 * minute)]
+    data.sort(key=lambda r: r[-1])
+    latest, want = data[-1][-1], []
+    for task in sorted({(r[2], r[3]) for r in data}):
+        mine = [r for r in data if (r[2], r[3]) == task]
+        opened = [r[-1] for r in mine if r[4] is None]
+        if opened:
+            due = max(task[1] + 60 * minute, min(opened))
+            if due < latest and not any(r[4] is not None and r[-1] <= due for r in mine):
+                want.append((*task, due))
+    assert len(want) >= 4
+    for waves in (1, 4):
+        root = tmp_path / str(waves)
+        store = Warehouse(spark, str(root / "wh"), f"stalled_{waves}")
+        for wave in range(waves):
+            part = data[len(data) * wave // waves:len(data) * (wave + 1) // waves]
+            spark.createDataFrame(part, STATUS_LOG_SCHEMA).write.parquet(str(root / f"log/{wave}"))
+            for _ in range(2):
+                start_stalled_tasks_stream(spark, str(root / "log"), store, "stalled", str(root / "ckpt")).awaitTermination()
+        assert rows(store.table("stalled").select("task_name", "start_time", "due_at")) == want

@@ -69,3 +69,28 @@ def test_failed_rewrite_leaves_the_old_version_live(spark, wh):
         wh.replace_with("rates", broken)
     assert wh.location("rates") == old
     assert rows(wh.table("rates")) == before
+
+
+def _rows_read(df):
+    """Rows that the scan of ``df`` passes on, after skipping."""
+    plan = df._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return plan.collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+
+
+def test_one_copy_serves_lookups_by_any_key(spark, wh):
+    i = F.col("id")
+    table = spark.range(200_000).select(
+        *[F.when(i % 997 != 0, F.format_string("%05d", F.pmod(F.xxhash64(i, F.lit(k)), F.lit(n)))).alias(name)
+          for k, (name, n) in enumerate((("code", 500), ("npi", 3000), ("group", 900)))], i.alias("row"))
+    wh.write("flat", table)
+    keys = ["code", "npi", "group"]
+    before = {k: wh.table("flat").where(F.col(k) == "00123").count() for k in keys}
+    clustered = wh.cluster_together("flat", keys, rows_per_file=6_000, rows_per_page=500)
+    assert clustered.exceptAll(table).count() == 0 and clustered.count() == 200_000
+    for key in keys:
+        found = clustered.where(F.col(key) == "00123")
+        assert found.count() == before[key]
+        assert _rows_read(found) < 0.4 * 200_000
+        # Inside the range of stored values, but not among them.
+        assert _rows_read(clustered.where(F.col(key) == "00123x")) < 0.02 * 200_000
