@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratefold.schemas import PROVIDER_LANDING_SCHEMA, RATE_LANDING_SCHEMA
-from ratefold.sources.arrivals import MAX_FILE_AGE
+from ratefold.sources.arrivals import MAX_FILE_AGE, batch_limit
 
 # The record numbering runs in Python workers; ship this module's code with
 # the task so executors need not have the package installed.
@@ -136,14 +136,14 @@ def read_landing_csv(spark: SparkSession, stage: str, schema: T.StructType = RAT
 
 
 def stream_landing_csv(spark: SparkSession, stage: str, schema: T.StructType = RATE_LANDING_SCHEMA,
-                       pattern: str = RATE_FILES, files_per_batch: int = 1) -> DataFrame:
+                       pattern: str = RATE_FILES, files_per_batch: int | None = None) -> DataFrame:
     """The same records as ``read_landing_csv``, as a stream of files landing
     under ``stage`` (oldest first); every file is numbered within the batch
     that reads it, whole."""
     full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     raw = (spark.readStream.schema(full).options(**_options(False))
            .option("columnNameOfCorruptRecord", CORRUPT)
-           .option("maxFilesPerTrigger", str(files_per_batch)).option("maxFileAge", MAX_FILE_AGE)
+           .options(**batch_limit(files_per_batch)).option("maxFileAge", MAX_FILE_AGE)
            .csv(f"{stage.rstrip('/')}/{pattern}"))
     return number_records(raw, schema, stage)
 

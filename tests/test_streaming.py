@@ -130,3 +130,13 @@ def test_stalled_tasks_are_reported_once_across_restarts(spark, tmp_path):
             for _ in range(2):
                 start_stalled_tasks_stream(spark, str(root / "log"), store, "stalled", str(root / "ckpt")).awaitTermination()
         assert rows(store.table("stalled").select("task_name", "start_time", "due_at")) == want
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    lines = _rate_lines(spark).coalesce(1)
+    src, out, ckpt = (str(tmp_path / d) for d in ("src", "out", "ckpt"))
+    for f in (0, 1, 2):
+        lines.where(lines.source_file.endswith(f"r{f}.csv")).write.parquet(f"{src}/w{f}")
+    start_rate_line_stream(spark, src, out, ckpt).awaitTermination()
+    assert sorted(os.listdir(f"{ckpt}/commits")) == [".0.crc", "0"]
+    assert rows(read_landed(spark, out)) == rows(landing.landing_rates(lines))
