@@ -8,7 +8,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ratefold.plans.document_track import DocumentStore
-from ratefold.sources.arrivals import MAX_FILE_AGE
+from ratefold.sources.arrivals import MAX_FILE_AGE, batch_limit
+
+# Bytes of uploads in one micro-batch; most are compressed, and grow when they are split.
+DOCUMENT_BYTES = 256 << 20
 
 # Columns of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = T.StructType([
@@ -20,7 +23,7 @@ BINARY_FILE_SCHEMA = T.StructType([
 
 
 def start_payer_file_stream(spark: SparkSession, stage: str, store: DocumentStore,
-                            checkpoint_dir: str, files_per_batch: int = 1,
+                            checkpoint_dir: str, files_per_batch: int | None = None,
                             segments_per_task: int = 500, chunk_size: int = 1000,
                             available_now: bool = True, now=None) -> StreamingQuery:
     """Ingest uploads oldest first; each micro-batch runs ``DocumentStore.ingest``.
@@ -33,7 +36,7 @@ def start_payer_file_stream(spark: SparkSession, stage: str, store: DocumentStor
     the same tables as one run."""
     uploads = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
                .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json*")
-               .option("maxFilesPerTrigger", str(files_per_batch))
+               .options(**batch_limit(files_per_batch, DOCUMENT_BYTES))
                .option("maxFileAge", MAX_FILE_AGE).load(stage)
                .select(F.element_at(F.split(F.col("path"), "/"), -1).alias("data_file"),
                        F.col("modificationTime").alias("received_at"), "content"))

@@ -140,3 +140,20 @@ def test_small_files_share_a_batch(spark, tmp_path):
     start_rate_line_stream(spark, src, out, ckpt).awaitTermination()
     assert sorted(os.listdir(f"{ckpt}/commits")) == [".0.crc", "0"]
     assert rows(read_landed(spark, out)) == rows(landing.landing_rates(lines))
+
+
+def test_uploads_of_one_name_share_a_batch(spark, tmp_path):
+    stage, ckpt = tmp_path / "stage", str(tmp_path / "ckpt")
+    # Three made-up uploads, two of them under one name; the later one counts.
+    uploads = [("p.json", T, DOC.encode()), ("q.json", T + dt.timedelta(hours=1), DOC.encode()),
+               ("p.json", T + dt.timedelta(hours=2), DOC.replace("50.5", "51.5").encode())]
+    for i, (name, at, content) in enumerate(uploads):
+        (stage / f"u{i}").mkdir(parents=True)
+        (stage / f"u{i}" / name).write_bytes(content)
+        os.utime(stage / f"u{i}" / name, (at.replace(tzinfo=dt.timezone.utc).timestamp(),) * 2)
+    stores = [DocumentStore(Warehouse(spark, str(tmp_path / n), f"shared_{n}")) for n in ("stream", "batch")]
+    start_payer_file_stream(spark, str(stage), stores[0], ckpt, now=T).awaitTermination()
+    stores[1].ingest(spark.createDataFrame(uploads, PAYER_FILES_SCHEMA), now=T)
+    assert sorted(os.listdir(f"{ckpt}/commits")) == [".0.crc", "0"]
+    for table in (DocumentStore.STATUS, DocumentStore.CHUNKS, DocumentStore.TASK_RANGES):
+        assert rows(stores[0].wh.table(table)) == rows(stores[1].wh.table(table)), table
