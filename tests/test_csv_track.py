@@ -168,3 +168,17 @@ def test_record_numbering_is_independent_of_batch_cuts():
             names=["_file", "v"]) for p in pieces]
         got = [x for b in _numbered_batches(["v"])(iter(batches)) for x in b.column("line_no").to_pylist()]
         assert got == expected
+
+
+def test_flattened_table_spreads_a_group_that_holds_most_rows(spark):
+    landing_rows = spark.createDataFrame(
+        [("f", i % 90, "n", "d", "c", str(i % 7), "CPT", "1.5", "[1,2,2.0]" if i % 9 else "[3,4]") for i in range(100)],
+        "source_file string, line_no bigint, name string, description string, billing_class string, "
+        "billing_code string, billing_code_type string, negotiated_rate string, provider_references string")
+    groups = spark.createDataFrame([("1", str(list(range(60)))), ("1.0", "[7,7]"), ("2", "[1]"), ("3", "[]"), (None, "[5]")],
+                                   "provider_group_id string, npi string")
+    table = rates.build_flattened_table(landing_rows, groups, rows_per_task=200)
+    want = rates.build_flattened_rates(landing_rows, groups)
+    assert rows(table) == rows(want)
+    largest = table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < want.count() / 4
