@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from ratefold.operators import analytics
 from ratefold.plans import csv_track, jobs
+from ratefold.schemas import RATE_LINES_SCHEMA
 from ratefold.sources import tables
 
 
@@ -30,6 +33,21 @@ def test_flagship_has_no_cartesian_product(spark, data_dir):
     assert "HashJoin" in plan or "SortMergeJoin" in plan
 
 
+def test_lines_to_unnest_are_dealt_out_evenly(spark, tmp_path):
+    # One file, and one scan task, more than there are cores.
+    files = spark.sparkContext.defaultParallelism + 1
+    lines = spark.range(0, files, 1, files).select(
+        *[F.col("id").cast("string").try_cast(f.dataType).alias(f.name) for f in RATE_LINES_SCHEMA])
+    lines.write.parquet(str(tmp_path / "rate_lines.parquet"))
+    spread = "hashpartitioning(source_file"
+    spark.conf.set("spark.sql.files.minPartitionNum", str(files))
+    try:
+        assert spread in _plan(tables.rate_lines_to_unnest(spark, str(tmp_path)))
+        assert spread not in _plan(tables.rate_lines(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_loose_task_match_is_an_equi_join(spark, data_dir):
     out = jobs.running_tasks(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(out)
