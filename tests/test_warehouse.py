@@ -56,6 +56,15 @@ def test_cluster_gives_sorted_disjoint_files(spark, wh):
     assert report["files_scanned"] == 1
 
 
+def test_large_keys_fill_files_evenly(spark, wh):
+    table = spark.range(1900).select(F.format_string("%05d", F.col("id") % 10).alias("code"), "id")
+    wh.write("rates", table)
+    clustered = wh.cluster("rates", ["code"], ["id"], rows_per_file=100)
+    per_file = clustered.groupBy(F.col("_metadata.file_path").alias("f")).count().agg(F.max("count"))
+    assert per_file.first()[0] < 170
+    assert rows(clustered) == rows(table)
+
+
 def test_failed_rewrite_leaves_the_old_version_live(spark, wh):
     wh.write("rates", _codes(spark))
     before = rows(wh.table("rates"))
