@@ -33,6 +33,19 @@ def test_flagship_has_no_cartesian_product(spark, data_dir):
     assert "HashJoin" in plan or "SortMergeJoin" in plan
 
 
+def test_rates_are_not_shuffled_for_a_few_npis(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # No table counts as small by its estimated size, as with large exports.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for compare in (jobs.compare_npi_prices, jobs.compare_npi_prices_by_service):
+            plan = _plan(compare(spark, base, "00042", ["1000000001"]))
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_lines_to_unnest_are_dealt_out_evenly(spark, tmp_path):
     # One file, and one scan task, more than there are cores.
     files = spark.sparkContext.defaultParallelism + 1
